@@ -15,7 +15,7 @@ def parse_date(text: Column, fmt: str) -> Column:
 
     ``MM/yyyy`` gives the first day of that month.
     """
-    return F.try_to_date(F.trim(text), F.lit(fmt))
+    return F.try_to_date(F.trim(text), fmt)
 
 
 def month_index(date: Column) -> Column:

@@ -92,7 +92,7 @@ def fit_category_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ])
     distinct = (df.select(F.inline(pairs))
                 .where(F.col("value").isNotNull())
-                .groupBy("column_name", "value").agg())
+                .distinct())
     order = Window.partitionBy("column_name").orderBy("value")
     return distinct.withColumn("code", (F.dense_rank().over(order) - 1).cast("int"))
 

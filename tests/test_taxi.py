@@ -121,3 +121,31 @@ def test_metric_definitions(spark):
     row = regression_metrics(df).collect()[0]
     assert row.r2 == pytest.approx(0.5)
     assert row.rmse == pytest.approx(0.577350, abs=1e-6)
+
+
+def test_kernel_columns_match_builtin(spark, sf001, duck001):
+    assert assert_same_rows(taxi.trip_kernel_columns(spark, sf001), duck001,
+                            taxi.TRIP_KERNEL_COLUMNS_SQL, float32_tol=0.0) > 0
+    builtin = taxi.trip_weekday_legacy(spark, sf001).join(taxi.trip_haversine_km(spark, sf001),
+                                                          "trip_id")
+    kernel = taxi.trip_kernel_columns(spark, sf001)
+    diff = kernel.alias("k").join(builtin.alias("b"), "trip_id").where(
+        (F.col("k.day_of_week") != F.col("b.day_of_week").cast("float"))
+        | ~F.col("k.h_distance").eqNullSafe(F.col("b.h_distance")))
+    assert diff.count() == 0
+
+
+def test_kernel_columns_on_odd_rows(spark, odd, duck_odd):
+    assert_same_rows(taxi.trip_kernel_columns(spark, odd), duck_odd, taxi.TRIP_KERNEL_COLUMNS_SQL)
+
+
+def test_month_feature_file_round_trip(spark, sf001, duck001, tmp_path):
+    from tidewater.plans import fare_models
+    out = str(tmp_path / "features")
+    df = fare_models.taxi_month_feature_file(spark, sf001, out_dir=out)
+    assert assert_same_rows(df, duck001, fare_models.TAXI_MONTH_FEATURE_FILE_SQL) > 0
+    import glob
+    parts = glob.glob(out + "/part-*.csv")
+    assert parts
+    header = open(parts[0]).readline().strip().split(",")
+    assert header[0] == "trip_id" and len(header) == 13

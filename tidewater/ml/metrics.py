@@ -27,3 +27,28 @@ def error_rate(df: DataFrame, label: str = "label", prediction: str = "predictio
     """rows and the share of rows whose prediction differs from the label."""
     wrong = F.coalesce(F.col(prediction) != F.col(label), F.lit(True)).cast("double")
     return df.agg(F.count(F.lit(1)).alias("rows"), F.avg(wrong).alias("error_rate"))
+
+
+def split_regression_report(scored: DataFrame, is_train: str = "is_train", label: str = "label",
+                            prediction: str = "prediction") -> DataFrame:
+    """Split sizes and held-out r2 and rmse of a table scored on both splits, in one scan."""
+    test = ~F.col(is_train)
+    err = F.col(prediction) - F.col(label)
+    agg = scored.agg(
+        F.count_if(F.col(is_train)).alias("train_rows"),
+        F.count_if(test).alias("test_rows"),
+        F.sum(F.when(test, err * err)).alias("sse"),
+        F.var_pop(F.when(test, F.col(label))).alias("var"))
+    return agg.select(
+        "train_rows", "test_rows",
+        (F.lit(1.0) - F.try_divide(F.col("sse"), F.col("var") * F.col("test_rows"))).alias("r2"),
+        F.sqrt(F.try_divide(F.col("sse"), F.col("test_rows"))).alias("rmse"))
+
+
+def split_error_report(scored: DataFrame, is_train: str = "is_train", label: str = "label",
+                       prediction: str = "prediction") -> DataFrame:
+    """Split sizes and the held-out misclassification rate, in one scan."""
+    wrong = F.coalesce(F.col(prediction) != F.col(label), F.lit(True)).cast("double")
+    return scored.agg(F.count_if(F.col(is_train)).alias("train_rows"),
+                      F.count_if(~F.col(is_train)).alias("test_rows"),
+                      F.avg(F.when(~F.col(is_train), wrong)).alias("error_rate"))

@@ -1,0 +1,149 @@
+"""Multiclass (softmax) gradient boosting on MLlib regression trees.
+
+MLlib's boosted trees are binary only, so the K-class softmax model keeps one
+score column per class.  Each round computes, with native expressions,
+p = softmax(scores), gradient g = p - y and a floored hessian h = p(1 - p),
+and fits one weighted ``DecisionTreeRegressor`` per class on target -g/h
+with weight h; its leaf values are Newton steps (Friedman, Hastie and
+Tibshirani, 2000).  Scores move by ``learning_rate`` times the tree output.
+
+The K trees of a round are fitted concurrently from driver threads - they
+are independent Spark jobs.  Every round's scores for *all* rows (train and
+test) and its train/test error are written to a :class:`RoundStore`, so the
+lineage stays one round deep and a stopped run resumes at the next round.
+Test predictions therefore never need the trees again.
+"""
+
+from __future__ import annotations
+
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from collections.abc import Sequence
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidewater.rounds import RoundStore
+
+ALGORITHM_VERSION = "softmax-boosting-1"
+
+
+@dataclass
+class SoftmaxBoosting:
+    scores: DataFrame      # keys, is_train, label index, features, s_0..s_{K-1}
+    curve: DataFrame       # round, split, error
+    classes: list          # class value of each index
+    rounds: int
+
+    def predictions(self, keys: Sequence[str], label: str) -> DataFrame:
+        """Keys, is_train, the true label and the predicted class value."""
+        k = len(self.classes)
+        best = argmax([F.col(f"s_{i}") for i in range(k)])
+        values = F.array(*[F.lit(v) for v in self.classes])
+        return self.scores.select(*keys, "is_train", F.col("__label").alias(label),
+                                  F.element_at(values, best + 1).alias("prediction"))
+
+
+def argmax(cols: list[Column]) -> Column:
+    """Index of the largest column (first one on ties)."""
+    best_val, best_idx = cols[0], F.lit(0)
+    for i, c in enumerate(cols[1:], start=1):
+        better = c > best_val
+        best_idx = F.when(better, F.lit(i)).otherwise(best_idx)
+        best_val = F.when(better, c).otherwise(best_val)
+    return best_idx
+
+
+def softmax(cols: list[Column]) -> list[Column]:
+    top = F.greatest(*cols) if len(cols) > 1 else cols[0]
+    exps = [F.exp(c - top) for c in cols]
+    total = exps[0]
+    for e in exps[1:]:
+        total = total + e
+    return [e / total for e in exps]
+
+
+def _round_errors(scores: DataFrame, k: int, r: int) -> DataFrame:
+    wrong = F.coalesce((argmax([F.col(f"s_{i}") for i in range(k)]) != F.col("__y")).cast("double"),
+                       F.lit(1.0))
+    return (scores.groupBy(F.when(F.col("is_train"), F.lit("train")).otherwise(F.lit("test"))
+                           .alias("split"))
+            .agg(F.avg(wrong).alias("error"))
+            .select(F.lit(r).alias("round"), "split", "error"))
+
+
+def fit_softmax_boosting(df: DataFrame, keys: Sequence[str], features: Sequence[str], label: str,
+                         train: Column, classes: Sequence, store: RoundStore, rounds: int = 20,
+                         learning_rate: float = 0.1, max_depth: int = 8, max_bins: int = 32,
+                         hessian_floor: float = 1e-6, seed: int = 0,
+                         parallelism: int | None = None) -> SoftmaxBoosting:
+    """Boost ``rounds`` rounds (or resume) and return scores and the error curve.
+
+    ``classes`` lists the class values; rows whose label is not among them
+    are kept for scoring but count as misclassified and do not train.
+    """
+    classes = list(classes)
+    k = len(classes)
+    if k < 2:
+        raise ValueError("softmax boosting needs at least two classes")
+    index = F.array_position(F.array(*[F.lit(v) for v in classes]), F.col(label)) - 1
+    done = store.last_complete("errors", up_to=rounds)
+    if done is None:
+        assembled = VectorAssembler(inputCols=list(features), outputCol="__features",
+                                    handleInvalid="keep").transform(
+            df.select(*keys, *features, F.col(label).alias("__label"),
+                      F.coalesce(train, F.lit(False)).alias("is_train"),
+                      index.cast("int").alias("__y")))
+        base = assembled.select(*keys, "is_train", "__label", "__y", "__features",
+                                *[F.lit(0.0).alias(f"s_{i}") for i in range(k)])
+        attempt = store.new_attempt(0)
+        state = store.write(attempt, "state", base)
+        store.write(attempt, "errors", _round_errors(state, k, 0))
+        done = 0
+    state = store.read(done, "state")
+    pool = ThreadPoolExecutor(max_workers=parallelism or k)
+    try:
+        for r in range(done + 1, rounds + 1):
+            state = _one_round(state, keys, k, learning_rate, max_depth, max_bins,
+                               hessian_floor, seed + r, pool, store, r)
+    finally:
+        pool.shutdown()
+    curve = None
+    for r in range(1, rounds + 1):
+        part = store.read(r, "errors")
+        curve = part if curve is None else curve.unionByName(part)
+    return SoftmaxBoosting(scores=store.read(rounds, "state"), curve=curve,
+                           classes=classes, rounds=rounds)
+
+
+def _one_round(state: DataFrame, keys, k: int, lr: float, depth: int, bins: int, floor: float,
+               seed: int, pool: ThreadPoolExecutor, store: RoundStore, r: int) -> DataFrame:
+    probs = softmax([F.col(f"s_{i}") for i in range(k)])
+    grads = {}
+    for i, p in enumerate(probs):
+        g = p - (F.col("__y") == i).cast("double")
+        h = F.greatest(p * (F.lit(1.0) - p), F.lit(floor))
+        grads[f"t_{i}"] = -g / h
+        grads[f"w_{i}"] = h
+    train = state.where(F.col("is_train") & F.col("__y").isNotNull() & (F.col("__y") >= 0)) \
+        .select("__features", *[v.alias(n) for n, v in grads.items()])
+
+    def fit(i: int):
+        tree = DecisionTreeRegressor(featuresCol="__features", labelCol=f"t_{i}",
+                                     weightCol=f"w_{i}", predictionCol=f"d_{i}",
+                                     maxDepth=depth, maxBins=bins, seed=seed)
+        return tree.fit(train)
+
+    models = list(pool.map(fit, range(k)))
+    scored = state
+    for model in models:
+        scored = model.transform(scored)
+    updated = scored.select(*keys, "is_train", "__label", "__y", "__features",
+                            *[(F.col(f"s_{i}") + F.lit(lr) * F.col(f"d_{i}")).alias(f"s_{i}")
+                              for i in range(k)])
+    attempt = store.new_attempt(r)
+    written = store.write(attempt, "state", updated)
+    store.write(attempt, "errors", _round_errors(written, k, r))
+    return written

@@ -291,3 +291,30 @@ FROM (SELECT *,
                * pow(sin(radians(dropoff_longitude - pickup_longitude) / 2), 2) AS a
       FROM trips WHERE {_VALID_WHERE})
 """
+
+
+def trip_kernel_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Weekday and great-circle kernels run as a user row function appending typed columns."""
+    from pyspark.sql import types as T
+
+    from tidewater.functions.udf import apply_rows, trip_kernels
+
+    trips = _trips(spark, root).select(
+        "trip_id", F.dayofmonth("pickup_datetime").alias("day"),
+        F.month("pickup_datetime").alias("month"), F.year("pickup_datetime").alias("year"),
+        *ops.GRID_COLUMNS)
+    out = apply_rows(trips, trip_kernels,
+                     ["day", "month", "year", *ops.GRID_COLUMNS],
+                     {"day_of_week": T.FloatType(), "h_distance": T.FloatType()})
+    return out.select("trip_id", "day_of_week", "h_distance")
+
+
+TRIP_KERNEL_COLUMNS_SQL = f"""
+SELECT trip_id, CAST({_LEGACY_DOW} AS FLOAT) AS day_of_week,
+       CAST(2 * 6371e0 * asin(sqrt(CASE WHEN a > 1 THEN 1e0 ELSE a END)) AS FLOAT) AS h_distance
+FROM (SELECT *,
+             pow(sin(radians(dropoff_latitude - pickup_latitude) / 2), 2)
+             + cos(radians(pickup_latitude)) * cos(radians(dropoff_latitude))
+               * pow(sin(radians(dropoff_longitude - pickup_longitude) / 2), 2) AS a
+      FROM trips)
+"""

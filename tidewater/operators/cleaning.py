@@ -31,13 +31,14 @@ def normalize_names(df: DataFrame) -> DataFrame:
 def conform_schema(df: DataFrame, wanted: Mapping[str, T.DataType],
                    aliases: Mapping[str, str] | None = None,
                    fill_numeric: float | None = -1,
-                   keep: Sequence[str] = ()) -> DataFrame:
+                   keep: Sequence[str] | Mapping[str, T.DataType] = ()) -> DataFrame:
     """Conform a table to ``wanted`` columns and types in one projection.
 
     Names are normalised, then renamed through ``aliases``; columns outside
     ``wanted`` (and ``keep``) are dropped; text is parsed with ``try_cast`` so a
     bad value becomes null rather than failing the job; numeric nulls become
-    ``fill_numeric``.  A wanted column that is absent raises.
+    ``fill_numeric``.  ``keep`` names carried key columns (cast without
+    filling when given with types).  A wanted column that is absent raises.
     """
     df = normalize_names(df)
     aliases = {k.strip().lower(): v for k, v in (aliases or {}).items()}
@@ -45,7 +46,13 @@ def conform_schema(df: DataFrame, wanted: Mapping[str, T.DataType],
     missing = [c for c in list(keep) + list(wanted) if c not in present]
     if missing:
         raise ValueError(f"missing columns {missing}; have {df.columns}")
-    out: list[Column] = [F.col(present[c]).alias(c) for c in keep]
+    keep_types = dict(keep) if isinstance(keep, Mapping) else {c: None for c in keep}
+    out: list[Column] = []
+    for c, dtype in keep_types.items():
+        col = F.col(present[c])
+        if dtype is not None and df.schema[present[c]].dataType != dtype:
+            col = col.try_cast(dtype)
+        out.append(col.alias(c))
     for name, dtype in wanted.items():
         c = F.col(present[name])
         typed = c if df.schema[present[name]].dataType == dtype else c.try_cast(dtype)
@@ -97,14 +104,34 @@ def fit_category_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return distinct.withColumn("code", (F.dense_rank().over(order) - 1).cast("int"))
 
 
+# Dictionaries up to this many entries are applied as map literals in one projection.
+DEFAULT_LITERAL_ROWS = 50_000
+
+
 def encode_categories(df: DataFrame, codes: DataFrame, columns: Sequence[str],
+                      max_literal_rows: int = DEFAULT_LITERAL_ROWS,
                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                       missing_code: int = -1) -> DataFrame:
     """Replace each named text column by its code from ``codes``.
 
-    Nulls and values absent from the dictionary get ``missing_code``.  The
-    dictionary is broadcast only when its size has been checked.
+    Nulls and values absent from the dictionary get ``missing_code``.  A
+    dictionary of at most ``max_literal_rows`` entries is fetched once (a
+    bounded read) and applied as map lookups inside one projection; a larger
+    one is joined per column, broadcast only after a size check.
     """
+    sample = codes.select("column_name", "value", "code").limit(max_literal_rows + 1).collect()
+    if len(sample) <= max_literal_rows:
+        by_column: dict[str, list] = {c: [] for c in columns}
+        for r in sample:
+            if r.column_name in by_column:
+                by_column[r.column_name] += [F.lit(r.value), F.lit(r.code)]
+        exprs = {}
+        for c in columns:
+            lookup = F.create_map(*by_column[c]) if by_column[c] else \
+                F.create_map().cast("map<string,int>")
+            exprs[c] = F.coalesce(F.try_element_at(lookup, F.col(c).cast("string")),
+                                  F.lit(missing_code)).cast("int")
+        return df.withColumns(exprs)
     small = row_count_at_most(codes, max_broadcast_rows)
     for c in columns:
         v, k = f"__value_{c}", f"__code_{c}"

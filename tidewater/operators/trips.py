@@ -24,6 +24,9 @@ CONFORMED_TRIP_COLUMNS = {
     "fare_amount": T.FloatType(),
 }
 
+# The row key carried through conforming.
+TRIP_KEY = {"trip_id": T.LongType()}
+
 # Header spellings used by different releases of the trip files, mapped to ours.
 TRIP_COLUMN_ALIASES = {
     "tpep_pickup_datetime": "pickup_datetime",

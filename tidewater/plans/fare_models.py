@@ -118,7 +118,7 @@ def holdout_frame(spark: SparkSession, root: str) -> DataFrame:
     """Conformed, valid January-April trips with the full features and a calendar split."""
     conformed = cleaning.conform_schema(in_model_months(_trips(spark, root)),
                                         ops.CONFORMED_TRIP_COLUMNS,
-                                        aliases=ops.TRIP_COLUMN_ALIASES, keep=["trip_id"])
+                                        aliases=ops.TRIP_COLUMN_ALIASES, keep=ops.TRIP_KEY)
     feats = ops.full_features(ops.valid_trips(conformed))
     return trees.assemble(feats, HOLDOUT_FEATURES).withColumn(
         "is_train", splits.calendar_split(F.col("day")) == "train")
@@ -160,3 +160,21 @@ WHERE pickup_datetime >= TIMESTAMP '2016-01-01' AND pickup_datetime < TIMESTAMP
   AND pickup_latitude > 40 AND pickup_latitude < 42
   AND dropoff_latitude > 40 AND dropoff_latitude < 42
 """
+
+
+def taxi_boosted_mean_fare_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Mean fare per pickup hour over the valid January-April trips of the boosted model."""
+    return mean_fare_by_hour_of(ops.valid_trips(in_model_months(_trips(spark, root))))
+
+
+TAXI_BOOSTED_MEAN_FARE_BY_HOUR_SQL = """
+SELECT CAST(hour(pickup_datetime) AS INT) AS hour, count(*) AS trips, avg(fare_amount) AS mean_fare
+FROM trips
+WHERE pickup_datetime >= TIMESTAMP '2016-01-01' AND pickup_datetime < TIMESTAMP '2016-05-01'
+  AND fare_amount > 0 AND fare_amount < 500 AND passenger_count > 0 AND passenger_count < 6
+  AND pickup_longitude > -75 AND pickup_longitude < -73
+  AND dropoff_longitude > -75 AND dropoff_longitude < -73
+  AND pickup_latitude > 40 AND pickup_latitude < 42
+  AND dropoff_latitude > 40 AND dropoff_latitude < 42
+GROUP BY 1 ORDER BY 1
+"""

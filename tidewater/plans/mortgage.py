@@ -402,7 +402,7 @@ def build_mortgage_features(performance: DataFrame, acquisition: DataFrame, sell
 
     if codes is None:
         used = perf.where(F.col("loan_id").isNotNull() & F.col(L.PERIOD).isNotNull())
-        used_acq = acquisition.join(labels.select("loan_id").distinct(), "loan_id", "left_semi")
+        used_acq = acquisition.join(used.select("loan_id").distinct(), "loan_id", "left_semi")
         codes = cleaning.fit_category_codes(used, L.PERFORMANCE_TEXT_COLUMNS).unionByName(
             cleaning.fit_category_codes(used_acq, L.ACQUISITION_TEXT_COLUMNS))
     text = L.PERFORMANCE_TEXT_COLUMNS + L.ACQUISITION_TEXT_COLUMNS

@@ -81,7 +81,7 @@ TRIP_VALIDITY_FILTER_SQL = f"SELECT * FROM trips WHERE {_VALID_WHERE}"
 def trip_conformed(spark: SparkSession, root: str) -> DataFrame:
     """Trips conformed to the ten wanted columns, 32-bit numbers, -1 for missing numbers."""
     return cleaning.conform_schema(_trips(spark, root), ops.CONFORMED_TRIP_COLUMNS,
-                                   aliases=ops.TRIP_COLUMN_ALIASES, keep=["trip_id"])
+                                   aliases=ops.TRIP_COLUMN_ALIASES, keep=ops.TRIP_KEY)
 
 
 TRIP_CONFORMED_SQL = """

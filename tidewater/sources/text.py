@@ -164,6 +164,11 @@ def read_seller_names(spark: SparkSession, path: str | Sequence[str], sep: str =
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> str:
-    """Write a CSV folder: one header line per part file, no index column."""
-    df.write.mode(mode).option("header", True).option("sep", sep).csv(path)
+    """Write a CSV folder: one header line per part file, no index column.
+
+    Text is written exactly: leading and trailing blanks are kept.
+    """
+    (df.write.mode(mode).option("header", True).option("sep", sep)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
     return path

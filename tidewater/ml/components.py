@@ -57,6 +57,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, store: RoundStore,
         done = 0
     current = store.read(done, "state")
     converged = store.read(done, "converged").count() > 0
+    size = None if converged else current.count()
     r = done
     while not converged:
         if r >= max_rounds:
@@ -65,8 +66,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame, store: RoundStore,
         nxt = small_star(large_star(current))
         attempt = store.new_attempt(r)
         written = store.write(attempt, "state", nxt)
-        same = (written.count() == current.count()
-                and written.exceptAll(current).isEmpty())
+        new_size = written.count()
+        same = new_size == size and written.exceptAll(current).isEmpty()
+        size = new_size
         flag = written.sparkSession.createDataFrame([(True,)], "converged boolean") if same \
             else written.limit(0).select(F.lit(False).alias("converged"))
         store.write(attempt, "converged", flag)

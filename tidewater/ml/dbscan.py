@@ -10,18 +10,22 @@ cluster id among its core neighbours; every other point is noise (-1).
 How the work is spread
 ----------------------
 1. Cells.  The ``grid_dims`` coordinates with the largest variance are cut
-   into cells of width ``eps``; two points within ``eps`` differ by at most
-   one cell in every gridded coordinate, so only neighbouring cells are
+   into cells of a width of at least ``eps`` (widened from the data's spread
+   so cells are not nearly empty); two points within ``eps`` differ by at
+   most one cell in every gridded coordinate, so only neighbouring cells are
    compared and no true pair is missed.  When ``eps`` exceeds a coordinate's
    spread the grid prunes little, and the work is the all-pairs comparison it
    has to be - distributed, but quadratic.
 2. Blocks.  Each cell is split by a hash of the point id into blocks of about
    ``block_size`` points, so a cell holding a third of all points still
-   becomes many bounded tasks.  Block pairs come from neighbouring cells.
-3. Block-pair passes.  Points of the two blocks of a pair are grouped together and
-   compared in NumPy.  Passes never emit point pairs: (a) neighbour counts,
+   becomes many bounded tasks.  Each block's neighbour blocks (same and
+   adjacent cells) are numbered into chunks of ``chunk_blocks`` blocks.
+3. Grouped passes.  One group holds a block's points and the points of one
+   chunk of its neighbour blocks - at most ``block_size * (1 + chunk_blocks)``
+   rows - and is compared in NumPy from Arrow buffers.  Passes never emit
+   point pairs: (a) neighbour counts,
    (b) for core points, the smallest id of their local component within the
-   pair (edges to it keep every component connected), (c) for border
+   group (edges to it keep every component connected), (c) for border
    candidates, the smallest cluster among core neighbours.
 4. Components of the core graph by large-star/small-star rounds, each round
    written to the checkpoint folder so a stopped run resumes.
@@ -34,8 +38,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,7 +47,7 @@ from tidewater.ml.components import connected_components
 from tidewater.rounds import RoundStore, run_key
 from tidewater.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
-ALGORITHM_VERSION = "dbscan-blocks-1"
+ALGORITHM_VERSION = "dbscan-blocks-3"
 NOISE = -1
 # Rows of one block-pair distance chunk are capped so chunk x block x dims stays small.
 CHUNK_ELEMENTS = 4_000_000
@@ -62,19 +66,40 @@ def complete_points(df: DataFrame, id_col: str, vector: Column) -> DataFrame:
             .where(F.col("v").isNotNull() & F.forall("v", lambda x: x.isNotNull())))
 
 
-def _grid(points: DataFrame, eps: float, grid_dims: int, dims: int) -> list[int]:
-    """Indices of the ``grid_dims`` coordinates with the largest variance."""
-    if grid_dims <= 0:
-        return []
-    row = points.agg(*[F.var_pop(F.col("v")[i]).alias(f"d{i}") for i in range(dims)]).collect()[0]
-    variances = [(row[f"d{i}"] or 0.0, i) for i in range(dims)]
-    return [i for _, i in sorted(variances, reverse=True)[:grid_dims]]
-
+def _grid(points: DataFrame, eps: float, grid_dims: int, dims: int,
+          block_size: int) -> tuple[list[int], float]:
+    """The ``grid_dims`` coordinates with the largest variance, and a cell width.
 
-def _blocked(points: DataFrame, eps: float, grid: list[int], block_size: int,
+    Any width of at least ``eps`` keeps every neighbour pair within adjacent
+    cells; the width is widened from ``eps`` so that cells would hold about
+    half a block if points were spread evenly, which keeps groups few
+    without giving up pruning when ``eps`` is small against the spread.
+    """
+    if grid_dims <= 0:
+        return [], float(eps)
+    per_dim = (points.select(F.posexplode("v").alias("i", "x"))
+               .groupBy("i").agg(F.count(F.lit(1)).alias("n"), F.var_pop("x").alias("var"),
+                                 F.min("x").alias("lo"), F.max("x").alias("hi"))
+               .collect())
+    stats = {r.i: r for r in per_dim}
+    n = max((r.n for r in per_dim), default=0)
+    ranked = sorted(((stats[i].var or 0.0, i) for i in stats), reverse=True)[:grid_dims]
+    grid = sorted(i for _, i in ranked)
+    if not grid:
+        return [], float(eps)
+    spreads = [max((stats[i].hi or 0.0) - (stats[i].lo or 0.0), eps) for i in grid]
+    cells_wanted = max(1.0, n / max(1.0, block_size / 2))
+    volume = 1.0
+    for spread in spreads:
+        volume *= spread
+    width = max(float(eps), (volume / cells_wanted) ** (1.0 / len(grid)))
+    return grid, width
+
+
+def _blocked(points: DataFrame, width: float, grid: list[int], block_size: int,
              max_broadcast_rows: int) -> tuple[DataFrame, DataFrame]:
     """Points with their (cell, block) and the table of blocks per cell."""
-    width = eps * (1 + 1e-9)
+    width = width * (1 + 1e-9)
     cell = F.array(*[F.floor(F.col("v")[i] / F.lit(width)).cast("long") for i in grid]) if grid \
         else F.array().cast("array<long>")
     with_cell = points.withColumn("cell", cell)
@@ -87,8 +112,9 @@ def _blocked(points: DataFrame, eps: float, grid: list[int], block_size: int,
     return blocked, blocks
 
 
-def _block_pairs(blocks: DataFrame, grid: list[int]) -> DataFrame:
-    """Ordered pairs (a_cell, a_block, b_cell, b_block) of blocks in neighbouring cells."""
+def _block_pairs(blocks: DataFrame, grid: list[int], chunk_blocks: int) -> DataFrame:
+    """Ordered pairs of blocks in neighbouring cells, with each A block's
+    neighbours numbered into chunks of at most ``chunk_blocks`` blocks."""
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(grid))]
     shifted = blocks.select(
         F.col("cell").alias("a_cell"), F.col("block").alias("a_block"),
@@ -98,25 +124,44 @@ def _block_pairs(blocks: DataFrame, grid: list[int]) -> DataFrame:
         "b_cell", F.zip_with("a_cell", "off", lambda c, o: c + o) if grid else F.col("a_cell"))
     other = blocks.select(F.col("cell").alias("b_cell"), F.col("block").alias("b_block"))
     pairs = shifted.join(other, "b_cell").select("a_cell", "a_block", "b_cell", "b_block")
-    # Unique (not dense) id per pair; fixed once the pair table is written.
-    return pairs.withColumn("pair", F.monotonically_increasing_id())
+    order = Window.partitionBy("a_cell", "a_block").orderBy("b_cell", "b_block")
+    return pairs.withColumn("chunk", ((F.row_number().over(order) - 1) / chunk_blocks)
+                            .cast("int"))
+
+
+def _group_rows(a_points: DataFrame, b_points: DataFrame, pairs: DataFrame,
+                cols: list[str]) -> DataFrame:
+    """For every (A block, chunk): the A block's points and the points of the
+    chunk's neighbour blocks, tagged by side, ready for one grouped pass."""
+    chunks = pairs.select("a_cell", "a_block", "chunk").distinct()
+    a = (a_points.select(F.col("cell").alias("a_cell"), F.col("block").alias("a_block"), *cols)
+         .join(chunks, ["a_cell", "a_block"]))
+    b = (b_points.select(F.col("cell").alias("b_cell"), F.col("block").alias("b_block"), *cols)
+         .join(pairs, ["b_cell", "b_block"]))
+    key = ["a_cell", "a_block", "chunk"]
+    return (a.select(*key, F.lit(True).alias("is_a"), *cols)
+            .unionByName(b.select(*key, F.lit(False).alias("is_a"), *cols)))
+
+
+def _grouped(rows: DataFrame, fn, schema: str) -> DataFrame:
+    return rows.groupBy("a_cell", "a_block", "chunk").applyInArrow(fn, schema)
+
+
+def _vectors(table: pa.Table) -> np.ndarray:
+    col = table.column("v").combine_chunks()
+    if len(col) == 0:
+        return np.zeros((0, 0))
+    flat = col.flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(len(col), -1).astype(np.float64, copy=False)
 
 
-def _pair_rows(a_points: DataFrame, b_points: DataFrame, pairs: DataFrame,
-               cols: list[str]) -> DataFrame:
-    """Rows of both blocks of every pair, tagged by side, for one grouped pass."""
-    a = a_points.select(F.col("cell").alias("a_cell"), F.col("block").alias("a_block"), *cols) \
-        .join(pairs.select("a_cell", "a_block", "pair", "b_cell", "b_block"), ["a_cell", "a_block"])
-    b = b_points.select(F.col("cell").alias("b_cell"), F.col("block").alias("b_block"), *cols) \
-        .join(pairs.select("b_cell", "b_block", "pair", "a_cell", "a_block"), ["b_cell", "b_block"])
-    same = (F.col("a_cell") == F.col("b_cell")) & (F.col("a_block") == F.col("b_block"))
-    return (a.select("pair", F.lit(True).alias("is_a"), same.alias("same"), *cols)
-            .unionByName(b.select("pair", F.lit(False).alias("is_a"), same.alias("same"), *cols)))
+def _split(table: pa.Table) -> tuple[pa.Table, pa.Table]:
+    mask = table.column("is_a").to_numpy(zero_copy_only=False).astype(bool)
+    return table.filter(pa.array(mask)), table.filter(pa.array(~mask))
 
 
-def _split(pdf: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-    mask = pdf["is_a"].to_numpy(dtype=bool)
-    return pdf[mask], pdf[~mask]
+def _ids(table: pa.Table, name: str = "id") -> np.ndarray:
+    return table.column(name).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
 def _within(va: np.ndarray, vb: np.ndarray, eps2: float) -> Iterator[tuple[slice, np.ndarray]]:
@@ -129,106 +174,101 @@ def _within(va: np.ndarray, vb: np.ndarray, eps2: float) -> Iterator[tuple[slice
         yield slice(start, start + step), np.einsum("ijk,ijk->ij", diff, diff) <= eps2
 
 
-def _matrix(col: pd.Series) -> np.ndarray:
-    return np.stack(col.to_numpy()).astype(np.float64) if len(col) else np.zeros((0, 0))
+def _near_matrix(va: np.ndarray, vb: np.ndarray, eps2: float) -> np.ndarray:
+    near = np.zeros((len(va), len(vb)), dtype=bool)
+    for rows, chunk in _within(va, vb, eps2):
+        near[rows] = chunk
+    return near
 
 
 def _count_pass(eps2: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        a, b = _split(pdf)
-        if a.empty or b.empty:
-            return pd.DataFrame({"id": pd.Series([], dtype="int64"), "n": pd.Series([], dtype="int64")})
-        va, vb = _matrix(a["v"]), _matrix(b["v"])
-        counts = np.zeros(len(va), dtype=np.int64)
-        for rows, near in _within(va, vb, eps2):
-            counts[rows] = near.sum(axis=1)
-        return pd.DataFrame({"id": a["id"].to_numpy(dtype=np.int64), "n": counts})
+    def run(table: pa.Table) -> pa.Table:
+        a, b = _split(table)
+        counts = np.zeros(a.num_rows, dtype=np.int64)
+        if a.num_rows and b.num_rows:
+            va, vb = _vectors(a), _vectors(b)
+            for rows, near in _within(va, vb, eps2):
+                counts[rows] = near.sum(axis=1)
+        return pa.table({"id": pa.array(_ids(a), pa.int64()), "n": pa.array(counts, pa.int64())})
     return run
 
 
-def _local_components(ids_a, ids_b, near: np.ndarray, same: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest id of each node's component in the bipartite (or, when ``same``,
-    the within-block) graph ``near``, by min-label propagation."""
+def _local_components(ids_a: np.ndarray, ids_b: np.ndarray,
+                      near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest id of each node's component in the graph whose edges are the
+    True cells of ``near`` (rows: A ids, columns: B ids; A and B may share
+    nodes), by min-label propagation."""
+    nodes = np.union1d(ids_a, ids_b)
+    ia, ib = np.searchsorted(nodes, ids_a), np.searchsorted(nodes, ids_b)
     big = np.iinfo(np.int64).max
-    la, lb = ids_a.copy(), ids_b.copy()
+    lab = nodes.copy()
     while True:
-        if same:
-            new = np.minimum(la, np.where(near, la[None, :], big).min(axis=1, initial=big))
-            if np.array_equal(new, la):
-                return la, la
-            la = new
-            continue
-        na = np.minimum(la, np.where(near, lb[None, :], big).min(axis=1, initial=big))
-        nb = np.minimum(lb, np.where(near, na[:, None], big).min(axis=0, initial=big))
-        if np.array_equal(na, la) and np.array_equal(nb, lb):
-            return la, lb
-        la, lb = na, nb
+        la = np.minimum(lab[ia], np.where(near, lab[ib][None, :], big).min(axis=1, initial=big))
+        lb = np.minimum(lab[ib], np.where(near, la[:, None], big).min(axis=0, initial=big))
+        new = lab.copy()
+        np.minimum.at(new, ia, la)
+        np.minimum.at(new, ib, lb)
+        if np.array_equal(new, lab):
+            return nodes, lab
+        lab = new
 
 
 def _edge_pass(eps2: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        a, b = _split(pdf)
-        empty = pd.DataFrame({"u": pd.Series([], dtype="int64"), "v": pd.Series([], dtype="int64")})
-        if a.empty or b.empty:
-            return empty
-        same = bool(a["same"].iloc[0])
-        va, vb = _matrix(a["v"]), _matrix(b["v"])
-        ids_a, ids_b = a["id"].to_numpy(dtype=np.int64), b["id"].to_numpy(dtype=np.int64)
-        near = np.zeros((len(va), len(vb)), dtype=bool)
-        for rows, chunk in _within(va, vb, eps2):
-            near[rows] = chunk
-        la, lb = _local_components(ids_a, ids_b, near, same)
-        u = np.concatenate([ids_a, ids_b])
-        v = np.concatenate([la, lb])
-        keep = u != v
-        return pd.DataFrame({"u": u[keep], "v": v[keep]})
+    def run(table: pa.Table) -> pa.Table:
+        a, b = _split(table)
+        u = v = np.zeros(0, dtype=np.int64)
+        if a.num_rows and b.num_rows:
+            near = _near_matrix(_vectors(a), _vectors(b), eps2)
+            nodes, lab = _local_components(_ids(a), _ids(b), near)
+            keep = nodes != lab
+            u, v = nodes[keep], lab[keep]
+        return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
     return run
 
 
 def _border_pass(eps2: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        a, b = _split(pdf)
-        if a.empty or b.empty:
-            return pd.DataFrame({"id": pd.Series([], dtype="int64"),
-                                 "cluster": pd.Series([], dtype="int64")})
-        va, vb = _matrix(a["v"]), _matrix(b["v"])
-        clusters = b["cluster"].to_numpy(dtype=np.int64)
-        big = np.iinfo(np.int64).max
-        best = np.full(len(va), big, dtype=np.int64)
-        for rows, near in _within(va, vb, eps2):
-            best[rows] = np.where(near, clusters[None, :], big).min(axis=1, initial=big)
-        found = best != big
-        return pd.DataFrame({"id": a["id"].to_numpy(dtype=np.int64)[found], "cluster": best[found]})
+    def run(table: pa.Table) -> pa.Table:
+        a, b = _split(table)
+        ids = cl = np.zeros(0, dtype=np.int64)
+        if a.num_rows and b.num_rows:
+            clusters = _ids(b, "cluster")
+            big = np.iinfo(np.int64).max
+            best = np.full(a.num_rows, big, dtype=np.int64)
+            for rows, near in _within(_vectors(a), _vectors(b), eps2):
+                best[rows] = np.where(near, clusters[None, :], big).min(axis=1, initial=big)
+            found = best != big
+            ids, cl = _ids(a)[found], best[found]
+        return pa.table({"id": pa.array(ids, pa.int64()), "cluster": pa.array(cl, pa.int64())})
     return run
 
 
 def neighbor_counts(points: DataFrame, eps: float, store: RoundStore, dims: int,
-                    grid_dims: int = 3, block_size: int = 512,
+                    grid_dims: int = 3, block_size: int = 512, chunk_blocks: int = 16,
                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
     """Blocked points, block pairs and ``(id, neighbors)``; stored, resumable."""
     if eps <= 0:
         raise ValueError("eps must be positive")
     eps2 = float(eps) * float(eps)
     if store.last_complete("counts", up_to=0) is None:
-        grid = _grid(points, eps, min(grid_dims, dims), dims)
-        blocked, blocks = _blocked(points, eps, grid, block_size, max_broadcast_rows)
+        grid, width = _grid(points, eps, min(grid_dims, dims), dims, block_size)
+        blocked, blocks = _blocked(points, width, grid, block_size, max_broadcast_rows)
         attempt = store.new_attempt(0)
         blocked = store.write(attempt, "points", blocked)
-        pairs = store.write(attempt, "pairs", _block_pairs(blocks, grid))
-        partial = _pair_rows(blocked, blocked, pairs, ["id", "v"]).groupBy("pair").applyInPandas(
-            _count_pass(eps2), "id long, n long")
+        pairs = store.write(attempt, "pairs", _block_pairs(blocks, grid, chunk_blocks))
+        partial = _grouped(_group_rows(blocked, blocked, pairs, ["id", "v"]), _count_pass(eps2),
+                           "id long, n long")
         store.write(attempt, "counts", partial.groupBy("id").agg(F.sum("n").alias("neighbors")))
     return store.read(0, "points"), store.read(0, "pairs"), store.read(0, "counts")
 
 
 def dbscan(points: DataFrame, eps: float, min_samples: int, store: RoundStore,
-           dims: int, grid_dims: int = 3, block_size: int = 512,
+           dims: int, grid_dims: int = 3, block_size: int = 512, chunk_blocks: int = 16,
            max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DbscanResult:
     """Cluster ``(id, v)`` points (``v`` an array of doubles of length ``dims``)."""
     spark: SparkSession = points.sparkSession
     eps2 = float(eps) * float(eps)
     blocked, pairs, counts = neighbor_counts(points, eps, store, dims, grid_dims, block_size,
-                                             max_broadcast_rows)
+                                             chunk_blocks, max_broadcast_rows)
     flagged = blocked.join(counts, "id").withColumn("is_core", F.col("neighbors") >= min_samples)
     root = store.base.split("/tidewater-rounds/")[0]
     key = f"{store.base.rsplit('/', 1)[-1]}-min{min_samples}"
@@ -236,19 +276,20 @@ def dbscan(points: DataFrame, eps: float, min_samples: int, store: RoundStore,
 
     cores = flagged.where("is_core")
     if clusters.last_complete("cores", up_to=0) is None:
-        edges = _pair_rows(cores, cores, pairs, ["id", "v"]).groupBy("pair").applyInPandas(
-            _edge_pass(eps2), "u long, v long")
+        edges = _grouped(_group_rows(cores, cores, pairs, ["id", "v"]), _edge_pass(eps2),
+                         "u long, v long")
         comps = connected_components(edges, cores.select(F.col("id").alias("node")),
                                      RoundStore(spark, "dbscan-components", key, root=root))
         clusters.write(clusters.new_attempt(0), "cores",
                        comps.select(F.col("node").alias("id"), F.col("component").alias("cluster")))
     core_labels = clusters.read(0, "cores")
 
-    others = flagged.where(~F.col("is_core")).select("cell", "block", "id", "v")
+    others = flagged.where(~F.col("is_core")).select("cell", "block", "id", "v") \
+        .withColumn("cluster", F.lit(None).cast("long"))
     labelled_cores = cores.join(core_labels, "id").select("cell", "block", "id", "v", "cluster")
-    others = others.withColumn("cluster", F.lit(None).cast("long"))
-    borders = _pair_rows(others, labelled_cores, pairs, ["id", "v", "cluster"]).groupBy("pair") \
-        .applyInPandas(_border_pass(eps2), "id long, cluster long").groupBy("id").agg(F.min("cluster").alias("cluster"))
+    borders = _grouped(_group_rows(others, labelled_cores, pairs, ["id", "v", "cluster"]),
+                       _border_pass(eps2), "id long, cluster long") \
+        .groupBy("id").agg(F.min("cluster").alias("cluster"))
 
     labels = (flagged.select("id", "is_core")
               .join(core_labels.unionByName(borders), "id", "left")

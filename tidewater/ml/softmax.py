@@ -20,6 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
@@ -128,7 +129,8 @@ def _one_round(state: DataFrame, keys, k: int, lr: float, depth: int, bins: int,
         grads[f"t_{i}"] = -g / h
         grads[f"w_{i}"] = h
     train = state.where(F.col("is_train") & F.col("__y").isNotNull() & (F.col("__y") >= 0)) \
-        .select("__features", *[v.alias(n) for n, v in grads.items()])
+        .select("__features", *[v.alias(n) for n, v in grads.items()]) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(i: int):
         tree = DecisionTreeRegressor(featuresCol="__features", labelCol=f"t_{i}",
@@ -136,7 +138,10 @@ def _one_round(state: DataFrame, keys, k: int, lr: float, depth: int, bins: int,
                                      maxDepth=depth, maxBins=bins, seed=seed)
         return tree.fit(train)
 
-    models = list(pool.map(fit, range(k)))
+    try:
+        models = list(pool.map(fit, range(k)))
+    finally:
+        train.unpersist()
     scored = state
     for model in models:
         scored = model.transform(scored)

@@ -39,8 +39,15 @@ def fit_boosted(train: DataFrame, label: str, rounds: int = 10, learning_rate: f
     return _fit_persisted(gbt, train)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a small input over the cluster's cores; large inputs (with at
+    least that many partitions already) are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _fit_persisted(estimator, train: DataFrame):
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return estimator.fit(cached)
     finally:

@@ -23,14 +23,16 @@ EARTH_RADIUS_KM = 6371.0
 def open_range_predicate(bounds: dict[str, tuple[float, float]]) -> Column:
     """AND of ``low < c < high`` over ``bounds``.
 
-    A null (or NaN, which Spark orders above every number) fails: the
-    comparison with a null is null, and ``coalesce`` turns it into false.
+    Plain comparisons, so the filter reaches the parquet reader.  A null
+    fails (its comparison is null, which a filter drops and ``count_if``
+    does not count), and so does NaN, which Spark orders above every number.
     """
-    pred = F.lit(True)
+    pred = None
     for name, (low, high) in bounds.items():
         c = F.col(name)
-        pred = pred & (c > F.lit(low)) & (c < F.lit(high)) & ~F.isnan(c.cast("double"))
-    return F.coalesce(pred, F.lit(False))
+        term = (c > F.lit(low)) & (c < F.lit(high))
+        pred = term if pred is None else pred & term
+    return pred
 
 
 def is_valid_trip() -> Column:

@@ -9,9 +9,10 @@ Tibshirani, 2000).  Scores move by ``learning_rate`` times the tree output.
 
 The K trees of a round are fitted concurrently from driver threads - they
 are independent Spark jobs.  Every round's scores for *all* rows (train and
-test) and its train/test error are written to a :class:`RoundStore`, so the
-lineage stays one round deep and a stopped run resumes at the next round.
-Test predictions therefore never need the trees again.
+test) are written to a :class:`RoundStore`, so the lineage stays one round
+deep and a stopped run resumes at the next round.  Test predictions and the
+per-round error curve come from those stored scores, so the trees are never
+needed again.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tidewater.rounds import RoundStore
 
-ALGORITHM_VERSION = "softmax-boosting-1"
+ALGORITHM_VERSION = "softmax-boosting-2"
 
 
 @dataclass
@@ -90,7 +91,7 @@ def fit_softmax_boosting(df: DataFrame, keys: Sequence[str], features: Sequence[
     if k < 2:
         raise ValueError("softmax boosting needs at least two classes")
     index = F.array_position(F.array(*[F.lit(v) for v in classes]), F.col(label)) - 1
-    done = store.last_complete("errors", up_to=rounds)
+    done = store.last_complete("state", up_to=rounds)
     if done is None:
         assembled = VectorAssembler(inputCols=list(features), outputCol="__features",
                                     handleInvalid="keep").transform(
@@ -99,9 +100,7 @@ def fit_softmax_boosting(df: DataFrame, keys: Sequence[str], features: Sequence[
                       index.cast("int").alias("__y")))
         base = assembled.select(*keys, "is_train", "__label", "__y", "__features",
                                 *[F.lit(0.0).alias(f"s_{i}") for i in range(k)])
-        attempt = store.new_attempt(0)
-        state = store.write(attempt, "state", base)
-        store.write(attempt, "errors", _round_errors(state, k, 0))
+        store.write(store.new_attempt(0), "state", base)
         done = 0
     state = store.read(done, "state")
     pool = ThreadPoolExecutor(max_workers=parallelism or k)
@@ -113,7 +112,7 @@ def fit_softmax_boosting(df: DataFrame, keys: Sequence[str], features: Sequence[
         pool.shutdown()
     curve = None
     for r in range(1, rounds + 1):
-        part = store.read(r, "errors")
+        part = _round_errors(store.read(r, "state"), k, r)
         curve = part if curve is None else curve.unionByName(part)
     return SoftmaxBoosting(scores=store.read(rounds, "state"), curve=curve,
                            classes=classes, rounds=rounds)
@@ -148,7 +147,4 @@ def _one_round(state: DataFrame, keys, k: int, lr: float, depth: int, bins: int,
     updated = scored.select(*keys, "is_train", "__label", "__y", "__features",
                             *[(F.col(f"s_{i}") + F.lit(lr) * F.col(f"d_{i}")).alias(f"s_{i}")
                               for i in range(k)])
-    attempt = store.new_attempt(r)
-    written = store.write(attempt, "state", updated)
-    store.write(attempt, "errors", _round_errors(written, k, r))
-    return written
+    return store.write(store.new_attempt(r), "state", updated)

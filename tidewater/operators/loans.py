@@ -166,15 +166,17 @@ def attach_labels(perf: DataFrame, labels: DataFrame, period: str = PERIOD) -> D
 
 
 def canonicalize_sellers(acq: DataFrame, names: DataFrame,
-                         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                         max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Replace ``seller_name`` by its canonical ``new`` name; unmatched become null.
 
     Matching is exact (case, punctuation and blanks matter).  The raw text is
-    kept as ``raw_seller_name``.  The lookup is broadcast after a size check.
+    kept as ``raw_seller_name``.  The lookup is broadcast after a size check;
+    with ``max_broadcast_rows=None`` nothing runs eagerly and the planner's
+    size statistics choose the join.
     """
-    lookup = broadcast_if_small(
-        names.select(F.col("seller_name").alias("__raw"), F.col("new").alias("__canonical")),
-        max_broadcast_rows)
+    lookup = names.select(F.col("seller_name").alias("__raw"), F.col("new").alias("__canonical"))
+    if max_broadcast_rows is not None:
+        lookup = broadcast_if_small(lookup, max_broadcast_rows)
     joined = acq.join(lookup, acq["seller_name"] == lookup["__raw"], "left")
     return (joined.withColumn("raw_seller_name", F.col("seller_name"))
             .withColumn("seller_name", F.col("__canonical"))

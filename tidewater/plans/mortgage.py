@@ -393,8 +393,7 @@ def build_mortgage_features(performance: DataFrame, acquisition: DataFrame, sell
     """
     perf = L.parse_dates(performance, L.PERFORMANCE_DATE_FORMATS)
     acq = L.parse_dates(acquisition, L.ACQUISITION_DATE_FORMATS)
-    sellers = L.canonicalize_sellers(acq.select("loan_id", "seller_name"), seller_names,
-                                     max_broadcast_rows)
+    sellers = L.canonicalize_sellers(acq.select("loan_id", "seller_name"), seller_names, None)
     labels = L.labelled_months(L.loan_months(perf), horizon, status_above)
     acq_filled = cleaning.fill_numeric_nulls(acq.drop(*L.ACQUISITION_DATE_FORMATS, "seller_name"))
     loan_rows = labels.join(acq_filled, "loan_id", "left")

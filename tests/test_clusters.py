@@ -104,3 +104,30 @@ def test_components_resume_from_store(spark):
     again = connected_components(edges, nodes, store).collect()
     assert sorted(first) == sorted(again)
     assert store.last_complete("state") == rounds
+
+
+def test_text_matrix_with_and_without_ids(spark, sf001, tmp_path):
+    table = spark.read.parquet(f"{sf001}/cluster_points.parquet")
+    table.write.option("header", True).csv(str(tmp_path / "with_ids"))
+    with_ids = C.cluster_matrix_file(spark, str(tmp_path / "with_ids"), id_col="point_id")
+    expected = C.point_density_clusters(spark, sf001)
+    got = with_ids.labels.select(F.col("id").alias("point_id"), "cluster", "is_core")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    table.drop("point_id").write.option("header", True).csv(str(tmp_path / "no_ids"))
+    no_ids = C.cluster_matrix_file(spark, str(tmp_path / "no_ids"), work_dir=str(tmp_path / "ids"))
+    sizes = sorted(r["count"] for r in no_ids.labels.groupBy("cluster").count().collect())
+    assert sizes == sorted(r["count"] for r in expected.groupBy("cluster").count().collect())
+
+
+def test_device_classifier_from_text_inputs(spark, sf001, tmp_path):
+    from tidewater.plans import device_models as DM
+    from tidewater.sources import text
+    log = spark.read.parquet(f"{sf001}/conn_log.parquet")
+    text.write_csv(log, str(tmp_path / "conn"), sep="\t")
+    labels = spark.read.parquet(f"{sf001}/device_labels.parquet")
+    from_text = DM.classify_devices(text.read_by_header_rules(spark, str(tmp_path / "conn")),
+                                    labels, rounds=2)
+    from_tables = DM.train_device_model(spark, sf001, rounds=2)
+    a = from_text.predictions(["mac", "hour_time_bin"], "category_id")
+    b = from_tables.predictions(["mac", "hour_time_bin"], "category_id")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

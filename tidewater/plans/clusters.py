@@ -6,8 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from tidewater.ml.dbscan import DbscanResult, complete_points, dbscan, dbscan_store, neighbor_counts
+from tidewater.session import fresh_work_dir
 from tidewater.sources.tables import read_table
+from tidewater.sources.text import read_float_matrix
 
 POINT_EPS, POINT_MIN_SAMPLES = 3.0, 2
 EMBEDDING_EPS, EMBEDDING_MIN_SAMPLES = 1.1, 2
@@ -34,6 +38,30 @@ def cluster_matrix(spark: SparkSession, root: str, eps: float = POINT_EPS,
     return dbscan(points, eps, min_samples, store, dims)
 
 
+def cluster_matrix_file(spark: SparkSession, path: str, ncols: int | None = None,
+                        eps: float = POINT_EPS, min_samples: int = POINT_MIN_SAMPLES,
+                        sep: str = ",", id_col: str | None = None,
+                        work_dir: str | None = None) -> DbscanResult:
+    """Cluster a headered numeric text file (every column read as double).
+
+    With no ``id_col``, ids are assigned once and the numbered points are
+    written under ``work_dir`` (a fresh folder in the checkpoint root by
+    default), so the ids - and therefore cluster names - stay fixed even if
+    a task is retried.
+    """
+    keys = {id_col: T.LongType()} if id_col else None
+    matrix = read_float_matrix(spark, path, sep=sep, dtype=T.DoubleType(), keys=keys)
+    feats = feature_columns(matrix, ncols) or [c for c in matrix.columns if c != id_col][:ncols]
+    if id_col is None:
+        numbered = matrix.select(F.monotonically_increasing_id().alias("__id"), *feats)
+        folder = work_dir or fresh_work_dir(spark, "numbered-points")
+        numbered.write.mode("errorifexists").parquet(folder)
+        matrix, id_col = spark.read.parquet(folder), "__id"
+    points = complete_points(matrix, id_col, F.array(*[F.col(c) for c in feats]))
+    store = dbscan_store(spark, "matrix-dbscan", {"eps": eps, "ncols": len(feats)}, matrix)
+    return dbscan(points, eps, min_samples, store, len(feats))
+
+
 def point_density_clusters(spark: SparkSession, root: str, eps: float = POINT_EPS,
                            min_samples: int = POINT_MIN_SAMPLES) -> DataFrame:
     """Cluster id (-1 for noise) and core flag of every point with no missing feature."""

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from tidewater.ml.metrics import split_error_report
 from tidewater.ml.softmax import ALGORITHM_VERSION, SoftmaxBoosting, fit_softmax_boosting
-from tidewater.operators import splits
-from tidewater.plans.devices import (DEFAULT_SEED, TRAIN_FRACTION, device_hours,
-                                     device_labels)
+from tidewater.operators import flows, splits
+from tidewater.plans.devices import DEFAULT_SEED, TRAIN_FRACTION, device_labels
 from tidewater.rounds import RoundStore, run_key
 from tidewater.session import row_count_at_most
 from tidewater.sources.tables import read_table
@@ -34,22 +33,36 @@ def class_values(labels: DataFrame, column: str = "category_id") -> list:
     return sorted(r[0] for r in distinct.collect())
 
 
-def train_device_model(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
-                       rounds: int = 20, learning_rate: float = 0.1,
-                       max_depth: int = 8) -> SoftmaxBoosting:
-    """Label flows, aggregate device-hours, split and boost (or resume boosting)."""
-    labels = device_labels(spark, root)
-    hours = device_hours(spark, root)
+def classify_devices(flow_log: DataFrame, labels: DataFrame, seed: int = DEFAULT_SEED,
+                     rounds: int = 20, learning_rate: float = 0.1, max_depth: int = 8,
+                     store: RoundStore | None = None) -> SoftmaxBoosting:
+    """Flow log and label file to a boosted device classifier (or resume one).
+
+    The log is typed by its header rules ('-' is missing), both endpoints
+    are labelled, endpoint rows of labelled devices are summed per
+    device-hour, split 70/30 by a seeded hash of (mac, hour) and boosted.
+    """
+    spark = flow_log.sparkSession
+    hours = flows.hourly_device_traffic(flows.keep_labelled(flows.explode_endpoints(
+        flows.label_endpoints(flows.type_by_header_rules(flow_log), labels))))
     params = {"seed": seed, "rounds": rounds, "lr": learning_rate, "depth": max_depth,
               "fraction": TRAIN_FRACTION, "features": FEATURES}
-    key = run_key(spark, ALGORITHM_VERSION, params, read_table(spark, root, "conn_log"), labels)
-    store = RoundStore(spark, "device-softmax", key)
+    store = store or RoundStore(spark, "device-softmax",
+                                run_key(spark, ALGORITHM_VERSION, params, flow_log, labels))
     train = splits.is_train(seed, TRAIN_FRACTION, F.col("mac"), F.col("hour_time_bin"))
     return fit_softmax_boosting(hours, ["mac", "hour_time_bin"], FEATURES, "category_id", train,
                                 class_values(labels), store, rounds=rounds,
                                 learning_rate=learning_rate, max_depth=max_depth, seed=seed)
 
 
+def train_device_model(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
+                       rounds: int = 20, learning_rate: float = 0.1,
+                       max_depth: int = 8) -> SoftmaxBoosting:
+    """The device classifier over the ``conn_log`` and ``device_labels`` tables."""
+    return classify_devices(read_table(spark, root, "conn_log"), device_labels(spark, root),
+                            seed, rounds, learning_rate, max_depth)
+
+
 def device_softmax_boosting(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
                             rounds: int = 20) -> DataFrame:
     """Predicted category of every held-out device-hour."""

@@ -113,3 +113,12 @@ def test_codes_reusable_on_new_data(spark, sf001):
     first = M.build_mortgage_features(perf, acq, names)
     again = M.build_mortgage_features(perf, acq, names, codes=first.codes)
     assert first.matrix.exceptAll(again.matrix).count() == 0
+
+
+def test_distributed_ranking_equals_window_ranking(spark, sf001):
+    from tidewater.sources.tables import read_table
+    perf = read_table(spark, sf001, "loan_performance").repartition(5)
+    small = cleaning.fit_category_codes(perf, L.PERFORMANCE_TEXT_COLUMNS)
+    large = cleaning.fit_category_codes(perf, L.PERFORMANCE_TEXT_COLUMNS, max_window_rows=3)
+    assert small.count() == large.count()
+    assert small.exceptAll(large).count() == 0

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.session import DEFAULT_BROADCAST_ROWS, row_count_at_most
+from tidewater.session import DEFAULT_BROADCAST_ROWS, checkpoint_root, row_count_at_most
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -86,12 +86,20 @@ def fill_numeric_nulls(df: DataFrame, value: float = -1, fill_nan: bool = True)
     return df.withColumns(exprs) if exprs else df
 
 
-def fit_category_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+# Dictionaries up to this many distinct values are ranked in one window task;
+# larger ones are ranked by a distributed sort.
+DEFAULT_WINDOW_RANK_ROWS = 1_000_000
+
+
+def fit_category_codes(df: DataFrame, columns: Sequence[str],
+                       max_window_rows: int = DEFAULT_WINDOW_RANK_ROWS) -> DataFrame:
     """Dictionary ``(column_name, value, code)`` for the text columns of ``df``.
 
     ``code`` is the zero-based rank of the value among the column's distinct
     non-null values in byte order.  The map side removes repeats before the
-    shuffle, so the window sees one row per distinct value.
+    shuffle.  A dictionary of bounded size (checked) is ranked by a window
+    per column; a larger one by :func:`dense_codes`, which never gathers a
+    column's values into one task.
     """
     pairs = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
@@ -100,10 +108,37 @@ def fit_category_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     distinct = (df.select(F.inline(pairs))
                 .where(F.col("value").isNotNull())
                 .distinct())
+    if not row_count_at_most(distinct, max_window_rows):
+        return dense_codes(distinct)
     order = Window.partitionBy("column_name").orderBy("value")
     return distinct.withColumn("code", (F.dense_rank().over(order) - 1).cast("int"))
 
 
+def dense_codes(distinct: DataFrame) -> DataFrame:
+    """Rank unique ``(column_name, value)`` rows within each column, from 0, at scale.
+
+    The rows are range-partitioned and sorted across tasks; each row's
+    position is its partition's offset (from per-partition counts, one row
+    per partition) plus its index inside the partition; a column's codes
+    start at the position of its first value.  The sorted table is written
+    to the checkpoint folder first, so order and positions are fixed.
+    """
+    checkpoint_root(distinct.sparkSession)
+    ordered = (distinct.orderBy("column_name", "value")
+               .select("column_name", "value", F.spark_partition_id().alias("pid"),
+                       F.monotonically_increasing_id().alias("mid"))
+               .checkpoint(eager=True))
+    sizes = ordered.groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("pid", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    first_in_partition = F.shiftleft(F.col("pid").cast("long"), 33)
+    positioned = ordered.join(F.broadcast(offsets), "pid").withColumn(
+        "pos", F.col("offset") + F.col("mid") - first_in_partition)
+    starts = positioned.groupBy("column_name").agg(F.min("pos").alias("start"))
+    return positioned.join(starts, "column_name").select(
+        "column_name", "value", (F.col("pos") - F.col("start")).cast("int").alias("code"))
+
+
 # Dictionaries up to this many entries are applied as map literals in one projection.
 DEFAULT_LITERAL_ROWS = 50_000
 

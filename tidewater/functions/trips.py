@@ -39,14 +39,6 @@ def is_valid_trip() -> Column:
     return open_range_predicate(VALID_TRIP_BOUNDS)
 
 
-def hour_of(ts: Column) -> Column:
-    return F.hour(ts)
-
-
-def day_of_month(ts: Column) -> Column:
-    return F.dayofmonth(ts)
-
-
 def duration_ms(start: Column, end: Column) -> Column:
     """End minus start in milliseconds, 64-bit, negative when end precedes start."""
     return F.timestamp_diff("MILLISECOND", start, end)

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.loans import DAY_FORMAT, MONTH_FORMAT, month_index, parse_date
+from tidewater.functions.loans import DAY_FORMAT, MONTH_FORMAT, indicator, month_index, parse_date
 from tidewater.operators.cleaning import fill_numeric_nulls
 from tidewater.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
@@ -78,7 +78,8 @@ def loan_months(perf: DataFrame, horizon_status: str = STATUS,
 
 
 def ever_flag(max_status: Column, threshold: int) -> Column:
-    return F.coalesce(max_status >= threshold, F.lit(False)).cast("tinyint")
+    """1 when the highest status reached ``threshold``, else 0 (also when unknown)."""
+    return indicator(max_status >= threshold, "tinyint")
 
 
 def first_crossing(status: Column, period: Column, threshold: int) -> Column:
@@ -108,7 +109,7 @@ def delinquency_milestones(months: DataFrame) -> DataFrame:
 
 def forward_label_expr(max_status: Column, min_balance: Column, status_above: int = 3) -> Column:
     """0-2 label: (window max status > ``status_above``) + (window min balance = 0)."""
-    return ((max_status > status_above).cast("int") + (min_balance == 0).cast("int")).cast("int")
+    return (indicator(max_status > status_above) + indicator(min_balance == 0)).cast("int")
 
 
 def labelled_months(months: DataFrame, horizon: int = 12, status_above: int = 3) -> DataFrame:

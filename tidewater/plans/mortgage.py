@@ -16,10 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.loans import month_index
 from tidewater.operators import cleaning
 from tidewater.operators import loans as L
-from tidewater.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from tidewater.session import DEFAULT_BROADCAST_ROWS
 from tidewater.sources.tables import read_table
 
 PERFORMANCE_COLUMNS = [

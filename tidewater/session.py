@@ -68,11 +68,6 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tidewater-work/{name}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a local path can be handed to Python IO."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows; stops reading after limit + 1."""
     return df.limit(limit + 1).count() <= limit

@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators.flows import FLOW_FLOAT_COLUMNS, FLOW_TEXT_COLUMNS, schema_from_header

@@ -85,3 +85,12 @@ def test_device_curve_laws(spark, sf001, device_model):
     assert len(rows) == 40
     train = {r["round"]: r.error for r in rows if r.split == "train"}
     assert train[20] <= train[1]
+
+
+def test_models_keep_rows_with_missing_features(spark, odd, tmp_path):
+    row = FM.taxi_forest_r2(spark, odd, num_trees=5, out_dir=str(tmp_path / "f")).collect()[0]
+    total = ops.month_feature_file(read_table(spark, odd, "trips")).count()
+    assert row.train_rows + row.test_rows == total
+    boosted = FM.taxi_boosted_r2(spark, odd, rounds=3).collect()[0]
+    valid = ops.valid_trips(FM.in_model_months(read_table(spark, odd, "trips"))).count()
+    assert boosted.train_rows + boosted.test_rows == valid

@@ -12,12 +12,21 @@ from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def assemble(df: DataFrame, features: Sequence[str], output: str = "features") -> DataFrame:
-    """Pack feature columns into one vector column (nulls become NaN)."""
-    return VectorAssembler(inputCols=list(features), outputCol=output,
-                           handleInvalid="keep").transform(df)
+def assemble(df: DataFrame, features: Sequence[str], output: str = "features",
+             missing: float = -1.0) -> DataFrame:
+    """Pack feature columns into one vector column.
+
+    A missing (null or NaN) feature value becomes ``missing``, a sentinel the
+    trees can split on, so no row is dropped from training or scoring.
+    """
+    temp = {f"__feature_{i}": F.coalesce(F.nanvl(F.col(c).cast("double"),
+                                                 F.lit(None).cast("double")), F.lit(missing))
+            for i, c in enumerate(features)}
+    packed = VectorAssembler(inputCols=list(temp), outputCol=output).transform(df.withColumns(temp))
+    return packed.drop(*temp)
 
 
 def fit_forest(train: DataFrame, label: str, num_trees: int = 40, max_depth: int = 10,

@@ -149,3 +149,17 @@ def test_month_feature_file_round_trip(spark, sf001, duck001, tmp_path):
     assert parts
     header = open(parts[0]).readline().strip().split(",")
     assert header[0] == "trip_id" and len(header) == 13
+
+
+def test_conform_requires_wanted_columns_and_unique_names(spark):
+    from pyspark.sql import types as T
+    from tidewater.operators import cleaning
+    df = spark.createDataFrame([(1, "2016-01-01 00:00:00", "3")], "id long, ` Pickup_DateTime ` string, fare string")
+    out = cleaning.conform_schema(df, {"pickup_datetime": T.TimestampNTZType(), "fare": T.FloatType()},
+                                  keep={"id": T.LongType()})
+    assert out.dtypes == [("id", "bigint"), ("pickup_datetime", "timestamp_ntz"), ("fare", "float")]
+    with pytest.raises(ValueError):
+        cleaning.conform_schema(df, {"dropoff_datetime": T.TimestampNTZType()})
+    clash = spark.createDataFrame([(1, 2)], "`A` int, ` a` int")
+    with pytest.raises(ValueError):
+        cleaning.normalize_names(clash)

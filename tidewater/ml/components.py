@@ -67,7 +67,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame, store: RoundStore,
         attempt = store.new_attempt(r)
         written = store.write(attempt, "state", nxt)
         new_size = written.count()
-        same = new_size == size and written.exceptAll(current).isEmpty()
+        # Both edge sets are distinct, so equal sizes and no new edge mean equal sets.
+        same = new_size == size and written.join(current, ["u", "v"], "left_anti").isEmpty()
         size = new_size
         flag = written.sparkSession.createDataFrame([(True,)], "converged boolean") if same \
             else written.limit(0).select(F.lit(False).alias("converged"))

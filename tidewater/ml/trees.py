@@ -56,7 +56,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def _fit_persisted(estimator, train: DataFrame):
-    cached = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit on a persisted copy holding only the columns the estimator reads."""
+    cols = [estimator.getFeaturesCol(), estimator.getLabelCol()]
+    if estimator.hasParam("weightCol") and estimator.isDefined("weightCol"):
+        cols.append(estimator.getWeightCol())
+    cached = spread(train.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return estimator.fit(cached)
     finally:

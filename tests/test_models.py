@@ -94,3 +94,21 @@ def test_models_keep_rows_with_missing_features(spark, odd, tmp_path):
     boosted = FM.taxi_boosted_r2(spark, odd, rounds=3).collect()[0]
     valid = ops.valid_trips(FM.in_model_months(read_table(spark, odd, "trips"))).count()
     assert boosted.train_rows + boosted.test_rows == valid
+
+
+def test_device_boosting_resumes_after_a_stop(spark, sf001):
+    import uuid
+    from tidewater.rounds import RoundStore
+    log = read_table(spark, sf001, "conn_log")
+    labels = read_table(spark, sf001, "device_labels")
+    store = RoundStore(spark, "test-device-resume", uuid.uuid4().hex)
+    first = DM.classify_devices(log, labels, rounds=2, store=store)
+    assert store.last_complete("state") == 2
+    # A later run with more rounds starts from the stored round 2.
+    resumed = DM.classify_devices(log, labels, rounds=3, store=store)
+    assert store.last_complete("state") == 3
+    fresh = DM.classify_devices(log, labels, rounds=3,
+                                store=RoundStore(spark, "test-device-resume", uuid.uuid4().hex))
+    a = resumed.predictions(["mac", "hour_time_bin"], "category_id")
+    b = fresh.predictions(["mac", "hour_time_bin"], "category_id")
+    assert a.exceptAll(b).count() == 0 and first.rounds == 2

@@ -45,7 +45,9 @@ def classify_devices(flow_log: DataFrame, labels: DataFrame, seed: int = DEFAULT
     spark = flow_log.sparkSession
     hours = flows.hourly_device_traffic(flows.keep_labelled(flows.explode_endpoints(
         flows.label_endpoints(flows.type_by_header_rules(flow_log), labels))))
-    params = {"seed": seed, "rounds": rounds, "lr": learning_rate, "depth": max_depth,
+    # Round r's scores do not depend on how many rounds follow, so the round
+    # count stays out of the key: a longer run continues a shorter or stopped one.
+    params = {"seed": seed, "lr": learning_rate, "depth": max_depth,
               "fraction": TRAIN_FRACTION, "features": FEATURES}
     store = store or RoundStore(spark, "device-softmax",
                                 run_key(spark, ALGORITHM_VERSION, params, flow_log, labels))

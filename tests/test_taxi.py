@@ -163,3 +163,16 @@ def test_conform_requires_wanted_columns_and_unique_names(spark):
     clash = spark.createDataFrame([(1, 2)], "`A` int, ` a` int")
     with pytest.raises(ValueError):
         cleaning.normalize_names(clash)
+
+
+def test_exact_split_cuts_at_floor(spark, sf001):
+    from tidewater.operators.splits import exact_split
+    from tidewater.sources.tables import read_table
+    trips = read_table(spark, sf001, "trips").repartition(6)
+    out = exact_split(trips, 42, 0.75, "trip_id")
+    ids = trips.select("trip_id").distinct().count()
+    per_id = out.groupBy("trip_id").agg(F.countDistinct("is_train").alias("sides"))
+    assert per_id.where("sides != 1").count() == 0
+    assert out.select("trip_id", "is_train").distinct().where("is_train").count() == int(ids * 0.75)
+    again = exact_split(read_table(spark, sf001, "trips"), 42, 0.75, "trip_id")
+    assert out.exceptAll(again).count() == 0

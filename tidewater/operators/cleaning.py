@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.session import DEFAULT_BROADCAST_ROWS, checkpoint_root, row_count_at_most
+from tidewater.operators.ordering import global_positions
+from tidewater.session import DEFAULT_BROADCAST_ROWS, row_count_at_most
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -117,23 +118,10 @@ def fit_category_codes(df: DataFrame, columns: Sequence[str],
 def dense_codes(distinct: DataFrame) -> DataFrame:
     """Rank unique ``(column_name, value)`` rows within each column, from 0, at scale.
 
-    The rows are range-partitioned and sorted across tasks; each row's
-    position is its partition's offset (from per-partition counts, one row
-    per partition) plus its index inside the partition; a column's codes
-    start at the position of its first value.  The sorted table is written
-    to the checkpoint folder first, so order and positions are fixed.
+    Positions come from a distributed sort (:func:`global_positions`); a
+    column's codes start at the position of its first value.
     """
-    checkpoint_root(distinct.sparkSession)
-    ordered = (distinct.orderBy("column_name", "value")
-               .select("column_name", "value", F.spark_partition_id().alias("pid"),
-                       F.monotonically_increasing_id().alias("mid"))
-               .checkpoint(eager=True))
-    sizes = ordered.groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("pid", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    first_in_partition = F.shiftleft(F.col("pid").cast("long"), 33)
-    positioned = ordered.join(F.broadcast(offsets), "pid").withColumn(
-        "pos", F.col("offset") + F.col("mid") - first_in_partition)
+    positioned = global_positions(distinct, ["column_name", "value"])
     starts = positioned.groupBy("column_name").agg(F.min("pos").alias("start"))
     return positioned.join(starts, "column_name").select(
         "column_name", "value", (F.col("pos") - F.col("start")).cast("int").alias("code"))

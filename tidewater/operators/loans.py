@@ -66,13 +66,13 @@ def parse_dates(df: DataFrame, formats: dict[str, str]) -> DataFrame:
 
 def loan_months(perf: DataFrame, horizon_status: str = STATUS,
                 balance: str = BALANCE, period: str = PERIOD) -> DataFrame:
-    """One row per (loan_id, period) of a parsed history, period possibly null.
+    """One row per (loan_id, reporting month) of a parsed history, month possibly null.
 
     ``max_status``: highest status with null as -1; ``min_balance``: lowest
     balance with null as 999999999.  Repeated rows fold away map-side.
     """
     return (perf.where(F.col("loan_id").isNotNull())
-            .groupBy("loan_id", F.col(period).alias("period"))
+            .groupBy("loan_id", F.trunc(F.col(period), "month").alias("period"))
             .agg(F.max(F.coalesce(F.col(horizon_status), F.lit(UNKNOWN_STATUS))).alias("max_status"),
                  F.min(F.coalesce(F.col(balance), F.lit(UNKNOWN_BALANCE))).alias("min_balance")))
 
@@ -162,7 +162,8 @@ def attach_labels(perf: DataFrame, labels: DataFrame, period: str = PERIOD) -> D
     """
     rows = perf.where(F.col("loan_id").isNotNull() & F.col(period).isNotNull())
     lab = labels.withColumnsRenamed({"loan_id": "__loan_id", "period": "__period"})
-    cond = (F.col("loan_id") == F.col("__loan_id")) & (F.col(period) == F.col("__period"))
+    cond = (F.col("loan_id") == F.col("__loan_id")) & \
+        (F.trunc(F.col(period), "month") == F.col("__period"))
     return rows.join(lab, cond, "left").drop("__loan_id", "__period")
 
 

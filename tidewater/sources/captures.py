@@ -65,20 +65,32 @@ def _split_file(path: str, content: bytes):
         offset, index = start + caplen, index + 1
 
 
+# Records per Arrow batch handed back to Spark, so memory stays bounded
+# however large a capture file is.
+RECORDS_PER_BATCH = 8192
+
+_NAMES = ["path", "frame_index", "ts_us", "caplen", "wirelen", "frame"]
+_TYPES = [pa.string(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+
+
+def _to_batch(cols: list[list]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cols, _TYPES)], names=_NAMES)
+
+
 def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["path", "frame_index", "ts_us", "caplen", "wirelen", "frame"]
-    types = [pa.string(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
         for i, p in enumerate(paths):
-            cols = [[] for _ in names]
+            cols = [[] for _ in _NAMES]
             for rec in _split_file(p, contents[i].as_py()):
                 for c, v in zip(cols, rec):
                     c.append(v)
+                if len(cols[0]) >= RECORDS_PER_BATCH:
+                    yield _to_batch(cols)
+                    cols = [[] for _ in _NAMES]
             if cols[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cols, types)],
-                                                 names=names)
+                yield _to_batch(cols)
 
 
 def capture_records(files: DataFrame) -> DataFrame:

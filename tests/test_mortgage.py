@@ -122,3 +122,12 @@ def test_distributed_ranking_equals_window_ranking(spark, sf001):
     large = cleaning.fit_category_codes(perf, L.PERFORMANCE_TEXT_COLUMNS, max_window_rows=3)
     assert small.count() == large.count()
     assert small.exceptAll(large).count() == 0
+
+
+def test_joined_codes_equal_inlined_codes(spark, sf001):
+    from tidewater.sources.tables import read_table
+    perf = read_table(spark, sf001, "loan_performance")
+    codes = cleaning.fit_category_codes(perf, L.PERFORMANCE_TEXT_COLUMNS)
+    inlined = cleaning.encode_categories(perf, codes, L.PERFORMANCE_TEXT_COLUMNS)
+    joined = cleaning.encode_categories(perf, codes, L.PERFORMANCE_TEXT_COLUMNS, max_literal_rows=2)
+    assert inlined.exceptAll(joined).count() == 0 and joined.exceptAll(inlined).count() == 0

@@ -94,3 +94,13 @@ def test_device_hour_bytes_match_brute_force(spark, sf001):
     table = packets.capture_packet_table(spark, sf001)
     assert table.count() == sum(len(_brute_force(c["content"])) for c in caps)
     assert table.where(F.col("caplen") > 256).count() == 0
+
+
+def test_large_files_are_split_into_bounded_batches(spark):
+    frames = [(_ipv4_frame([10, 0, 0, 1], [10, 0, 0, 2], 6, 1000 + i, 80, b"p" * i), 60 + i)
+              for i in range(25)]
+    files = spark.createDataFrame([("mem:/b.pcap", bytearray(_capture(frames)))],
+                                  "path string, content binary")
+    rows = packet_table(files, records_per_batch=4).orderBy("frame_index").collect()
+    assert [r.frame_index for r in rows] == list(range(25))
+    assert [r.src_port for r in rows] == [1000 + i for i in range(25)]

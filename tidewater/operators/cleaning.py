@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators.ordering import global_positions
-from tidewater.session import DEFAULT_BROADCAST_ROWS, row_count_at_most
+from tidewater.session import DEFAULT_BROADCAST_ROWS, checkpoint_root, row_count_at_most
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -127,8 +127,10 @@ def dense_codes(distinct: DataFrame) -> DataFrame:
         "column_name", "value", (F.col("pos") - F.col("start")).cast("int").alias("code"))
 
 
-# Dictionaries up to this many entries are applied as map literals in one projection.
-DEFAULT_LITERAL_ROWS = 50_000
+# Dictionaries up to this many entries are applied as map literals in one
+# projection (a literal map lookup scans its keys, so this stays small);
+# larger ones are joined.
+DEFAULT_LITERAL_ROWS = 1_000
 
 
 def encode_categories(df: DataFrame, codes: DataFrame, columns: Sequence[str],
@@ -140,7 +142,8 @@ def encode_categories(df: DataFrame, codes: DataFrame, columns: Sequence[str],
     Nulls and values absent from the dictionary get ``missing_code``.  A
     dictionary of at most ``max_literal_rows`` entries is fetched once (a
     bounded read) and applied as map lookups inside one projection; a larger
-    one is joined per column, broadcast only after a size check.
+    one is written to the checkpoint folder once and hash-joined per column,
+    broadcast only after a size check.
     """
     sample = codes.select("column_name", "value", "code").limit(max_literal_rows + 1).collect()
     if len(sample) <= max_literal_rows:
@@ -155,6 +158,8 @@ def encode_categories(df: DataFrame, codes: DataFrame, columns: Sequence[str],
             exprs[c] = F.coalesce(F.try_element_at(lookup, F.col(c).cast("string")),
                                   F.lit(missing_code)).cast("int")
         return df.withColumns(exprs)
+    checkpoint_root(codes.sparkSession)
+    codes = codes.select("column_name", "value", "code").checkpoint(eager=True)
     small = row_count_at_most(codes, max_broadcast_rows)
     for c in columns:
         v, k = f"__value_{c}", f"__code_{c}"

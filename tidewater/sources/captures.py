@@ -77,7 +77,8 @@ def _to_batch(cols: list[list]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cols, _TYPES)], names=_NAMES)
 
 
-def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_batches(batches: Iterator[pa.RecordBatch],
+                   records_per_batch: int = RECORDS_PER_BATCH) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
@@ -86,16 +87,18 @@ def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for rec in _split_file(p, contents[i].as_py()):
                 for c, v in zip(cols, rec):
                     c.append(v)
-                if len(cols[0]) >= RECORDS_PER_BATCH:
+                if len(cols[0]) >= records_per_batch:
                     yield _to_batch(cols)
                     cols = [[] for _ in _NAMES]
             if cols[0]:
                 yield _to_batch(cols)
 
 
-def capture_records(files: DataFrame) -> DataFrame:
+def capture_records(files: DataFrame, records_per_batch: int = RECORDS_PER_BATCH) -> DataFrame:
     """One row per complete record: path, frame_index, ts_us, caplen, wirelen, frame."""
-    return files.select("path", "content").mapInArrow(_split_batches, RECORD_SCHEMA)
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _split_batches(batches, records_per_batch)
+    return files.select("path", "content").mapInArrow(split, RECORD_SCHEMA)
 
 
 def _u8(frame: Column, offset: Column | int) -> Column:
@@ -154,6 +157,6 @@ def decode_frames(records: DataFrame) -> DataFrame:
             ))
 
 
-def packet_table(files: DataFrame) -> DataFrame:
+def packet_table(files: DataFrame, records_per_batch: int = RECORDS_PER_BATCH) -> DataFrame:
     """Capture files (path, content) to one decoded row per captured frame."""
-    return decode_frames(capture_records(files))
+    return decode_frames(capture_records(files, records_per_batch))

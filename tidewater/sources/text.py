@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators.flows import FLOW_FLOAT_COLUMNS, FLOW_TEXT_COLUMNS, schema_from_header
@@ -89,18 +90,33 @@ def read_by_header_rules(spark: SparkSession, path: str | Sequence[str], sep: st
     return read_typed(spark, path, schema, sep=sep, null_value=null_value)
 
 
+def header_lines(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """First line of every file, read in one distributed job.
+
+    A file's first line is the lowest-numbered row of the split that starts
+    at byte 0, so no file is opened from the driver.
+    """
+    lines = (spark.read.text(list(paths))
+             .select(F.input_file_name().alias("file"), F.input_file_block_start().alias("start"),
+                     F.monotonically_increasing_id().alias("row"), "value")
+             .where(F.col("start") == 0)
+             .groupBy("file").agg(F.min_by("value", "row").alias("header")))
+    return {r.file: r.header for r in lines.collect()}
+
+
 def read_monthly_files(spark: SparkSession, paths: Sequence[str],
                        conform: Callable[[DataFrame], DataFrame] | None = None,
                        sep: str = ",", infer: bool = False) -> DataFrame:
     """Several monthly files as one table, duplicates kept.
 
     One CSV scan over files with different column orders would align them by
-    position, so files are grouped by their header line and each group is
-    read (and conformed) on its own before a by-name union.
+    position, so files are grouped by their header line (all header lines
+    come from one distributed read) and each group is read (and conformed)
+    on its own before a by-name union.  ``paths`` may name files or folders.
     """
-    groups: dict[tuple, list[str]] = {}
-    for p in paths:
-        groups.setdefault(tuple(header_names(spark, p, sep)), []).append(p)
+    groups: dict[str, list[str]] = {}
+    for file, header in header_lines(spark, paths).items():
+        groups.setdefault(header, []).append(file)
     parts = []
     for _, files in sorted(groups.items()):
         reader = spark.read.option("header", True).option("sep", sep)

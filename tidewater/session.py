@@ -52,15 +52,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/").rsplit("/", 1)[0]
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="tidewater-checkpoints-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-checkpoints-"))
+    # The context keeps its checkpoints in a sub-folder of the one it was given.
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 def fresh_work_dir(spark: SparkSession, name: str) -> str:

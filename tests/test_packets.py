@@ -104,3 +104,17 @@ def test_large_files_are_split_into_bounded_batches(spark):
     rows = packet_table(files, records_per_batch=4).orderBy("frame_index").collect()
     assert [r.frame_index for r in rows] == list(range(25))
     assert [r.src_port for r in rows] == [1000 + i for i in range(25)]
+
+
+def test_capture_folder_source_matches_table(spark, sf001, tmp_path):
+    from tidewater.sources.captures import read_capture_files
+    caps = pq.read_table(os.path.join(sf001, "captures.parquet")).to_pylist()
+    folder = tmp_path / "caps" / "sub"
+    folder.mkdir(parents=True)
+    for i, cap in enumerate(caps):
+        (folder / f"c{i}.pcap").write_bytes(cap["content"])
+    (folder / "notes.txt").write_text("not a capture")
+    from_files = packet_table(read_capture_files(spark, str(tmp_path / "caps"))).drop("path")
+    from_table = packets.capture_packet_table(spark, sf001).drop("path")
+    assert from_files.count() == from_table.count()
+    assert from_files.exceptAll(from_table).count() == 0

@@ -49,7 +49,7 @@ from tidewater.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 ALGORITHM_VERSION = "dbscan-blocks-3"
 NOISE = -1
-# Rows of one block-pair distance chunk are capped so chunk x block x dims stays small.
+# Rows of one distance chunk are capped so chunk rows x group rows x dims stays small.
 CHUNK_ELEMENTS = 4_000_000
 
 

@@ -19,13 +19,17 @@ def build_session(master: str = "local[*]", app_name: str = "tidewater",
     """Create (or reuse) a session configured for the jobs in this package.
 
     Adaptive execution is on so that the shuffle partition count, join
-    strategy and skewed partitions are re-planned at run time from real sizes.
+    strategy and skewed partitions are re-planned at run time from real sizes;
+    scans split files into 256 MB partitions and shuffles aim at 128 MB
+    partitions, sizes that fit executor memory with room to spare.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+        .config("spark.sql.files.maxPartitionBytes", "256m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")

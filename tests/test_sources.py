@@ -80,3 +80,20 @@ def test_map_helpers(spark):
     assert [r.y for r in df.select(double("x").alias("y")).collect()][:2] == [2.0, 4.0]
     out = map_batches(df, lambda b, k: b.assign(y=b["x"] + k), "x double, y double", 10.0)
     assert sorted(r.y for r in out.collect() if r.y == r.y and r.y is not None) == [11.0, 12.0]
+
+
+def test_monthly_files_with_different_headers(spark, tmp_path):
+    from tidewater.operators import cleaning
+    # Made-up trip rows for the test, written under two header layouts.
+    (tmp_path / "a.csv").write_text("trip_id,pickup_datetime,fare_amount\n1,2016-01-01 00:00:00,5.5\n"
+                                    "2,2016-01-02 00:00:00,\n")
+    (tmp_path / "b.csv").write_text(" Fare_Amount,tpep_pickup_datetime,Trip_ID\n7.25,2016-02-01 10:00:00,3\n")
+    wanted = {"pickup_datetime": T.TimestampNTZType(), "fare_amount": T.FloatType()}
+    df = text.read_monthly_files(
+        spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")],
+        conform=lambda d: cleaning.conform_schema(
+            d, wanted, aliases={"tpep_pickup_datetime": "pickup_datetime"},
+            keep={"trip_id": T.LongType()}))
+    got = sorted((r.trip_id, str(r.pickup_datetime), r.fare_amount) for r in df.collect())
+    assert got == [(1, "2016-01-01 00:00:00", 5.5), (2, "2016-01-02 00:00:00", -1.0),
+                   (3, "2016-02-01 10:00:00", 7.25)]

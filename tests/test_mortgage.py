@@ -131,3 +131,13 @@ def test_joined_codes_equal_inlined_codes(spark, sf001):
     inlined = cleaning.encode_categories(perf, codes, L.PERFORMANCE_TEXT_COLUMNS)
     joined = cleaning.encode_categories(perf, codes, L.PERFORMANCE_TEXT_COLUMNS, max_literal_rows=2)
     assert inlined.exceptAll(joined).count() == 0 and joined.exceptAll(inlined).count() == 0
+
+
+def test_fill_nulls_uses_each_columns_type(spark):
+    df = spark.createDataFrame([(None, None, None, None), (2, "x", datetime.date(2001, 1, 1), True)],
+                               "n int, s string, d date, b boolean")
+    out = cleaning.fill_nulls(df, {"n": -1, "s": "none", "d": "1970-01-01", "b": False})
+    assert out.dtypes == df.dtypes
+    rows = sorted(out.collect(), key=lambda r: r.n)
+    assert tuple(rows[0]) == (-1, "none", datetime.date(1970, 1, 1), False)
+    assert tuple(rows[1]) == (2, "x", datetime.date(2001, 1, 1), True)

@@ -40,6 +40,24 @@ def small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
+def _lowest(sym: DataFrame) -> DataFrame:
+    """Per node: the smallest id of its closed neighbourhood."""
+    return sym.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+
+
+def is_settled(edges: DataFrame) -> bool:
+    """True when every edge joins two nodes whose closed-neighbourhood minimum
+    is the same node and one of the edge's ends.  Each such label class is
+    closed under edges and every member is adjacent to the class minimum, so
+    the labels are the components and further rounds change nothing."""
+    sym = _both_ways(edges)
+    low = _lowest(sym)
+    other = low.withColumnsRenamed({"u": "v", "m": "mv"})
+    bad = sym.join(low, "u").join(other, "v").where(
+        (F.col("m") != F.col("mv")) | (F.col("m") != F.least("u", "v")))
+    return bad.isEmpty()
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame, store: RoundStore,
                          max_rounds: int = 100) -> DataFrame:
     """``(node, component)`` where component is the smallest node id connected to it.
@@ -47,37 +65,28 @@ def connected_components(edges: DataFrame, nodes: DataFrame, store: RoundStore,
     ``edges`` has long columns ``u`` and ``v``; ``nodes`` has a long column
     ``node`` and lists every node, including isolated ones.
     """
+    spark = nodes.sparkSession
     done = store.last_complete("state", up_to=max_rounds)
     if done is None:
         attempt = store.new_attempt(0)
         current = store.write(attempt, "state", edges.select(
             F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
             .where(F.col("u") != F.col("v")).distinct())
-        store.write(attempt, "converged", current.limit(0).select(F.lit(False).alias("converged")))
+        store.write(attempt, "converged",
+                    spark.createDataFrame([(is_settled(current),)], "converged boolean"))
         done = 0
     current = store.read(done, "state")
-    converged = store.read(done, "converged").count() > 0
-    size = None if converged else current.count()
+    converged = store.read(done, "converged").first()[0]
     r = done
     while not converged:
         if r >= max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         r += 1
-        nxt = small_star(large_star(current))
         attempt = store.new_attempt(r)
-        written = store.write(attempt, "state", nxt)
-        new_size = written.count()
-        # Both edge sets are distinct, so equal sizes and no new edge mean equal sets.
-        same = new_size == size and written.join(current, ["u", "v"], "left_anti").isEmpty()
-        size = new_size
-        flag = written.sparkSession.createDataFrame([(True,)], "converged boolean") if same \
-            else written.limit(0).select(F.lit(False).alias("converged"))
-        store.write(attempt, "converged", flag)
-        current, converged = written, same
-    # Converged edges form stars (leaf, centre) with centre the component minimum.
-    centre = current.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("m")) \
-        .select("node", F.least("node", "m").alias("component"))
-    leaf = current.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
-    labels = leaf.unionByName(centre).groupBy("node").agg(F.min("component").alias("component"))
+        current = store.write(attempt, "state", small_star(large_star(current)))
+        converged = is_settled(current)
+        store.write(attempt, "converged", spark.createDataFrame([(converged,)], "converged boolean"))
+    # Settled: every node's label is the smallest id of its closed neighbourhood.
+    labels = _lowest(_both_ways(current)).select(F.col("u").alias("node"), F.col("m").alias("component"))
     return (nodes.select("node").distinct().join(labels, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))

@@ -47,7 +47,7 @@ from tidewater.ml.components import connected_components
 from tidewater.rounds import RoundStore, run_key
 from tidewater.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
-ALGORITHM_VERSION = "dbscan-blocks-3"
+ALGORITHM_VERSION = "dbscan-blocks-4"
 NOISE = -1
 # Rows of one distance chunk are capped so chunk rows x group rows x dims stays small.
 CHUNK_ELEMENTS = 4_000_000

@@ -28,7 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import (Block, Words, documents, free_name, map_blocks, mix, runs_of, span_names, stored, words_of)
+from tidewater.llm.text import (Block, Words, documents, free_name, likely, map_blocks, mix, runs_of,
+                                span_names, stored, words_of)
 from tidewater.ml.components import connected_components
 from tidewater.rounds import RoundStore
 
@@ -267,7 +268,7 @@ def _links(docs: DataFrame, key: str, sets: DataFrame, clusters: DataFrame) -> D
     chosen = stored(members.join(parts, "cluster").select(
         F.col(f"holder.{key}").alias("key"), F.col("holder.text_name").alias("name"), "set_name", "cluster", "parts",
         F.expr("cast(pmod(hash(set_name), parts) as int)").alias("part")), "cluster-members")
-    texts = _named(docs, key)
+    texts = likely(_named(docs, key), "text_name", chosen.select(F.col("name").alias("text_name")))
     texts = texts.join(chosen, texts[key].eqNullSafe(chosen["key"]) & (texts["text_name"] == chosen["name"]))
 
     def run(block: Block) -> dict:

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import (Block, Words, documents, free_name, map_blocks, mix, span_names, stored, words_of)
+from tidewater.llm.text import (Block, Words, documents, free_name, likely, map_blocks, mix, span_names,
+                                stored, words_of)
 
 WINDOW = 50
 # Longest symbols, in words, after each naming step.  A step can change symbols
@@ -143,7 +144,8 @@ def repeated_words(docs: DataFrame, key: str = "doc_id") -> tuple[DataFrame, Dat
     shared = stored(held.groupBy("symbol").agg(F.min(key).alias("low"), F.max(key).alias("high"))
                     .where("low < high").select("symbol"), "shared-symbols")
     lists = held.join(shared, "symbol").groupBy(key).agg(F.collect_set("symbol").alias("shared"))
-    windows = stored(_windows(docs.select(key, "text").join(stored(lists, "shared-by-document"), key), key), "windows")
+    lists = stored(lists, "shared-by-document")
+    windows = stored(_windows(likely(docs.select(key, "text"), key, lists).join(lists, key), key), "windows")
     first = windows.groupBy("a", "b").agg(F.min(key).alias("low"), F.max(key).alias("high")).where("low < high")
     repeats = (windows.join(first.select("a", "b", "low"), ["a", "b"]).where(F.col(key) > F.col("low"))
                .groupBy(key).agg(F.collect_set("at").alias("windows")))
@@ -182,7 +184,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
                 "sha256": [hashlib.sha256(_joined_words(block, r)).hexdigest() for r in range(len(texts))],
                 "cut_sha256": [hashlib.sha256(b" ".join(t.encode().split())).hexdigest() for t in texts]}
 
-    cut = map_blocks(docs.select("doc_id", "text").join(repeats, "doc_id"), ["doc_id", "text", "windows"],
+    cut = map_blocks(likely(docs.select("doc_id", "text"), "doc_id", repeats).join(repeats, "doc_id"), ["doc_id", "text", "windows"],
                      "doc_id long, n_cut long, sha256 string, cut_sha256 string", run)
     return rows.join(cut.dropDuplicates(["doc_id", "sha256"]), ["doc_id", "sha256"], "left").select(
         "doc_id", "n_words", F.when(F.col("whole"), F.col("n_words")).otherwise(F.coalesce("n_cut", F.lit(0)))
@@ -201,7 +203,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     summaries, repeats = repeated_words(rows.select(key, "text"), key)
     what = summaries.select(key, "whole").join(repeats.withColumnRenamed("windows", windows), key, "left")
     what = stored(what.where(F.col("whole") | F.col(windows).isNotNull()), "cuts")
-    changed = rows.join(what.where(~F.col("whole")), key).select(key, "text", F.col(windows).alias("windows"))
+    partly = what.where(~F.col("whole"))
+    changed = likely(rows.select(key, "text"), key, partly).join(partly, key).select(key, "text", F.col(windows).alias("windows"))
     cut = map_blocks(changed, [key, "text", "windows"], f"{key} long, new_text string",
                      lambda block: {key: block.rows.column(key), "new_text": _cut(block)[0]})
     cut = cut.select(F.col(key).alias("cut_row"), F.struct("new_text").alias("cut_text"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.llm import ngram_join, quality_rules, substring_dedup
+from tidewater.llm import ngram_join, packing, quality_rules, secrets, substring_dedup
 from tidewater.llm.text import documents, stored
 
 
@@ -29,10 +29,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     return substring_dedup.without_repeats(docs)
 
 
+def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Mask secrets in the texts."""
+    return secrets.without_secrets(docs)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Tokenise the documents and pack them into sequences."""
+    return packing.packed_sequences(docs)
+
+
 STAGES = [
     ("quality rules", keep_good_documents),
     ("n-gram Jaccard join", keep_one_of_each_group),
     ("substring dedup", cut_repeated_passages),
+    ("secret scans", mask_secrets),
+    ("best-fit packing", pack_sequences),
 ]
 
 

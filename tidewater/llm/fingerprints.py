@@ -37,21 +37,22 @@ def _once(value: Column, function) -> Column:
 
 def signatures(text: Column) -> Column:
     """The sorted distinct signatures of a text (null: empty)."""
-    anchor = f" (?:(?:{'|'.join(sorted(set(ANCHORS)))}) )+"
+    anchor = f" (?:{'|'.join(sorted(set(ANCHORS)))})(?= |$)"
 
     def marks(parts: Column) -> Column:
         return F.array_sort(F.array_distinct(F.transform(parts, lambda s: F.hash(s))))
 
     def chains(words: Column) -> Column:
         after = F.slice(F.split(words, anchor), 2, 1 << 30)
-        return F.filter(F.transform(after, lambda s: F.substring_index(s, " ", CHAIN)), lambda s: s.contains(" "))
+        return F.filter(F.transform(after, lambda s: F.substring_index(s, " ", CHAIN + 1)),
+                        lambda s: F.locate(" ", s, 2) > 0)
 
     def of(words: Column) -> Column:
         return _once(marks(chains(words)), lambda found: F.when(F.size(found) >= FEWEST, found).otherwise(
             marks(F.split(words, " "))))
 
     words = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"[{_SPACE}]+", " ")
-    return _once(F.concat(F.lit(" "), words, F.lit(" ")), of)
+    return _once(F.concat(F.lit(" "), F.trim(words)), of)
 
 
 def likeness(a: Column, b: Column) -> Column:

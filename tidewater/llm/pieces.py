@@ -25,10 +25,31 @@ from tidewater.llm.text import Block, documents, map_blocks
 
 N_BEST = 5
 # A worker keeps the segmentations of so many different units.
-KEPT_UNITS = 300_000
+KEPT_UNITS = 500_000
 UNIT = re.compile(r" +[^ ]*|[^ ]+")
 
 Segmentation = tuple[float, tuple[int, ...]]
+Edge = tuple[int, float, tuple[int, ...]]
+Unit = tuple[float, tuple[int, ...], float]
+
+
+def search(into: list[list[Edge]], forward: list[float], n: int) -> list[Segmentation]:
+    """The ``n`` best paths of a lattice: A* from the end, with the forward scores as estimates."""
+    order, out = 1, []
+    waiting = [(-forward[-1], 0, len(into) - 1, 0.0, None)]
+    while waiting and len(out) < n:
+        total, _, at, behind, path = heapq.heappop(waiting)
+        if not at:
+            ids = []
+            while path:
+                ids += path[0]
+                path = path[1]
+            out.append((-total, tuple(ids)))
+            continue
+        for start, score, ids in into[at]:
+            heapq.heappush(waiting, (-(forward[start] + score + behind), order, start, score + behind, (ids, path)))
+            order += 1
+    return out
 
 
 class Pieces:
@@ -42,63 +63,62 @@ class Pieces:
         self.byte = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
         self.texts = {i: model.id_to_piece(i).replace("▁", " ").encode() for i in ids
                       if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
-        self.found = {t.decode(): (i, model.get_score(i)) for i, t in self.texts.items() if b" " not in t.lstrip(b" ")}
+        self.found = {t.decode(): (i, model.get_score(i), (i,)) for i, t in self.texts.items() if b" " not in t.lstrip(b" ")}
         self.texts |= {i: bytes([b]) for b, i in self.byte.items()}
         self.longest = max(map(len, self.found))
         # Scores fall by one a piece, so a byte costs more than any learned piece.
         self.unknown = -2.0 * len(self.texts)
-        self.units: dict[str, list[Segmentation]] = {}
+        self.units: dict[str, Unit] = {}
 
-    def best(self, text: str, n: int) -> list[Segmentation]:
-        """The ``n`` best segmentations of a text, as scores and ids; ties in any fixed order."""
-        into, forward = [[]], [0.0]
+    def lattice(self, text: str) -> tuple[list[list[Edge]], list[float], float]:
+        """The edges into each position, the best score up to it, and the loss of the second-best path."""
+        into, forward, second = [[]], [0.0], [-np.inf]
+        find, longest = self.found.get, self.longest
         for end in range(1, len(text) + 1):
-            edges = []
-            for start in range(max(0, end - self.longest), end):
-                piece = self.found.get(text[start:end])
-                if piece:
-                    edges.append((start, piece[1], (piece[0],)))
+            edges = [(start, piece[1], piece[2]) for start in range(max(0, end - longest), end)
+                     if (piece := find(text[start:end]))]
             if not edges or edges[-1][0] < end - 1:
                 missing = text[end - 1].encode()
                 edges.append((end - 1, self.unknown * len(missing), tuple(self.byte[b] for b in missing)))
+            best = next_best = -np.inf
+            for start, score, _ in edges:
+                total = forward[start] + score
+                if total > best:
+                    best, next_best = total, max(best, second[start] + score)
+                else:
+                    next_best = max(next_best, total)
             into.append(edges)
-            forward.append(max(forward[start] + score for start, score, _ in edges))
-        order, out = 1, []
-        waiting = [(-forward[-1], 0, len(text), 0.0, None)]
-        while waiting and len(out) < n:
-            total, _, at, behind, path = heapq.heappop(waiting)
-            if not at:
-                ids = []
-                while path:
-                    ids += path[0]
-                    path = path[1]
-                out.append((-total, tuple(ids)))
-                continue
-            for start, score, ids in into[at]:
-                heapq.heappush(waiting, (-(forward[start] + score + behind), order, start, score + behind, (ids, path)))
-                order += 1
-        return out
-
-    def unit(self, text: str) -> list[Segmentation]:
+            forward.append(best)
+            second.append(next_best)
+        return into, forward, forward[-1] - second[-1]
+
+    def best(self, text: str, n: int) -> list[Segmentation]:
+        """The ``n`` best segmentations of a text, as scores and ids; ties in any fixed order."""
+        into, forward, _ = self.lattice(text)
+        return search(into, forward, n)
+
+    def unit(self, text: str) -> Unit:
+        """Score, ids and loss of the second choice of a unit."""
         found = self.units.get(text)
         if found is None:
             if len(self.units) >= KEPT_UNITS:
                 self.units.clear()
-            found = self.units[text] = self.best(text, N_BEST)
+            into, forward, loss = self.lattice(text)
+            found = self.units[text] = (*search(into, forward, 1)[0], loss)
         return found
 
     def encode(self, text: str) -> tuple[list[int], list[float]]:
-        """The best ids of a text, the scores of its ``N_BEST`` best segmentations."""
-        units = [self.unit(u) for u in UNIT.findall(" " + text)]
-        first = [u[0] for u in units]
+        """The best ids of a text and the scores of its ``N_BEST`` best segmentations."""
+        texts = UNIT.findall(" " + text)
+        scores, ids, loss = zip(*map(self.unit, texts))
         # Only the units that lose least by their second choice can differ in one of the best.
-        loss = np.array([u[0][0] - u[1][0] if len(u) > 1 else np.inf for u in units])
         near = np.argpartition(loss, N_BEST - 1)[:N_BEST - 1] if len(loss) > N_BEST else range(len(loss))
         losses = [0.0]
         for i in near:
-            losses = sorted(a + units[i][0][0] - s for a in losses for s, _ in units[i])[:N_BEST]
-        total = sum(s for s, _ in first)
-        return list(chain.from_iterable(ids for _, ids in first)), [total - x for x in losses]
+            more = [scores[i] - s for s, _ in self.best(texts[i], N_BEST)]
+            losses = sorted(a + b for a in losses for b in more)[:N_BEST]
+        total = sum(scores)
+        return list(chain.from_iterable(ids)), [total - x for x in losses]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]

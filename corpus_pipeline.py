@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, folder)`` and returns what it keeps; its result
 is written as Parquet and read back as the next stage's documents, so a stopped
 run loses one stage at most.  All stages but the last return the columns of the
 documents table.
+
+A stage begins by removing the work tables of the one before, whose result has
+been written by then.
 """
 
 from __future__ import annotations
@@ -11,31 +14,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm import ngram_join, packing, quality_rules, secrets, substring_dedup
-from tidewater.llm.text import documents, stored
+from tidewater.llm.text import documents, remove_stored
+from tidewater.session import fresh_work_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that break the quality rules for their host."""
+    remove_stored(spark)
     return quality_rules.good_documents(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    remove_stored(spark)
     return ngram_join.one_of_each_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document holds."""
+    remove_stored(spark)
     return substring_dedup.without_repeats(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mask secrets in the texts."""
+    remove_stored(spark)
     return secrets.without_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences."""
+    remove_stored(spark)
     return packing.packed_sequences(docs)
 
 
@@ -52,5 +61,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents table in ``folder``."""
     docs = documents(spark, folder)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = fresh_work_dir(spark, name.replace(" ", "-"))
+        stage(spark, docs, folder).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

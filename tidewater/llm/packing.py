@@ -29,7 +29,7 @@ OPEN = 1024
 # open at a task's end hardly count.
 TASK_TOKENS = 1 << 26
 # A worker keeps the ids of so many different words.
-KEPT_WORDS = 4_000_000
+KEPT_WORDS = 1_000_000
 
 
 class WordTokens:

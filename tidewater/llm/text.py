@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -168,10 +168,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     and its known size lets the planner choose joins by bytes.
     """
     path = fresh_work_dir(df.sparkSession, name)
+    _stored.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_stored: list[str] = []
+
+
+def remove_stored(spark: SparkSession) -> None:
+    """Remove all tables that ``stored`` has written since the last call.
+
+    Results that still read them must have been written elsewhere.
+    """
+    jvm = spark.sparkContext._jvm
+    while _stored:
+        path = jvm.org.apache.hadoop.fs.Path(_stored.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores appended while a column is called so."""
     taken = {c.lower() for c in df.columns}
@@ -180,7 +195,7 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def documents(spark, folder: str) -> DataFrame:
+def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewater.llm.text import Block, documents, map_blocks, stored, words_of
 
@@ -30,6 +29,7 @@ OPEN = 1024
 TASK_TOKENS = 1 << 26
 # A worker keeps the ids of so many different words.
 KEPT_WORDS = 1_000_000
+BATCH = 5000
 
 
 class WordTokens:
@@ -61,7 +61,8 @@ class WordTokens:
         new[inside] = self.names[at[inside]] != names[inside]
         if new.any():
             texts = [block.data[words.starts[i]:words.ends[i]].tobytes().decode("utf-8", "replace") for i in example[new]]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            found = [x.ids for i in range(0, len(texts), BATCH)
+                     for x in self.tokenizer.encode_batch_fast(texts[i:i + BATCH], add_special_tokens=False)]
             sizes = np.array([len(x) for x in found], np.int64)
             first = len(self.ids) + np.cumsum(sizes) - sizes
             self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, sizes.sum())])
@@ -138,13 +139,17 @@ def best_fit(lengths: Iterable[int], places: int = OPEN, capacity: int = LENGTH)
             is_open += 1
 
 
-def pack(parts: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``parts`` (a stored table of pieces) with each one's sequence_id and offset."""
+def pack(parts: DataFrame) -> DataFrame:
+    """``parts``, pieces with a length, and each one's sequence_id and offset.
+
+    Only numbers and lengths go to the packing tasks.
+    """
+    parts = stored(parts.withColumn("number", F.monotonically_increasing_id()), "pieces")
     tokens = parts.agg(F.sum("length")).first()[0] or 0
-    order = F.xxhash64(key, "piece", "ids_crc32")
-    dealt = (parts.repartition(max(1, -(-tokens // TASK_TOKENS)), order).sortWithinPartitions(order, key, "piece")
-             .withColumn("sequence_id", F.shiftleft(F.spark_partition_id().cast("long"), 40)))
-    schema = StructType([*dealt.schema.fields, StructField("offset", LongType())])
+    order = F.xxhash64("number")
+    dealt = (parts.select("number", "length").repartition(max(1, -(-tokens // TASK_TOKENS)), order)
+             .sortWithinPartitions(order, "number")
+             .withColumn("task", F.shiftleft(F.spark_partition_id().cast("long"), 40)))
 
     def run(batches):
         waiting = []
@@ -156,16 +161,15 @@ def pack(parts: DataFrame, key: str = "doc_id") -> DataFrame:
 
         placed = best_fit(arrivals())
         for sequence, offset in placed:
-            batch = waiting[0]
+            batch = waiting.pop()
             got = [(sequence, offset)] + [next(placed) for _ in range(len(batch) - 1)]
-            waiting.clear()
-            number, at = np.array(got, np.int64).T
-            number = number + batch.column("sequence_id").to_numpy()
-            columns = {name: batch.column(name) for name in batch.schema.names}
-            columns |= {"sequence_id": pa.array(number), "offset": pa.array(at)}
-            yield pa.RecordBatch.from_pydict(columns)
+            sequence_id, at = np.array(got, np.int64).T
+            yield pa.RecordBatch.from_pydict({
+                "number": batch.column("number"), "sequence_id": sequence_id + batch.column("task").to_numpy(),
+                "offset": at})
 
-    return dealt.mapInArrow(run, schema)
+    places = stored(dealt.mapInArrow(run, "number long, sequence_id long, offset long"), "places")
+    return parts.join(places, "number").drop("number")
 
 
 def default_tokenizer() -> str:
@@ -174,9 +178,9 @@ def default_tokenizer() -> str:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies."""
-    return pack(stored(pieces(documents(spark, folder), default_tokenizer()), "pieces"))
+    return pack(pieces(documents(spark, folder), default_tokenizer()))
 
 
 def packed_sequences(docs: DataFrame) -> DataFrame:
     """The pieces of all documents with their ids and places."""
-    return pack(stored(pieces(docs, default_tokenizer(), with_ids=True), "pieces"))
+    return pack(pieces(docs, default_tokenizer(), with_ids=True))

@@ -29,7 +29,7 @@ OPEN = 1024
 TASK_TOKENS = 1 << 26
 # A worker keeps the ids of so many different words.
 KEPT_WORDS = 1_000_000
-BATCH = 5000
+BATCH = 2000
 
 
 class WordTokens:

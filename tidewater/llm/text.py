@@ -24,7 +24,7 @@ from tidewater.session import fresh_work_dir
 
 # Documents are handled in blocks of about this many bytes, which bounds a
 # task's memory; a longer document is a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 

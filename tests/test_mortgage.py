@@ -115,22 +115,25 @@ def test_codes_reusable_on_new_data(spark, sf001):
     assert first.matrix.exceptAll(again.matrix).count() == 0
 
 
-def test_distributed_ranking_equals_window_ranking(spark, sf001):
+def test_codes_equal_the_rank_of_each_value(spark, sf001):
     from tidewater.sources.tables import read_table
     perf = read_table(spark, sf001, "loan_performance").repartition(5)
-    small = cleaning.fit_category_codes(perf, L.PERFORMANCE_TEXT_COLUMNS)
-    large = cleaning.fit_category_codes(perf, L.PERFORMANCE_TEXT_COLUMNS, max_window_rows=3)
-    assert small.count() == large.count()
-    assert small.exceptAll(large).count() == 0
+    codes = cleaning.fit_category_codes(perf, L.PERFORMANCE_TEXT_COLUMNS)
+    encoded = cleaning.encode_categories(perf, codes, L.PERFORMANCE_TEXT_COLUMNS)
+    for c in L.PERFORMANCE_TEXT_COLUMNS:
+        counts = {r[0]: r[1] for r in perf.groupBy(c).count().collect()}
+        values = sorted((v for v in counts if v is not None), key=lambda v: v.encode())
+        assert {r[0]: r[1] for r in encoded.groupBy(c).count().collect()} == {
+            values.index(v) if v is not None else -1: n for v, n in counts.items()}
 
 
-def test_joined_codes_equal_inlined_codes(spark, sf001):
+def test_rows_without_a_loan_id_are_left_out(spark, sf0001):
     from tidewater.sources.tables import read_table
-    perf = read_table(spark, sf001, "loan_performance")
-    codes = cleaning.fit_category_codes(perf, L.PERFORMANCE_TEXT_COLUMNS)
-    inlined = cleaning.encode_categories(perf, codes, L.PERFORMANCE_TEXT_COLUMNS)
-    joined = cleaning.encode_categories(perf, codes, L.PERFORMANCE_TEXT_COLUMNS, max_literal_rows=2)
-    assert inlined.exceptAll(joined).count() == 0 and joined.exceptAll(inlined).count() == 0
+    perf, acq, names = (read_table(spark, sf0001, t) for t in ("loan_performance", "loan_acquisition", "seller_names"))
+    lost = perf.limit(3).withColumn("loan_id", F.lit(None).cast("long"))
+    matrix = M.build_mortgage_features(perf.unionByName(lost), acq, names).matrix
+    assert matrix.where("loan_id is null or loan_id = -1 or delinquency_12 is null").count() == 0
+    assert matrix.count() == perf.where("loan_id is not null and monthly_reporting_period is not null").count()
 
 
 def test_fill_nulls_uses_each_columns_type(spark):

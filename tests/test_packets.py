@@ -118,3 +118,10 @@ def test_capture_folder_source_matches_table(spark, sf001, tmp_path):
     from_table = packets.capture_packet_table(spark, sf001).drop("path")
     assert from_files.count() == from_table.count()
     assert from_files.exceptAll(from_table).count() == 0
+
+
+def test_files_of_one_row_group_are_decoded_by_their_own_tasks(spark, sf001):
+    from tidewater.sources.captures import capture_records
+    files = spark.read.parquet(os.path.join(sf001, "captures.parquet")).limit(1)
+    four = files.unionByName(files).unionByName(files).unionByName(files).coalesce(1)
+    assert capture_records(four).rdd.getNumPartitions() == 4

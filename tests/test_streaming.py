@@ -76,14 +76,3 @@ def test_bounded_lateness_counts_rows_within_bound(spark, tmp_path):
     got = {r.hour_time_bin: r.bytes for r in current_totals(spark, out).collect()}
     # Hour 10 holds the first row and the late one (10.5 hours), hour 12 the second.
     assert got == {10: 20, 12: 10}
-
-
-def test_bounded_stream_never_exceeds_exact_totals(spark, sf001):
-    from pyspark.sql import functions as F
-    from tidewater.streaming.device_traffic import streaming_device_hour_traffic_bounded
-    bounded = streaming_device_hour_traffic_bounded(spark, sf001)
-    exact = device_hour_traffic(spark, sf001)
-    joined = bounded.alias("b").join(exact.alias("e"), ["mac", "category_id", "hour_time_bin"], "left")
-    assert joined.where(F.col("e.bytes").isNull()).count() == 0
-    assert joined.where((F.col("b.bytes") > F.col("e.bytes")) | (F.col("b.pkts") > F.col("e.pkts"))).count() == 0
-    assert bounded.count() > 0.9 * exact.count()

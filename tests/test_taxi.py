@@ -176,3 +176,29 @@ def test_exact_split_cuts_at_floor(spark, sf001):
     assert out.select("trip_id", "is_train").distinct().where("is_train").count() == int(ids * 0.75)
     again = exact_split(read_table(spark, sf001, "trips"), 42, 0.75, "trip_id")
     assert out.exceptAll(again).count() == 0
+
+
+def test_durations_ignore_the_sessions_time_zone(spark):
+    from pyspark.sql import functions as F
+    from tidewater.functions.trips import duration_ms
+    trips = spark.sql("""SELECT timestamp_ntz'2016-03-13 01:43:16' a, timestamp_ntz'2016-03-13 02:03:59' b
+                         UNION ALL SELECT timestamp_ntz'2016-03-14 00:00:01', timestamp_ntz'2016-03-12 23:59:59.5'""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            got = [r[0] for r in trips.select(duration_ms(F.col("a"), F.col("b"))).collect()]
+            assert got == [1_243_000, -86_401_500]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_longest_trips_count_repeated_records_once(spark, sf0001, tmp_path):
+    from tidewater.plans.taxi import longest_trips_by_month
+    trips = spark.read.parquet(f"{sf0001}/trips.parquet")
+    trips.unionByName(trips).write.parquet(f"{tmp_path}/trips.parquet")
+    once, twice = longest_trips_by_month(spark, sf0001), longest_trips_by_month(spark, str(tmp_path))
+    rows = sorted(once.collect())
+    assert rows == sorted(twice.collect()) and {r.place for r in rows} == {1, 2, 3, 4, 5}
+    for a, b in zip(rows, rows[1:]):
+        assert (a.year, a.month) != (b.year, b.month) or a.h_distance >= b.h_distance

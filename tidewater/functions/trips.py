@@ -40,8 +40,18 @@ def is_valid_trip() -> Column:
 
 
 def duration_ms(start: Column, end: Column) -> Column:
-    """End minus start in milliseconds, 64-bit, negative when end precedes start."""
-    return F.timestamp_diff("MILLISECOND", start, end)
+    """End minus start in milliseconds, 64-bit, negative when end precedes start.
+
+    Days and the time of day are compared apart, so clock changes in the
+    session's time zone have no part in it.
+    """
+    days = F.date_diff(end, start).cast("long")
+    return days * 86_400_000 + _day_ms(end) - _day_ms(start)
+
+
+def _day_ms(ts: Column) -> Column:
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (F.hour(ts) * 3_600_000 + F.minute(ts) * 60_000).cast("long") + F.floor(seconds * 1000)
 
 
 def calendar_weekday(ts: Column) -> Column:

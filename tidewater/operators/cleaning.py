@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators.ordering import global_positions
-from tidewater.session import DEFAULT_BROADCAST_ROWS, checkpoint_root, row_count_at_most
+from tidewater.session import fresh_work_dir
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -87,32 +87,19 @@ def fill_numeric_nulls(df: DataFrame, value: float = -1, fill_nan: bool = True)
     return df.withColumns(exprs) if exprs else df
 
 
-# Dictionaries up to this many distinct values are ranked in one window task;
-# larger ones are ranked by a distributed sort.
-DEFAULT_WINDOW_RANK_ROWS = 1_000_000
-
-
-def fit_category_codes(df: DataFrame, columns: Sequence[str],
-                       max_window_rows: int = DEFAULT_WINDOW_RANK_ROWS) -> DataFrame:
+def fit_category_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Dictionary ``(column_name, value, code)`` for the text columns of ``df``.
 
     ``code`` is the zero-based rank of the value among the column's distinct
     non-null values in byte order.  The map side removes repeats before the
-    shuffle.  A dictionary of bounded size (checked) is ranked by a window
-    per column; a larger one by :func:`dense_codes`, which never gathers a
-    column's values into one task.
+    shuffle, and a distributed sort ranks them, so no column's values meet in
+    one task.
     """
     pairs = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in columns
     ])
-    distinct = (df.select(F.inline(pairs))
-                .where(F.col("value").isNotNull())
-                .distinct())
-    if not row_count_at_most(distinct, max_window_rows):
-        return dense_codes(distinct)
-    order = Window.partitionBy("column_name").orderBy("value")
-    return distinct.withColumn("code", (F.dense_rank().over(order) - 1).cast("int"))
+    return dense_codes(df.select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct())
 
 
 def dense_codes(distinct: DataFrame) -> DataFrame:
@@ -127,46 +114,20 @@ def dense_codes(distinct: DataFrame) -> DataFrame:
         "column_name", "value", (F.col("pos") - F.col("start")).cast("int").alias("code"))
 
 
-# Dictionaries up to this many entries are applied as map literals in one
-# projection (a literal map lookup scans its keys, so this stays small);
-# larger ones are joined.
-DEFAULT_LITERAL_ROWS = 1_000
-
-
 def encode_categories(df: DataFrame, codes: DataFrame, columns: Sequence[str],
-                      max_literal_rows: int = DEFAULT_LITERAL_ROWS,
-                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                       missing_code: int = -1) -> DataFrame:
     """Replace each named text column by its code from ``codes``.
 
-    Nulls and values absent from the dictionary get ``missing_code``.  A
-    dictionary of at most ``max_literal_rows`` entries is fetched once (a
-    bounded read) and applied as map lookups inside one projection; a larger
-    one is written to the checkpoint folder once and hash-joined per column,
-    broadcast only after a size check.
+    Nulls and values absent from the dictionary get ``missing_code``.  The
+    dictionary is written to the checkpoint folder once; its known size lets
+    the planner broadcast it or join by shuffle.
     """
-    sample = codes.select("column_name", "value", "code").limit(max_literal_rows + 1).collect()
-    if len(sample) <= max_literal_rows:
-        by_column: dict[str, list] = {c: [] for c in columns}
-        for r in sample:
-            if r.column_name in by_column:
-                by_column[r.column_name] += [F.lit(r.value), F.lit(r.code)]
-        exprs = {}
-        for c in columns:
-            lookup = F.create_map(*by_column[c]) if by_column[c] else \
-                F.create_map().cast("map<string,int>")
-            exprs[c] = F.coalesce(F.try_element_at(lookup, F.col(c).cast("string")),
-                                  F.lit(missing_code)).cast("int")
-        return df.withColumns(exprs)
-    checkpoint_root(codes.sparkSession)
-    codes = codes.select("column_name", "value", "code").checkpoint(eager=True)
-    small = row_count_at_most(codes, max_broadcast_rows)
+    folder = fresh_work_dir(codes.sparkSession, "category-codes")
+    codes.select("column_name", "value", "code").write.partitionBy("column_name").parquet(folder)
+    codes = codes.sparkSession.read.schema("value string, code int, column_name string").parquet(folder)
     for c in columns:
         v, k = f"__value_{c}", f"__code_{c}"
-        d = codes.where(F.col("column_name") == c).select(F.col("value").alias(v),
-                                                          F.col("code").alias(k))
-        if small:
-            d = F.broadcast(d)
+        d = codes.where(F.col("column_name") == c).select(F.col("value").alias(v), F.col("code").alias(k))
         df = (df.join(d, F.col(c).cast("string") == F.col(v), "left")
               .withColumn(c, F.coalesce(F.col(k), F.lit(missing_code)))
               .drop(v, k))

@@ -69,6 +69,11 @@ def point_density_clusters(spark: SparkSession, root: str, eps: float = POINT_EP
     return labels.select(F.col("id").alias("point_id"), "cluster", "is_core")
 
 
+def point_clusters_with_borders(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters at a small radius and four neighbours, where some points lie on a cluster's border."""
+    return point_density_clusters(spark, root, eps=1.8, min_samples=4)
+
+
 def point_neighbor_counts(spark: SparkSession, root: str, eps: float = POINT_EPS) -> DataFrame:
     """Number of points within eps of each point, itself included."""
     table, points, dims = _point_inputs(spark, root, None)

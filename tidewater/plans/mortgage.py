@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import cleaning
 from tidewater.operators import loans as L
-from tidewater.session import DEFAULT_BROADCAST_ROWS
 from tidewater.sources.tables import read_table
 
 PERFORMANCE_COLUMNS = [
@@ -381,8 +380,7 @@ class MortgageFeatures:
 
 def build_mortgage_features(performance: DataFrame, acquisition: DataFrame, seller_names: DataFrame,
                             horizon: int = 12, status_above: int = 3,
-                            codes: DataFrame | None = None,
-                            max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> MortgageFeatures:
+                            codes: DataFrame | None = None) -> MortgageFeatures:
     """Performance, acquisition and seller-name tables to a float matrix and a 0/1 label.
 
     One row per history row with a loan id and a parseable period.  Text
@@ -390,7 +388,8 @@ def build_mortgage_features(performance: DataFrame, acquisition: DataFrame, sell
     run, so new data is coded the same way), else by a dictionary fitted on
     the values that occur in this output.
     """
-    perf = L.parse_dates(performance, L.PERFORMANCE_DATE_FORMATS)
+    perf = L.parse_dates(performance, L.PERFORMANCE_DATE_FORMATS).where(
+        F.col("loan_id").isNotNull() & F.col(L.PERIOD).isNotNull())
     acq = L.parse_dates(acquisition, L.ACQUISITION_DATE_FORMATS)
     sellers = L.canonicalize_sellers(acq.select("loan_id", "seller_name"), seller_names, None)
     labels = L.labelled_months(L.loan_months(perf), horizon, status_above)
@@ -399,12 +398,11 @@ def build_mortgage_features(performance: DataFrame, acquisition: DataFrame, sell
     rows = L.attach_labels(cleaning.fill_numeric_nulls(perf), loan_rows)
 
     if codes is None:
-        used = perf.where(F.col("loan_id").isNotNull() & F.col(L.PERIOD).isNotNull())
-        used_acq = acquisition.join(used.select("loan_id").distinct(), "loan_id", "left_semi")
-        codes = cleaning.fit_category_codes(used, L.PERFORMANCE_TEXT_COLUMNS).unionByName(
+        used_acq = acquisition.join(perf.select("loan_id").distinct(), "loan_id", "left_semi")
+        codes = cleaning.fit_category_codes(perf, L.PERFORMANCE_TEXT_COLUMNS).unionByName(
             cleaning.fit_category_codes(used_acq, L.ACQUISITION_TEXT_COLUMNS))
     text = L.PERFORMANCE_TEXT_COLUMNS + L.ACQUISITION_TEXT_COLUMNS
-    encoded = cleaning.encode_categories(rows, codes, text, max_broadcast_rows)
+    encoded = cleaning.encode_categories(rows, codes, text)
     label = (F.col("delinquency_12") > 0).cast("int").alias("delinquency_12")
     matrix = L.float_matrix(encoded, ["loan_id", L.PERIOD], MATRIX_FEATURES, label)
     return MortgageFeatures(matrix=matrix, codes=codes, sellers=sellers)

@@ -7,7 +7,7 @@ per-trip split (one aggregate on trip_id to fold repeated rows).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import trips as tf
@@ -195,6 +195,19 @@ def trip_haversine_km(spark: SparkSession, root: str) -> DataFrame:
     return _trips(spark, root).select("trip_id", ops.haversine_column().alias("h_distance"))
 
 
+def longest_trips_by_month(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The ``n`` longest valid trips of each pickup month, repeated records counted once."""
+    pickup = F.col("pickup_datetime")
+    km = tf.haversine_km(*[F.col(c) for c in ("pickup_latitude", "pickup_longitude",
+                                              "dropoff_latitude", "dropoff_longitude")])
+    trips = ops.valid_trips(_trips(spark, root)).dropDuplicates(["trip_id"]).select(
+        F.year(pickup).alias("year"), F.month(pickup).alias("month"), "trip_id", "pickup_datetime",
+        km.alias("h_distance"), "trip_distance", "fare_amount")
+    order = Window.partitionBy("year", "month").orderBy(F.desc("h_distance"), "trip_id")
+    return trips.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n).select(
+        "year", "month", "place", "trip_id", "pickup_datetime", "h_distance", "trip_distance", "fare_amount")
+
+
 TRIP_HAVERSINE_KM_SQL = """
 SELECT trip_id, CAST(2 * 6371e0 * asin(sqrt(least_a)) AS FLOAT) AS h_distance
 FROM (SELECT trip_id,

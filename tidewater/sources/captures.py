@@ -94,11 +94,16 @@ def _split_batches(batches: Iterator[pa.RecordBatch],
                 yield _to_batch(cols)
 
 
+# Files are decoded one to a task, up to this many tasks.
+MOST_FILE_TASKS = 10_000
+
+
 def capture_records(files: DataFrame, records_per_batch: int = RECORDS_PER_BATCH) -> DataFrame:
     """One row per complete record: path, frame_index, ts_us, caplen, wirelen, frame."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _split_batches(batches, records_per_batch)
-    return files.select("path", "content").mapInArrow(split, RECORD_SCHEMA)
+    spread = files.select("path", "content").repartition(min(max(files.count(), 1), MOST_FILE_TASKS))
+    return spread.mapInArrow(split, RECORD_SCHEMA)
 
 
 def _u8(frame: Column, offset: Column | int) -> Column:

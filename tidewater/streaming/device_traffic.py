@@ -124,17 +124,3 @@ def streaming_device_hour_traffic(spark: SparkSession, root: str) -> DataFrame:
                                      f"{work}/checkpoint", f"{work}/output")
     query.awaitTermination()
     return current_totals(spark, f"{work}/output")
-
-
-def streaming_device_hour_traffic_bounded(spark: SparkSession, root: str,
-                                          allowed_lateness_hours: float = 2.0) -> DataFrame:
-    """The device-hour stream with bounded state: hours older than the
-    watermark (lateness plus one hour) are finalised and evicted, and rows
-    arriving later than that are not counted."""
-    work = fresh_work_dir(spark, "device-hour-stream-bounded")
-    labels = read_table(spark, root, "device_labels")
-    query = start_device_hour_stream(spark, table_path(root, "conn_log"), labels,
-                                     f"{work}/checkpoint", f"{work}/output",
-                                     allowed_lateness_hours=allowed_lateness_hours)
-    query.awaitTermination()
-    return current_totals(spark, f"{work}/output")

@@ -4,7 +4,9 @@ A text is a lattice of the pieces that match it.  A forward pass finds the best
 score up to every position; those scores are exact estimates for an A* search
 from the end, which then yields segmentations from the best one on.  No piece
 holds a space after another character, so a text falls into units (spaces and
-the word after them) that are searched alone and then combined.
+the word after them) that are searched alone and then combined.  Line breaks and
+tabs are units too, unless a piece holds one.  The forward pass runs over all new
+units of a block at the same time.
 
 Spaces stay as they are and characters without a piece become bytes, so decoding
 gives back the exact text.
@@ -16,17 +18,20 @@ import heapq
 import os
 import re
 import zlib
+from bisect import bisect_right
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.llm.text import Block, documents, map_blocks
+from tidewater.llm.text import BASE, Block, documents, map_blocks
 
 N_BEST = 5
 # A worker keeps the segmentations of so many different units.
 KEPT_UNITS = 500_000
-UNIT = re.compile(r" +[^ ]*|[^ ]+")
+# Units of up to so many characters share a forward pass, so many at a time.
+SHORT, TOGETHER = 64, 20_000
 
 Segmentation = tuple[float, tuple[int, ...]]
 Edge = tuple[int, float, tuple[int, ...]]
@@ -66,9 +71,26 @@ class Pieces:
         self.found = {t.decode(): (i, model.get_score(i), (i,)) for i, t in self.texts.items() if b" " not in t.lstrip(b" ")}
         self.texts |= {i: bytes([b]) for b, i in self.byte.items()}
         self.longest = max(map(len, self.found))
+        apart = "".join(c for c in "\n\r\t" if not any(c in t for t in self.found))
+        self.unit = re.compile(f" +[^ {apart}]*|[^ {apart}]+" + (f"|[{apart}]" if apart else ""))
         # Scores fall by one a piece, so a byte costs more than any learned piece.
         self.unknown = -2.0 * len(self.texts)
         self.units: dict[str, Unit] = {}
+        self.losses: dict[str, list[float]] = {}
+        # Names of all beginnings of pieces, and the piece that each one is, if any.
+        pieces = {self._names(t)[-1]: piece for t, piece in self.found.items()}
+        self.begins = np.unique(np.array([name for t in self.found for name in self._names(t)], np.uint64))
+        whole = [pieces.get(name, (-1, 0.0)) for name in self.begins.tolist()]
+        self.ids, self.scores = np.array([p[0] for p in whole]), np.array([p[1] for p in whole])
+
+    @staticmethod
+    def _names(text: str) -> list[int]:
+        """A 64-bit name for each beginning of ``text``."""
+        name, out = 0, []
+        for letter in text:
+            name = (name + ord(letter) + 1) * int(BASE) % (1 << 64)
+            out.append(name)
+        return out
 
     def lattice(self, text: str) -> tuple[list[list[Edge]], list[float], float]:
         """The edges into each position, the best score up to it, and the loss of the second-best path."""
@@ -97,26 +119,100 @@ class Pieces:
         into, forward, _ = self.lattice(text)
         return search(into, forward, n)
 
-    def unit(self, text: str) -> Unit:
-        """Score, ids and loss of the second choice of a unit."""
-        found = self.units.get(text)
-        if found is None:
-            if len(self.units) >= KEPT_UNITS:
-                self.units.clear()
+    def learn(self, texts: Iterable[str]) -> None:
+        """Find the best segmentation of the units that are not known yet."""
+        if len(self.units) > KEPT_UNITS:
+            self.units.clear()
+        new = sorted(set(texts) - self.units.keys(), key=len)
+        short = bisect_right(new, SHORT, key=len)
+        for at in range(0, short, TOGETHER):
+            self._learn_together(new[at:min(at + TOGETHER, short)])
+        for text in new[short:]:
             into, forward, loss = self.lattice(text)
-            found = self.units[text] = (*search(into, forward, 1)[0], loss)
+            self.units[text] = (*search(into, forward, 1)[0], loss)
+
+    def _learn_together(self, texts: list[str]) -> None:
+        """Learn units in one forward pass; a character without a piece is noted as a negative id."""
+        n, sizes = len(texts), np.array([len(t) for t in texts])
+        unit = np.repeat(np.arange(n), sizes)
+        place = np.arange(len(unit)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        letters = np.zeros((sizes.max(), n), np.uint64)
+        letters[place, unit] = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+        forward = np.full((len(letters) + 1, n), -np.inf)
+        forward[0] = 0.0
+        second = np.full(forward.shape, -np.inf)
+        # The last piece of the best path to each position, and where it starts.
+        last, origin = np.zeros(forward.shape, np.int64), np.zeros(forward.shape, np.int64)
+
+        def extend(start, end, to, scores, ids):
+            total, before = forward[start, to] + scores, forward[end, to]
+            second[end, to] = np.maximum(np.maximum(second[end, to], np.minimum(total, before)),
+                                         second[start, to] + scores)
+            better = total > before
+            to = to[better]
+            forward[end, to], last[end, to], origin[end, to] = total[better], ids[better], start
+
+        for start in range(len(letters)):
+            at, names = np.arange(n), np.zeros(n, np.uint64)
+            for end in range(start + 1, len(letters) + 1):
+                longer = sizes[at] >= end
+                at, names = at[longer], names[longer]
+                names = (names + letters[end - 1, at] + np.uint64(1)) * BASE
+                found = np.minimum(np.searchsorted(self.begins, names), len(self.begins) - 1)
+                known = self.begins[found] == names
+                piece = known & (self.ids[found] >= 0)
+                extend(start, end, at[piece], self.scores[found[piece]], self.ids[found[piece]])
+                if end == start + 1 and not piece.all():
+                    missing = letters[start, at[~piece]].astype(np.int64)
+                    n_bytes = 1 + (missing[:, None] >= [0x80, 0x800, 0x10000]).sum(axis=1)
+                    extend(start, end, at[~piece], self.unknown * n_bytes, -1 - missing)
+                at, names = at[known], names[known]
+                if not len(at):
+                    break
+        at, position, owners, ids = np.arange(n), sizes, [], []
+        while len(at):
+            owners.append(at)
+            ids.append(last[position, at])
+            position = origin[position, at]
+            at, position = at[position > 0], position[position > 0]
+        owners, ids = np.concatenate(owners[::-1]), np.concatenate(ids[::-1])
+        # Characters without a piece become their bytes.
+        order = np.argsort(owners, kind="stable")
+        owners, ids = owners[order], ids[order]
+        spelled = [[self.byte[b] for b in chr(-1 - i).encode()] for i in ids[ids < 0].tolist()]
+        times = np.ones(len(ids), np.int64)
+        times[ids < 0] = [len(x) for x in spelled]
+        owners, ids = np.repeat(owners, times), np.repeat(ids, times)
+        ids[ids < 0] = list(chain.from_iterable(spelled))
+        ids, ends = ids.tolist(), np.cumsum(np.bincount(owners, minlength=n)).tolist()
+        best = forward[sizes, np.arange(n)]
+        losses = (best - second[sizes, np.arange(n)]).tolist()
+        for text, score, begin, end, loss in zip(texts, best.tolist(), [0, *ends], ends, losses):
+            self.units[text] = score, tuple(ids[begin:end]), loss
+
+    def choices(self, unit: str) -> list[float]:
+        """How much each of the ``N_BEST`` best segmentations of a unit loses to the best."""
+        found = self.losses.get(unit)
+        if found is None:
+            if len(self.losses) >= KEPT_UNITS:
+                self.losses.clear()
+            scores = [s for s, _ in self.best(unit, N_BEST)]
+            found = self.losses[unit] = [scores[0] - s for s in scores]
         return found
 
-    def encode(self, text: str) -> tuple[list[int], list[float]]:
-        """The best ids of a text and the scores of its ``N_BEST`` best segmentations."""
-        texts = UNIT.findall(" " + text)
-        scores, ids, loss = zip(*map(self.unit, texts))
+    def encode(self, texts: list[str]) -> list[tuple[list[int], list[float]]]:
+        """The best ids of each text and the scores of its ``N_BEST`` best segmentations."""
+        split = [self.unit.findall(" " + text) for text in texts]
+        self.learn(chain.from_iterable(split))
+        return [self._combined(units) for units in split]
+
+    def _combined(self, units: list[str]) -> tuple[list[int], list[float]]:
+        scores, ids, loss = zip(*map(self.units.__getitem__, units))
         # Only the units that lose least by their second choice can differ in one of the best.
         near = np.argpartition(loss, N_BEST - 1)[:N_BEST - 1] if len(loss) > N_BEST else range(len(loss))
         losses = [0.0]
         for i in near:
-            more = [scores[i] - s for s, _ in self.best(texts[i], N_BEST)]
-            losses = sorted(a + b for a in losses for b in more)[:N_BEST]
+            losses = sorted(a + b for a in losses for b in self.choices(units[i]))[:N_BEST]
         total = sum(scores)
         return list(chain.from_iterable(ids)), [total - x for x in losses]
 
@@ -143,9 +239,8 @@ def segment(docs: DataFrame, model: str, key: str = "doc_id") -> DataFrame:
     def run(block: Block) -> dict:
         pieces = loaded(model)
         out = {c: [] for c in ("n_pieces", "ids_crc32", "scores", "decoded")}
-        for r in range(len(block.rows)):
-            text = block.text(r)
-            ids, scores = pieces.encode(text)
+        texts = [block.text(r) for r in range(len(block.rows))]
+        for text, (ids, scores) in zip(texts, pieces.encode(texts)):
             out["n_pieces"].append(len(ids))
             out["ids_crc32"].append(zlib.crc32(np.array(ids, "<u4")))
             out["scores"].append(scores)

@@ -6,6 +6,7 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from tidewater.plans.devices import device_hour_traffic
 from tidewater.sources.tables import read_table
@@ -47,9 +48,10 @@ def test_stream_restart_matches_batch(spark, sf001, tmp_path):
     assert batch.exceptAll(streamed).count() == 0
 
 
-def test_bounded_lateness_counts_rows_within_bound(spark, tmp_path):
-    # Made-up flows for the test: the third file holds a row 1.5 hours behind
-    # the newest one already seen, which must still count in its own hour.
+@pytest.mark.parametrize("files_per_trigger", [1, 2, 1000])
+def test_late_rows_count_however_files_are_batched(spark, tmp_path, files_per_trigger):
+    # Made-up flows for the test: later files hold rows hours and days behind the
+    # newest one already seen, which must still count in their own hours.
     import pyarrow as pa
     labels = spark.createDataFrame([("cam", "aa", "wired", "camera", 1)],
                                    "device string, mac string, connection string, category string, "
@@ -65,14 +67,13 @@ def test_bounded_lateness_counts_rows_within_bound(spark, tmp_path):
             "orig_l2_addr": ["aa"] * n, "resp_l2_addr": ["zz"] * n})
     source = tmp_path / "src"
     source.mkdir()
-    batches = [[3600.0 * 10], [3600.0 * 12], [3600.0 * 12 - 5400.0]]
+    batches = [[3600.0 * 100], [3600.0 * 102], [3600.0 * 102 - 5400.0], [3600.0, 3600.0 * 100]]
     for i, b in enumerate(batches):
         f = source / f"f{i}.parquet"
         pq.write_table(rows(b), f)
         os.utime(f, (2_000_000 + i, 2_000_000 + i))
     out = str(tmp_path / "out")
     start_device_hour_stream(spark, str(source), labels, str(tmp_path / "ck"), out,
-                             allowed_lateness_hours=2.0).awaitTermination()
+                             files_per_trigger=files_per_trigger).awaitTermination()
     got = {r.hour_time_bin: r.bytes for r in current_totals(spark, out).collect()}
-    # Hour 10 holds the first row and the late one (10.5 hours), hour 12 the second.
-    assert got == {10: 20, 12: 10}
+    assert got == {1: 10, 100: 30, 102: 10}

@@ -1,23 +1,18 @@
 """Device-hour traffic maintained continuously over a flow-log stream.
 
-The stream reads flow-log files as they land (oldest first), labels both
-endpoints against the static label table (a stream-static broadcast join),
-explodes to endpoint rows and keeps running sums per (mac, category_id,
-hour) in the aggregation state.
-
-Late rows: by default every bucket stays in state, so a row of any age -
-including a re-delivered copy logged days later - is counted in its own
-bucket and the totals always equal the batch job over the same rows.  State
-grows by one row per labelled device and hour, which the label table bounds.
-With ``allowed_lateness_hours`` set, the bucket start carries a watermark of
-that lateness plus one bucket width: state stays bounded, rows up to that
-lateness still count, and older ones are dropped.
-
-Exactly-once: offsets and aggregation state live in the query's checkpoint;
-each micro-batch's updated totals are written to a folder named by its batch
-id, in a fresh attempt sub-folder.  A batch replayed after a restart carries
-the same rows, so reading one complete attempt per batch and keeping each
-key's row from its latest batch gives totals with no double counting.
+The stream reads flow-log files as they land (oldest first).  Each micro-batch
+is labelled and summed per (mac, category_id, hour) on its own, and these
+partial sums are written; the totals are the sums of all partial sums.
+
+Late rows: a row of any age - including a re-delivered copy logged days later -
+is counted in the bucket of its own hour, without state or a watermark, so the
+totals always equal the batch job over the same rows, however they are cut into
+files or batches.
+
+Exactly-once: offsets live in the query's checkpoint; each micro-batch's sums
+are written to a folder named by its batch id, in a fresh attempt sub-folder.  A
+batch replayed after a restart carries the same rows, so reading one complete
+attempt per batch counts every row once.
 """
 
 from __future__ import annotations
@@ -28,44 +23,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.flows import hour_bin
 from tidewater.operators import flows
 from tidewater.rounds import _hadoop
-from tidewater.session import fresh_work_dir
+from tidewater.session import fresh_work_dir, table_path
 from tidewater.sources.tables import read_table
-from tidewater.session import table_path
 
 KEY = ["mac", "category_id", "hour_time_bin"]
 SUMS = ["bytes", "pkts", "ip_bytes"]
+# Files in one micro-batch at most.
+FILES_PER_BATCH = 1000
 
 
-def device_hour_updates(stream: DataFrame, labels: DataFrame,
-                        allowed_lateness_hours: float | None = None) -> DataFrame:
-    """Streaming aggregate of endpoint traffic per device-hour (update semantics)."""
-    endpoints = flows.keep_labelled(flows.explode_endpoints(
-        flows.label_endpoints(flows.type_by_header_rules(stream), labels)))
-    binned = endpoints.withColumn("hour_time_bin", hour_bin(F.col("ts")))
-    sums = [F.sum(c).alias(c) for c in SUMS]
-    if allowed_lateness_hours is None:
-        return binned.groupBy(*KEY).agg(*sums)
-    delay_minutes = int(round((allowed_lateness_hours + 1.0) * 60))
-    return (binned.withColumn("bin_start", F.timestamp_seconds(F.col("hour_time_bin") * 3600))
-            .withWatermark("bin_start", f"{delay_minutes} minutes")
-            .groupBy(*KEY, "bin_start").agg(*sums))
-
-
-def _batch_writer(output: str):
+def _batch_writer(labels: DataFrame, output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        endpoints = flows.explode_endpoints(flows.label_endpoints(flows.type_by_header_rules(batch), labels))
         path = f"{output}/batch={batch_id:09d}/attempt-{uuid.uuid4().hex}"
-        batch.select(*KEY, *SUMS, F.lit(batch_id).alias("batch_id")) \
-            .write.mode("errorifexists").parquet(path)
+        flows.hourly_device_traffic(flows.keep_labelled(endpoints)).write.mode("errorifexists").parquet(path)
     return write
 
 
 def start_device_hour_stream(spark: SparkSession, source: str, labels: DataFrame,
                              checkpoint: str, output: str, available_now: bool = True,
-                             files_per_trigger: int = 1,
-                             allowed_lateness_hours: float | None = None) -> StreamingQuery:
+                             files_per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
     """Start the stream over flow-log parquet files under ``source`` (a folder,
     or a single file whose folder is watched for that name).
 
@@ -81,10 +60,8 @@ def start_device_hour_stream(spark: SparkSession, source: str, labels: DataFrame
         # A single-file table: watch its folder for that file name.
         reader = reader.option("pathGlobFilter", p.getName())
         source = p.getParent().toString()
-    stream = reader.parquet(source)
-    updates = device_hour_updates(stream, labels, allowed_lateness_hours)
-    writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(output)))
+    writer = (reader.parquet(source).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(_batch_writer(labels, output)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -105,20 +82,20 @@ def committed_batches(spark: SparkSession, output: str) -> list[str]:
 
 
 def current_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Latest totals per device-hour from the batches written so far."""
+    """Totals per device-hour over the batches written so far."""
     paths = committed_batches(spark, output)
     if not paths:
         return spark.createDataFrame([], "mac string, category_id bigint, hour_time_bin bigint, "
                                          "bytes bigint, pkts bigint, ip_bytes bigint")
-    rows = spark.read.parquet(*paths)
-    latest = F.max_by(F.struct(*[F.col(c) for c in SUMS]), F.col("batch_id"))
-    return rows.groupBy(*KEY).agg(latest.alias("t")).select(
-        *KEY, *[F.coalesce(F.col(f"t.{c}"), F.lit(0)).cast("long").alias(c) for c in SUMS])
+    return spark.read.parquet(*paths).groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in SUMS])
 
 
-def streaming_device_hour_traffic(spark: SparkSession, root: str) -> DataFrame:
-    """Run the device-hour stream over the whole flow log and return the final totals."""
-    work = fresh_work_dir(spark, "device-hour-stream")
+def streaming_device_hour_traffic(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Run the device-hour stream over the whole flow log and return the final totals.
+
+    A run that names the ``work`` folder of a stopped one goes on where that stopped.
+    """
+    work = work or fresh_work_dir(spark, "device-hour-stream")
     labels = read_table(spark, root, "device_labels")
     query = start_device_hour_stream(spark, table_path(root, "conn_log"), labels,
                                      f"{work}/checkpoint", f"{work}/output")

@@ -11,7 +11,7 @@ import pytest
 from tidewater.session import build_session
 
 TABLES = ["trips", "loan_acquisition", "loan_performance", "seller_names", "conn_log",
-          "device_labels", "captures", "cluster_points", "embeddings"]
+          "device_labels", "captures", "cluster_points", "embeddings", "loan_files", "flow_files"]
 
 
 def data_root() -> str:

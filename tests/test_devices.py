@@ -9,6 +9,7 @@ from tests.oracle import assert_same_rows
 from tidewater.functions.flows import hour_bin
 from tidewater.operators import flows
 from tidewater.plans import devices as D
+from tidewater.sources.text import lines_by_name, struct_of
 
 ORACLE_CASES = [
     (D.flow_log_typed, D.FLOW_LOG_TYPED_SQL),
@@ -66,3 +67,21 @@ def test_split_share_and_stability(spark, sf001):
     assert abs(share - 0.7) < 0.05
     b = D.device_hour_split(spark, sf001).repartition(5)
     assert a.exceptAll(b).count() == 0
+
+
+def test_text_files_with_shuffled_columns(spark, tmp_path):
+    # Made-up files for the test: logs that order their columns differently, missing
+    # and unreadable fields, a quoted comma, a repeated line and a row without a time.
+    files = [
+        ("log", "ts\tuid\tid.orig_h\torig_l2_addr\tresp_l2_addr\torig_bytes\torig_pkts\torig_ip_bytes\n"
+                "3600.5\ta\t1.1.1.1\taa\tzz\t10\t1\t-\n3600.5\ta\t1.1.1.1\taa\tzz\t10\t1\t-\n"
+                "-\tb\t1.1.1.1\taa\tzz\t10\t1\t7\n"),
+        ("log", "orig_l2_addr\tresp_l2_addr\tresp_bytes\tresp_pkts\tresp_ip_bytes\tts\n"
+                "AA\taa\t5\tmany\t8\t7199\n-\tbb\t1\t1\t1\t1"),
+        ("labels", 'category_id,device,mac\n1,"cam, ""front""",aa\n,plug,bb\n'),
+        ("notes", "ts\n1\n")]
+    spark.createDataFrame(files, "kind string, content string").write.parquet(f"{tmp_path}/flow_files.parquet")
+    assert [tuple(r) for r in D.device_text_etl(spark, str(tmp_path)).collect()] == [("aa", 1, 1, 25, 2, 8)]
+    labels = lines_by_name(spark.createDataFrame(files, "kind string, content string"), "labels",
+                           struct_of(D.LABEL_SCHEMA), sep=",")
+    assert labels.first().device == 'cam, "front"'

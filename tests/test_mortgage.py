@@ -29,6 +29,7 @@ ORACLE_CASES = [
     (M.loan_month_acquisition, M.LOAN_MONTH_ACQUISITION_SQL),
     (M.loan_category_codes, M.LOAN_CATEGORY_CODES_SQL),
     (M.mortgage_feature_matrix, M.MORTGAGE_FEATURE_MATRIX_SQL),
+    (M.mortgage_text_etl, M.MORTGAGE_TEXT_ETL_SQL),
 ]
 IDS = [j.__name__ for j, _ in ORACLE_CASES]
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.flows import hour_bin
 from tidewater.operators import flows, splits
+from tidewater.sources import text
 from tidewater.sources.tables import read_table
 
 DEFAULT_SEED = 42
@@ -23,7 +24,8 @@ def device_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labelled_flows(spark: SparkSession, root: str) -> DataFrame:
-    return flows.label_endpoints(typed_flows(spark, root), device_labels(spark, root))
+    """The log as it is stored (a '-' stays text) with both endpoints' labels."""
+    return flows.label_endpoints(read_table(spark, root, "conn_log"), device_labels(spark, root))
 
 
 def endpoint_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -39,13 +41,13 @@ def flow_log_typed(spark: SparkSession, root: str) -> DataFrame:
     return typed_flows(spark, root)
 
 
-_FLOW_COLUMNS = ["ts", "uid", "id_orig_h", "id_orig_p", "id_resp_h", "id_resp_p", "proto",
+FLOW_COLUMNS = ["ts", "uid", "id_orig_h", "id_orig_p", "id_resp_h", "id_resp_p", "proto",
                  "service", "duration", "orig_bytes", "resp_bytes", "conn_state", "local_orig",
                  "local_resp", "missed_bytes", "history", "orig_pkts", "orig_ip_bytes",
                  "resp_pkts", "resp_ip_bytes", "tunnel_parents", "orig_l2_addr", "resp_l2_addr"]
 
 _TYPED_SQL = "SELECT " + ", ".join(
-    f"nullif({c}, '-') AS {c}" if c in flows.FLOW_TEXT_COLUMNS else c for c in _FLOW_COLUMNS
+    f"nullif({c}, '-') AS {c}" if c in flows.FLOW_TEXT_COLUMNS else c for c in FLOW_COLUMNS
 ) + " FROM conn_log"
 
 FLOW_LOG_TYPED_SQL = _TYPED_SQL
@@ -64,7 +66,7 @@ labelled AS (
          o.category AS orig_category, o.category_id AS orig_category_id,
          r.device AS resp_device, r.connection AS resp_connection,
          r.category AS resp_category, r.category_id AS resp_category_id
-  FROM ({_TYPED_SQL}) f
+  FROM conn_log f
   LEFT JOIN device_labels o ON o.mac = f.orig_l2_addr
   LEFT JOIN device_labels r ON r.mac = f.resp_l2_addr)"""
 
@@ -203,3 +205,20 @@ DEVICE_MAJORITY_ERROR_RATE_SQL = (
     "per AS (SELECT category_id, count(*) AS n FROM hours GROUP BY 1) "
     "SELECT CAST(sum(n) AS BIGINT) AS rows, arg_max(category_id, n * 1000000 - category_id) "
     "AS majority_category_id, 1 - max(n) / sum(n) AS error_rate FROM per")
+
+
+LABEL_SCHEMA = [("device", "string"), ("mac", "string"), ("connection", "string"), ("category", "string"),
+                ("category_id", "bigint")]
+
+
+def device_text_etl(spark: SparkSession, root: str) -> DataFrame:
+    """Device-hour traffic from tab-separated flow logs and a comma-separated label file.
+
+    Columns are found by their header names and typed by them; files may order
+    them differently.  Log rows without a time are left out.
+    """
+    files = read_table(spark, root, "flow_files")
+    log = text.lines_by_name(files, "log", flows.schema_from_header(FLOW_COLUMNS), null_value=flows.UNSET_MARKER)
+    labels = text.lines_by_name(files, "labels", text.struct_of(LABEL_SCHEMA), sep=",")
+    endpoints = flows.explode_endpoints(flows.label_endpoints(log.where("ts is not null"), labels))
+    return flows.hourly_device_traffic(flows.keep_labelled(endpoints))

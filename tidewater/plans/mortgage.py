@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import cleaning
 from tidewater.operators import loans as L
+from tidewater.session import fresh_work_dir
+from tidewater.sources import text as text_files
 from tidewater.sources.tables import read_table
 
 PERFORMANCE_COLUMNS = [
@@ -445,3 +447,36 @@ WHERE r.loan_id IS NOT NULL AND r.period IS NOT NULL
 
 
 MORTGAGE_FEATURE_MATRIX_SQL = _matrix_sql()
+
+
+def mortgage_text_etl(spark: SparkSession, root: str) -> DataFrame:
+    """The feature matrix from pipe-delimited performance, acquisition and seller-name files.
+
+    The files are parsed once into Parquet tables in the shared work folder;
+    the steps of the job then read only the columns that they use.
+    """
+    files = read_table(spark, root, "loan_files")
+    work = fresh_work_dir(spark, "loan-text")
+    tables = []
+    for kind, columns in (("performance", text_files.PERFORMANCE_SCHEMA), ("acquisition", text_files.ACQUISITION_SCHEMA),
+                          ("names", text_files.SELLER_NAMES_SCHEMA)):
+        schema = text_files.struct_of(columns)
+        text_files.lines_by_position(files, kind, schema).write.parquet(f"{work}/{kind}")
+        tables.append(spark.read.schema(schema).parquet(f"{work}/{kind}"))
+    return build_mortgage_features(*tables).matrix
+
+
+def _text_table_sql(name: str, kind: str, columns: list[tuple[str, str]]) -> str:
+    fields = ", ".join(f"TRY_CAST(nullif(f[{i}], '') AS {'VARCHAR' if t == 'string' else t}) AS {c}"
+                       for i, (c, t) in enumerate(columns, 1))
+    return f"""{name} AS (
+  SELECT {fields} FROM (
+    SELECT string_split(line, '|') AS f FROM (
+      SELECT unnest(string_split(content, chr(10))[2:]) AS line FROM loan_files WHERE kind = '{kind}')
+    WHERE line <> ''))"""
+
+
+MORTGAGE_TEXT_ETL_SQL = (
+    "WITH " + _text_table_sql("loan_performance", "performance", text_files.PERFORMANCE_SCHEMA) + ",\n"
+    + _text_table_sql("loan_acquisition", "acquisition", text_files.ACQUISITION_SCHEMA) + ",\n"
+    + MORTGAGE_FEATURE_MATRIX_SQL.strip().removeprefix("WITH"))

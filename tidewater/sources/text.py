@@ -6,6 +6,7 @@
 * :func:`read_by_header_rules` - types chosen from header names by rule
 * :func:`read_monthly_files` - files with differing headers, conformed then unioned
 * :func:`read_loan_performance`, :func:`read_loan_acquisition`, :func:`read_seller_names`
+* :func:`lines_by_position`, :func:`lines_by_name` - tables of whole text files, a file a row
 * :func:`write_csv` - a headered CSV folder, one part file per task
 
 All readers are lazy Spark scans split by file blocks, so large files are
@@ -14,9 +15,10 @@ read in parallel; projections after the read prune columns at parse time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -178,6 +180,53 @@ def read_seller_names(spark: SparkSession, path: str | Sequence[str], sep: str =
     return read_typed(spark, path, struct_of(SELLER_NAMES_SCHEMA), sep=sep)
 
 
+# Commas outside double quotes.
+_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def _typed(text: Column, dtype: T.DataType, null_value: str | None = None) -> Column:
+    """A field as its type; null if it is empty, the null marker or unreadable."""
+    missing = (text == "") if null_value is None else text.isin("", null_value)
+    kept = F.when(~missing, text)
+    return kept if isinstance(dtype, T.StringType) else kept.try_cast(dtype)
+
+
+def lines_by_position(files: DataFrame, kind: str, schema: T.StructType, sep: str = "|") -> DataFrame:
+    """The lines of all files of a kind as one table, fields taken by position.
+
+    ``files`` has a row for each text file, with its kind and content.  The
+    first line of each file is skipped, further fields are ignored and missing
+    ones are null.
+    """
+    lines = (files.where(F.col("kind") == kind).select(F.posexplode(F.split("content", "\n")).alias("n", "line"))
+             .where("n > 0 and line != ''").select(F.split("line", re.escape(sep)).alias("fields")))
+    return lines.select(*[_typed(F.get("fields", F.lit(i)), f.dataType).alias(f.name) for i, f in enumerate(schema)])
+
+
+def lines_by_name(files: DataFrame, kind: str, schema: T.StructType, sep: str = "\t",
+                  null_value: str | None = None) -> DataFrame:
+    """As :func:`lines_by_position`, with fields found by the names in each file's first line.
+
+    Dots in names count as underscores.  Commas and doubled quotes may stand in
+    double quotes if the separator is a comma.
+    """
+    quoted = sep == ","
+
+    def fields(line: Column) -> Column:
+        if not quoted:
+            return F.split(line, re.escape(sep))
+        return F.transform(F.split(line, _COMMA), lambda x: F.when(
+            x.rlike('^".*"$'), F.replace(F.substr(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
+
+    header = fields(F.replace(F.substring_index("content", "\n", 1), F.lit("."), F.lit("_")))
+    lines = (files.where(F.col("kind") == kind)
+             .select(header.alias("names"), F.posexplode(F.split("content", "\n")).alias("n", "line"))
+             .where("n > 0 and line != ''").select("names", fields(F.col("line")).alias("fields")))
+    return lines.select(*[
+        _typed(F.get("fields", (F.array_position("names", f.name) - 1).cast("int")), f.dataType, null_value).alias(f.name)
+        for f in schema])
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> str:
     """Write a CSV folder: one header line per part file, no index column.
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
+from tidewater.ml import dbscan as density
 from tidewater.ml.components import connected_components
 from tidewater.ml.dbscan import complete_points, dbscan
 from tidewater.plans import clusters as C
@@ -131,3 +132,16 @@ def test_device_classifier_from_text_inputs(spark, sf001, tmp_path):
     a = from_text.predictions(["mac", "hour_time_bin"], "category_id")
     b = from_tables.predictions(["mac", "hour_time_bin"], "category_id")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_far_points_do_not_widen_cells(spark):
+    near = np.random.default_rng(5).uniform(0, 300, (20_000, 2)).tolist()
+
+    def largest_cell(vectors):
+        points = spark.createDataFrame(list(enumerate(vectors)), "id long, v array<double>")
+        grid, width = density._grid(points, 1.0, 2, 2, 200)
+        return points.groupBy(density._cell(grid, width)).count().agg({"count": "max"}).first()[0]
+
+    alone = largest_cell(near)
+    assert alone < 1000
+    assert largest_cell(near + [[1e7, -1e7]]) <= alone

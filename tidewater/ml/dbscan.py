@@ -9,9 +9,9 @@ cluster id among its core neighbours; every other point is noise (-1).
 
 How the work is spread
 ----------------------
-1. Cells.  The ``grid_dims`` coordinates with the largest variance are cut
-   into cells of a width of at least ``eps`` (widened from the data's spread
-   so cells are not nearly empty); two points within ``eps`` differ by at
+1. Cells.  The ``grid_dims`` coordinates along which most points are spread
+   widest are cut into cells of a width of at least ``eps`` (widened while
+   cells are nearly empty); two points within ``eps`` differ by at
    most one cell in every gridded coordinate, so only neighbouring cells are
    compared and no true pair is missed.  When ``eps`` exceeds a coordinate's
    spread the grid prunes little, and the work is the all-pairs comparison it
@@ -47,10 +47,12 @@ from tidewater.ml.components import connected_components
 from tidewater.rounds import RoundStore, run_key
 from tidewater.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
-ALGORITHM_VERSION = "dbscan-blocks-4"
+ALGORITHM_VERSION = "dbscan-blocks-5"
 NOISE = -1
 # Rows of one distance chunk are capped so chunk rows x group rows x dims stays small.
 CHUNK_ELEMENTS = 4_000_000
+# Cell widths that are tried: eps, twice eps, and so on.
+WIDTHS = 24
 
 
 @dataclass
@@ -68,40 +70,40 @@ def complete_points(df: DataFrame, id_col: str, vector: Column) -> DataFrame:
 
 def _grid(points: DataFrame, eps: float, grid_dims: int, dims: int,
           block_size: int) -> tuple[list[int], float]:
-    """The ``grid_dims`` coordinates with the largest variance, and a cell width.
+    """The ``grid_dims`` coordinates along which most points are spread widest, and a cell width.
 
     Any width of at least ``eps`` keeps every neighbour pair within adjacent
-    cells; the width is widened from ``eps`` so that cells would hold about
-    half a block if points were spread evenly, which keeps groups few
-    without giving up pruning when ``eps`` is small against the spread.
+    cells.  ``eps`` is doubled until the points occupy few enough cells for
+    about half a block in each, so groups are few.  Far points occupy a cell
+    each and hardly change the count, so they do not widen the cells of the rest.
     """
     if grid_dims <= 0:
         return [], float(eps)
     per_dim = (points.select(F.posexplode("v").alias("i", "x"))
-               .groupBy("i").agg(F.count(F.lit(1)).alias("n"), F.var_pop("x").alias("var"),
-                                 F.min("x").alias("lo"), F.max("x").alias("hi"))
+               .groupBy("i").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("x", [0.05, 0.95]).alias("q"),
+                                 F.var_pop("x").alias("var"))
                .collect())
-    stats = {r.i: r for r in per_dim}
-    n = max((r.n for r in per_dim), default=0)
-    ranked = sorted(((stats[i].var or 0.0, i) for i in stats), reverse=True)[:grid_dims]
-    grid = sorted(i for _, i in ranked)
+    ranked = sorted(((r.q[1] - r.q[0], r["var"] or 0.0, r.i) for r in per_dim), reverse=True)[:grid_dims]
+    grid = sorted(i for _, _, i in ranked)
     if not grid:
         return [], float(eps)
-    spreads = [max((stats[i].hi or 0.0) - (stats[i].lo or 0.0), eps) for i in grid]
-    cells_wanted = max(1.0, n / max(1.0, block_size / 2))
-    volume = 1.0
-    for spread in spreads:
-        volume *= spread
-    width = max(float(eps), (volume / cells_wanted) ** (1.0 / len(grid)))
-    return grid, width
+    widths = [float(eps) * 2.0 ** k for k in range(WIDTHS)]
+    occupied = points.agg(*[F.approx_count_distinct(_cell(grid, w)).alias(f"w{k}")
+                            for k, w in enumerate(widths)]).first()
+    most = max(1.0, max(r.n for r in per_dim) / max(1.0, block_size / 2))
+    return grid, next((w for w, cells in zip(widths, occupied) if cells <= most), widths[-1])
+
+
+def _cell(grid: list[int], width: float) -> Column:
+    """The cell of a point, as whole numbers along the gridded coordinates."""
+    return F.array(*[F.floor(F.col("v")[i] / F.lit(width)).cast("long") for i in grid])
 
 
 def _blocked(points: DataFrame, width: float, grid: list[int], block_size: int,
              max_broadcast_rows: int) -> tuple[DataFrame, DataFrame]:
     """Points with their (cell, block) and the table of blocks per cell."""
     width = width * (1 + 1e-9)
-    cell = F.array(*[F.floor(F.col("v")[i] / F.lit(width)).cast("long") for i in grid]) if grid \
-        else F.array().cast("array<long>")
+    cell = _cell(grid, width) if grid else F.array().cast("array<long>")
     with_cell = points.withColumn("cell", cell)
     counts = with_cell.groupBy("cell").agg(F.count(F.lit(1)).alias("n")) \
         .withColumn("nblocks", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_size))).cast("int"))

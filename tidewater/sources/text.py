@@ -7,6 +7,7 @@
 * :func:`read_monthly_files` - files with differing headers, conformed then unioned
 * :func:`read_loan_performance`, :func:`read_loan_acquisition`, :func:`read_seller_names`
 * :func:`lines_by_position`, :func:`lines_by_name` - tables of whole text files, a file a row
+* :func:`column_types` - names, types and missing values of unfamiliar files
 * :func:`write_csv` - a headered CSV folder, one part file per task
 
 All readers are lazy Spark scans split by file blocks, so large files are
@@ -191,6 +192,14 @@ def _typed(text: Column, dtype: T.DataType, null_value: str | None = None) -> Co
     return kept if isinstance(dtype, T.StringType) else kept.try_cast(dtype)
 
 
+def _fields(line: Column, sep: str) -> Column:
+    """The fields of a line; with commas, double quotes may enclose a field."""
+    if sep != ",":
+        return F.split(line, re.escape(sep))
+    return F.transform(F.split(line, _COMMA), lambda x: F.when(
+        x.rlike('^".*"$'), F.replace(F.substr(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
+
+
 def lines_by_position(files: DataFrame, kind: str, schema: T.StructType, sep: str = "|") -> DataFrame:
     """The lines of all files of a kind as one table, fields taken by position.
 
@@ -210,23 +219,48 @@ def lines_by_name(files: DataFrame, kind: str, schema: T.StructType, sep: str =
     Dots in names count as underscores.  Commas and doubled quotes may stand in
     double quotes if the separator is a comma.
     """
-    quoted = sep == ","
-
-    def fields(line: Column) -> Column:
-        if not quoted:
-            return F.split(line, re.escape(sep))
-        return F.transform(F.split(line, _COMMA), lambda x: F.when(
-            x.rlike('^".*"$'), F.replace(F.substr(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
-
-    header = fields(F.replace(F.substring_index("content", "\n", 1), F.lit("."), F.lit("_")))
+    header = _fields(F.replace(F.substring_index("content", "\n", 1), F.lit("."), F.lit("_")), sep)
     lines = (files.where(F.col("kind") == kind)
              .select(header.alias("names"), F.posexplode(F.split("content", "\n")).alias("n", "line"))
-             .where("n > 0 and line != ''").select("names", fields(F.col("line")).alias("fields")))
+             .where("n > 0 and line != ''").select("names", _fields(F.col("line"), sep).alias("fields")))
     return lines.select(*[
         _typed(F.get("fields", (F.array_position("names", f.name) - 1).cast("int")), f.dataType, null_value).alias(f.name)
         for f in schema])
 
 
+def column_types(files: DataFrame, separators: Mapping[str, str], null_value: str = "-") -> DataFrame:
+    """The type of every column of delimited files, judged by all of its values.
+
+    ``files`` has a row for each text file, with its kind and content, and
+    ``separators`` the separator of each kind.  Returns kind, column_name,
+    column_type (bigint, double or string), present and missing.  Columns are
+    matched by header name; a value is missing if it is empty, the null marker
+    or absent from its line or file.  A column without values is a string.
+    """
+    files = files.where(F.col("kind").isin(*separators)).select("kind", "content")
+
+    def fields(line: Column) -> Column:
+        return F.coalesce(*[F.when(F.col("kind") == k, _fields(line, sep)) for k, sep in separators.items()])
+
+    lines = (files.select("kind", fields(F.substring_index("content", "\n", 1)).alias("names"),
+                          F.posexplode(F.split("content", "\n")).alias("n", "line"))
+             .where("line != ''"))
+    # The header line stands for a row without values, so each column is listed.
+    values = F.when(F.col("n") > 0, fields(F.col("line"))).otherwise(F.array().cast("array<string>"))
+    cells = (lines.select("kind", "names", values.alias("values"))
+             .select("kind", F.inline(F.arrays_zip("names", "values"))).where("names is not null")
+             .select("kind", F.col("names").alias("column_name"),
+                     F.when(~F.col("values").isin("", null_value), F.col("values")).alias("value")))
+    whole = F.col("value").rlike(r"^-?[0-9]+\z") & F.col("value").try_cast("bigint").isNotNull()
+    number = F.col("value").rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z")
+    found = cells.groupBy("kind", "column_name").agg(
+        F.count("value").alias("present"), F.bool_and(whole).alias("whole"), F.bool_and(number).alias("number"))
+    totals = lines.where("n > 0").groupBy("kind").agg(F.count(F.lit(1)).alias("lines"))
+    return found.join(totals, "kind", "left").select(
+        "kind", "column_name", F.when(F.col("whole"), "bigint").when(F.col("number"), "double").otherwise("string")
+        .alias("column_type"), "present", (F.coalesce("lines", F.lit(0)) - F.col("present")).alias("missing"))
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> str:
     """Write a CSV folder: one header line per part file, no index column.
 

@@ -103,10 +103,11 @@ def test_column_types_are_judged_by_all_values(spark):
     # Made-up files for the test: columns in different orders, a late letter, a number
     # beyond 64 bits, short lines, a quoted comma and a file with nothing but a header.
     files = spark.createDataFrame([
-        ("log", "a\tb.c\n1\t-\n007\t2.5e3\n-5\t1\n"), ("log", "b.c\ta\n3\n-\tX\n"),
+        ("log", "a\tb.c\tn\n1\t-\t-7\n007\t2.5e3\t08\n-5\t1\n"), ("log", "b.c\ta\n3\n-\tX\n"),
         ("labels", 'name,big\n"x, y",99999999999999999999\n'), ("labels", "empty\n"), ("other", "z\n1\n")],
         "kind string, content string")
     rows = text.column_types(files, {"log": "\t", "labels": ","}).collect()
     assert sorted(map(tuple, rows)) == [
         ("labels", "big", "double", 1, 0), ("labels", "empty", "string", 0, 1), ("labels", "name", "string", 1, 0),
-        ("log", "a", "string", 4, 1), ("log", "b.c", "double", 3, 2)]
+        ("log", "a", "string", 4, 1), ("log", "b.c", "double", 3, 2),
+        ("log", "n", "bigint", 2, 3)]

@@ -251,7 +251,8 @@ def column_types(files: DataFrame, separators: Mapping[str, str], null_value: st
              .select("kind", F.inline(F.arrays_zip("names", "values"))).where("names is not null")
              .select("kind", F.col("names").alias("column_name"),
                      F.when(~F.col("values").isin("", null_value), F.col("values")).alias("value")))
-    whole = F.col("value").rlike(r"^-?[0-9]+\z") & F.col("value").try_cast("bigint").isNotNull()
+    whole = F.when(F.col("value").isNotNull(),
+                   F.col("value").rlike(r"^-?[0-9]+\z") & F.col("value").try_cast("bigint").isNotNull())
     number = F.col("value").rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z")
     found = cells.groupBy("kind", "column_name").agg(
         F.count("value").alias("present"), F.bool_and(whole).alias("whole"), F.bool_and(number).alias("number"))

@@ -1,11 +1,12 @@
 """Groups of near copies: a Jaccard join over word n-grams with a prefix tree.
 
-Two documents link when their sets of distinct ``SIZE``-word n-grams (A to Z in
-lower case) have a Jaccard index of at least ``PERCENT`` / 100.  A group is a
-connected component of links, so pairs are never listed.
+Two documents link when their sets of distinct n-grams of ``size`` words (A to Z
+in lower case) have a Jaccard index of at least ``percent`` / 100, which must not
+be below one half.  A group is a connected component of links, so pairs are never
+listed.
 
 1. N-grams get one global order, rare ones first.  Two linked sets share
-   ``common(n)`` n-grams among the first ``n - ceil(n * PERCENT / 100) +
+   ``common(n)`` n-grams among the first ``n - ceil(n * percent / 100) +
    common(n)`` of each.  Spark groups these prefixes; a document with fewer
    shared ones has no partner, which settles most documents.
 2. The shared n-grams of the others are dealt into fewer buckets than linked
@@ -33,6 +34,7 @@ from tidewater.llm.text import (Block, Words, documents, free_name, likely, map_
 from tidewater.ml.components import connected_components
 from tidewater.rounds import RoundStore
 
+# Words of an n-gram and least Jaccard index in percent, where a caller names none.
 SIZE = 4
 PERCENT = 85
 # So many of the most frequent n-grams are ranked by frequency; all others come
@@ -48,18 +50,18 @@ def common(n):
     return 1 + n * 8 // 100
 
 
-def smallest_partner(n):
+def smallest_partner(n, percent: int = PERCENT):
     """The size of the smallest set that can link with one of ``n`` n-grams."""
-    return -(-n * PERCENT // 100)
+    return -(-n * percent // 100)
 
 
-def grams_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def grams_of(words: Words, size: int = SIZE) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams by row: row number and name, sorted by both.
 
     A text of fewer words than an n-gram is one n-gram; an empty one has none.
     """
-    at, names = runs_of(words, SIZE)
-    short = np.flatnonzero((words.counts > 0) & (words.counts < SIZE))
+    at, names = runs_of(words, size)
+    short = np.flatnonzero((words.counts > 0) & (words.counts < size))
     row = np.concatenate([words.row[at], short])
     names = np.concatenate([names, span_names(words.names, words.first[short], words.first[short + 1])])
     order = np.lexsort((names, row))
@@ -75,10 +77,10 @@ def _set_names(row: np.ndarray, grams: np.ndarray, n_rows: int) -> tuple[np.ndar
     return bounds, span_names(grams, bounds[:-1], bounds[1:]).view(np.int64)
 
 
-def frequent_grams(docs: DataFrame) -> np.ndarray:
+def frequent_grams(docs: DataFrame, size: int = SIZE) -> np.ndarray:
     """The n-grams that most often recur within a block of documents, rarest first."""
     def run(block: Block) -> dict:
-        names, times = np.unique(grams_of(words_of(block, lower=True))[1], return_counts=True)
+        names, times = np.unique(grams_of(words_of(block, lower=True), size)[1], return_counts=True)
         return {"gram": names[times > 1].view(np.int64), "times": times[times > 1]}
 
     counts = map_blocks(docs, ["text"], "gram long, times long", run).groupBy("gram").agg(F.sum("times").alias("times"))
@@ -90,14 +92,14 @@ def _named(docs: DataFrame, key: str) -> DataFrame:
     return docs.select(key, "text", F.xxhash64("text").alias("text_name"))
 
 
-def _prefixes(docs: DataFrame, key: str) -> DataFrame:
+def _prefixes(docs: DataFrame, key: str, size: int, percent: int) -> DataFrame:
     """Each document's set: size, name, and the prefix that any linked set must share."""
-    ranked = frequent_grams(docs)
+    ranked = frequent_grams(docs, size)
     order = np.argsort(ranked)
     by_name = ranked[order]
 
     def run(block: Block) -> dict:
-        row, grams = grams_of(words_of(block, lower=True))
+        row, grams = grams_of(words_of(block, lower=True), size)
         bounds, names = _set_names(row, grams, len(block.rows))
         rank = np.zeros(len(grams), np.int64)
         if len(by_name):
@@ -105,7 +107,7 @@ def _prefixes(docs: DataFrame, key: str) -> DataFrame:
             rank = np.where(by_name[at] == grams, order[at] + 1, 0)
         sizes = np.diff(bounds)
         by_rank = np.lexsort((grams, rank, row))
-        prefix = np.where(sizes > 0, np.minimum(sizes, sizes - smallest_partner(sizes) + common(sizes)), 0)
+        prefix = np.where(sizes > 0, np.minimum(sizes, sizes - smallest_partner(sizes, percent) + common(sizes)), 0)
         first = np.arange(len(grams)) - np.repeat(bounds[:-1], sizes) < np.repeat(prefix, sizes)
         ends = np.concatenate([[0], np.cumsum(prefix)])
         return {key: block.rows.column(key), "text_name": block.rows.column("text_name"), "n_shingles": sizes,
@@ -117,16 +119,15 @@ def _prefixes(docs: DataFrame, key: str) -> DataFrame:
                       f"{key} long, text_name long, n_shingles long, set_name long, prefix array<long>", run)
 
 
-def bucket_keys(grams: np.ndarray, n: int) -> np.ndarray:
+def bucket_keys(grams: np.ndarray, n: int, percent: int = PERCENT) -> np.ndarray:
     """Keys of a set of size ``n`` with the shared prefix n-grams ``grams``: linked sets have one in common.
 
     A set uses as many buckets (a power of two) as its size allows, and also
     half as many where a smaller partner would.  Sets that need not share two
     n-grams use the n-grams themselves.
     """
-    keys = []
-    for buckets in {int(common(m) - 1).bit_length() for m in (smallest_partner(smallest_partner(n)),
-                                                              smallest_partner(n))}:
+    keys, partner = [], smallest_partner(n, percent)
+    for buckets in {int(common(m) - 1).bit_length() for m in (smallest_partner(partner, percent), partner)}:
         if not buckets:
             keys.append(mix(grams))
             continue
@@ -140,7 +141,7 @@ def bucket_keys(grams: np.ndarray, n: int) -> np.ndarray:
     return np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
 
 
-def _cluster_edges(grams: DataFrame) -> DataFrame:
+def _cluster_edges(grams: DataFrame, percent: int) -> DataFrame:
     """Edges that connect all sets which may link, from rows of (set_name, n, gram)."""
     shared = grams.groupBy("gram").agg(F.min("set_name").alias("v"), F.max("set_name").alias("last")).where("v < last")
     held = (grams.join(stored(shared.select("gram"), "shared-grams"), "gram")
@@ -150,8 +151,9 @@ def _cluster_edges(grams: DataFrame) -> DataFrame:
         for batch in batches:
             names, keys = [], []
             for name, n, grams in zip(*(batch.column(c) for c in ("set_name", "n", "grams"))):
-                if len(grams) >= common(smallest_partner(n.as_py())):
-                    keys.append(bucket_keys(grams.values.to_numpy(zero_copy_only=False).view(np.uint64), n.as_py()))
+                if len(grams) >= common(smallest_partner(n.as_py(), percent)):
+                    keys.append(bucket_keys(grams.values.to_numpy(zero_copy_only=False).view(np.uint64), n.as_py(),
+                                            percent))
                     names.append(np.full(len(keys[-1]), name.as_py()))
             if names:
                 yield pa.RecordBatch.from_arrays(
@@ -170,7 +172,8 @@ def _components(edges: DataFrame) -> DataFrame:
     return connected_components(edges, nodes, store).withColumnRenamed("node", "set_name")
 
 
-def tree_links(tree: list[np.ndarray], others: list[np.ndarray], same: bool) -> np.ndarray:
+def tree_links(tree: list[np.ndarray], others: list[np.ndarray], same: bool,
+               percent: int = PERCENT) -> np.ndarray:
     """Component labels that join linked sets: one a set, first of ``tree``, then of ``others``.
 
     Sets are sorted arrays of n-grams.  With ``same``, both lists are the same
@@ -202,8 +205,8 @@ def tree_links(tree: list[np.ndarray], others: list[np.ndarray], same: bool) ->
         shared = int(differ[0]) if len(differ) else shared
         for g in walked[shared:]:
             overlap[holder[bounds[g]:bounds[g + 1]]] -= 1
-        needed = -(-PERCENT * (sizes + len(path)) // (100 + PERCENT))
-        needed[len(path) * 100 < PERCENT * sizes] = len(path) + 1
+        needed = -(-percent * (sizes + len(path)) // (100 + percent))
+        needed[len(path) * 100 < percent * sizes] = len(path) + 1
         needed[right == labels[y]] = len(path) + 1
         at = shared
         while at < len(path) and (overlap + (len(path) - at) >= needed).any():
@@ -218,7 +221,7 @@ def tree_links(tree: list[np.ndarray], others: list[np.ndarray], same: bool) ->
     return labels
 
 
-def _link_parts(table: pa.Table) -> pa.Table:
+def _link_parts(table: pa.Table, percent: int) -> pa.Table:
     """Link the sets of two parts of a cluster (or of one part with itself)."""
     names, index = np.unique(table.column("set_name").to_numpy(), return_index=True)
     grams = table.column("grams").combine_chunks()
@@ -231,25 +234,25 @@ def _link_parts(table: pa.Table) -> pa.Table:
     right = left if low == high else np.flatnonzero(part == high)
     if not len(left) or not len(right):
         return pa.table({"u": pa.array([], pa.int64()), "v": pa.array([], pa.int64())})
-    labels = tree_links([sets[i] for i in left], [sets[i] for i in right], low == high)
+    labels = tree_links([sets[i] for i in left], [sets[i] for i in right], low == high, percent)
     ids = names[left] if low == high else names[np.concatenate([left, right])]
     return pa.table({"u": ids, "v": ids[labels]})
 
 
-def near_copy_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+def near_copy_groups(docs: DataFrame, key: str = "doc_id", size: int = SIZE, percent: int = PERCENT) -> DataFrame:
     """``(key, n_shingles, component_id)`` for every row; ``key`` is a long column.
 
     ``component_id`` is the smallest key of the row's group.  Empty and null
     texts link with nothing.  Rows of equal text are one set, so a text's copies
     cost no more than one.
     """
-    rows = stored(_prefixes(docs, key), "prefixes")
+    rows = stored(_prefixes(docs, key, size, percent), "prefixes")
     sets = stored(rows.where("set_name is not null").groupBy("set_name").agg(
         F.min(F.struct(key, "text_name")).alias("holder"), F.first("n_shingles").alias("n"),
         F.first("prefix").alias("prefix")), "sets")
     grams = sets.select("set_name", "n", F.explode("prefix").alias("gram"))
-    clusters = stored(_components(_cluster_edges(grams)).withColumnRenamed("component", "cluster"), "clusters")
-    links = stored(_links(docs, key, sets, clusters), "links")
+    clusters = stored(_components(_cluster_edges(grams, percent)).withColumnRenamed("component", "cluster"), "clusters")
+    links = stored(_links(docs, key, sets, clusters, size, percent), "links")
     groups = (sets.select("set_name", F.col(f"holder.{key}").alias("lowest"))
               .join(_components(links), "set_name", "left")
               .select("set_name", "lowest", F.coalesce("component", "set_name").alias("component")))
@@ -261,7 +264,7 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         F.when(F.col("set_name").isNull(), F.col(key)).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def _links(docs: DataFrame, key: str, sets: DataFrame, clusters: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, key: str, sets: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges between linked sets, one a set and pair of parts at most."""
     members = clusters.join(sets.select("set_name", "holder", "n"), "set_name")
     parts = members.groupBy("cluster").agg(F.ceil(F.sum("n") / PART_GRAMS).cast("int").alias("parts"))
@@ -272,7 +275,7 @@ def _links(docs: DataFrame, key: str, sets: DataFrame, clusters: DataFrame) -> D
     texts = texts.join(chosen, texts[key].eqNullSafe(chosen["key"]) & (texts["text_name"] == chosen["name"]))
 
     def run(block: Block) -> dict:
-        row, grams = grams_of(words_of(block, lower=True))
+        row, grams = grams_of(words_of(block, lower=True), size)
         bounds, _ = _set_names(row, grams, len(block.rows))
         out = {c: block.rows.column(c) for c in ("set_name", "cluster", "parts", "part")}
         return out | {"grams": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64)))}
@@ -283,17 +286,19 @@ def _links(docs: DataFrame, key: str, sets: DataFrame, clusters: DataFrame) -> D
     pairs = filled.withColumn("other", other).select(
         "cluster", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part",
         "set_name", "grams")
-    return pairs.groupBy("cluster", "low", "high").applyInArrow(_link_parts, "u long, v long")
+    return pairs.groupBy("cluster", "low", "high").applyInArrow(
+        lambda table: _link_parts(table, percent), "u long, v long")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-copy group of every document."""
-    return near_copy_groups(documents(spark, folder))
+    return near_copy_groups(documents(spark, folder), size=4, percent=85)
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
+def one_of_each_group(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
     """The documents without near copies: the first row of each group stays, with all its columns."""
     key = free_name(docs, "row")
     rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
-    first = near_copy_groups(rows.select(key, "text"), key).where(F.col(key) == F.col("component_id")).select(key)
+    first = near_copy_groups(rows.select(key, "text"), key, size, percent).where(
+        F.col(key) == F.col("component_id")).select(key)
     return rows.join(stored(first, "first-rows"), key, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -21,14 +21,16 @@ from tidewater.llm.text import (Block, documents, free_name, map_blocks, per_row
 SYMBOLS = b"#*$%&|<>"
 # A host whose shrunk failure rate is above this is held to the strict rules.
 BAD_HOST_RATE = 0.25
-MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+# So many repeated lines are chance in a text of any length.
+FEW_LINES = 3
+MEASURES = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
 
 _symbol = np.zeros(256, bool)
 _symbol[list(SYMBOLS)] = True
 
 
 def measure_block(block: Block) -> dict:
-    """Words, characters in words, symbols, repeated lines and repeated words of each text."""
+    """Words, characters in words, symbols, lines that are not blank, repeated ones and repeated words of each text."""
     data, offsets = block.data, block.offsets
     words = words_of(block)
     characters = ~_space[data] & ((data & 0xC0) != 0x80)
@@ -39,8 +41,8 @@ def measure_block(block: Block) -> dict:
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     full = inside[ends] > inside[starts]
     distinct = np.unique(np.stack([row[full].astype(np.uint64), lines[full]]), axis=1)[0] if full.any() else []
-    repeated = np.bincount(row[full], minlength=len(offsets) - 1) - np.bincount(
-        np.asarray(distinct, np.int64), minlength=len(offsets) - 1)
+    n_lines = np.bincount(row[full], minlength=len(offsets) - 1)
+    repeated = n_lines - np.bincount(np.asarray(distinct, np.int64), minlength=len(offsets) - 1)
 
     covered = np.zeros(len(words.names) + 2, bool)
     at, names = runs_of(words, 3)
@@ -50,7 +52,7 @@ def measure_block(block: Block) -> dict:
     for step in range(3):
         covered[at + step] = True
     return {"n_words": words.counts, "word_chars": per_row(characters, offsets),
-            "n_symbols": per_row(_symbol[data], offsets), "n_dup_lines": repeated,
+            "n_symbols": per_row(_symbol[data], offsets), "n_lines": n_lines, "n_dup_lines": repeated,
             "n_repeat_words": per_row(covered[:len(words.names)], words.first)}
 
 
@@ -70,19 +72,20 @@ def breaks_base_rule() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def breaks_rule(symbols: float, lines: int, shortest: float, longest: float) -> Column:
-    """Too many symbols a word, too many repeated lines, or odd mean word length."""
+def breaks_rule(symbols: float, lines: float, shortest: float, longest: float) -> Column:
+    """Too many symbols a word, too large a share of repeated lines, or odd mean word length."""
     length = F.col("word_chars") / F.greatest("n_words", F.lit(1))
-    return ((F.col("n_symbols") > symbols * F.col("n_words")) | (F.col("n_dup_lines") > lines)
+    repeats = F.col("n_dup_lines") > F.greatest(lines * F.col("n_lines"), F.lit(float(FEW_LINES)))
+    return ((F.col("n_symbols") > symbols * F.col("n_words")) | repeats
             | (length < shortest) | (length > longest))
 
 
 def firm_rule() -> Column:
-    return breaks_rule(0.1, 10, 2.0, 20.0)
+    return breaks_rule(0.1, 0.3, 2.0, 20.0)
 
 
 def strict_rule() -> Column:
-    return breaks_rule(0.05, 3, 2.5, 15.0)
+    return breaks_rule(0.05, 0.1, 2.5, 15.0)
 
 
 def host_verdicts(measured: DataFrame, host: str) -> DataFrame:

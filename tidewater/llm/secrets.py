@@ -4,13 +4,15 @@ Two character Markov models are trained on labelled samples from the corpus
 itself: strings that a pattern finds are random, everything else is ordinary.
 A long run of token characters is reported when random strings explain its
 characters better than ordinary identifiers do, by a log-likelihood ratio above
-``MARGIN``.
+``MARGIN``.  Where ordinary characters outweigh a random string in the same run,
+as in the path of a URL, the stretches with the highest ratio are reported.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +25,13 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
+# Parts of a run of token characters.
+PART = re.compile(r"[A-Za-z0-9]+")
 KINDS = ("assign", "access", "hex", "random")
 
 TOKEN = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 LEAST = 20
+RUN = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST)
 # Natural log of the odds that a random string must win by.
 MARGIN = 32.0
 MASK = "[secret]"
@@ -110,13 +115,41 @@ def fit(docs: DataFrame) -> np.ndarray:
     return np.log(0.5 * random + 0.5 / STATES) - np.log(ordinary)
 
 
-def random_spans(text: str, ratios: np.ndarray) -> list[Span]:
-    """Runs of token characters that look random."""
-    found = []
-    for m in re.finditer(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST, text):
-        pairs = _pairs(m[0].encode())[1:-1]
-        if ratios.ravel()[pairs].sum() > MARGIN:
-            found.append((m.start(), m.end(), 3))
+def random_stretches(run: str, ratios: np.ndarray) -> list[tuple[int, int]]:
+    """Where a run of token characters looks random: all of it, or else its best stretches of whole parts."""
+    sums = np.append(0, np.cumsum(ratios.ravel()[_pairs(run.encode())[1:-1]]))
+    if sums[-1] > MARGIN:
+        return [(0, len(run))]
+    found, waiting, parts = [], [(0, len(run))], None
+    while waiting:
+        low, high = waiting.pop()
+        if high - low < LEAST:
+            continue
+        here = sums[low:high]
+        last = int(np.argmax(here - np.minimum.accumulate(here)))
+        first = int(np.argmin(here[:last + 1]))
+        if here[last] - here[first] <= MARGIN:
+            continue
+        if parts is None:
+            parts = np.array([m.span() for m in PART.finditer(run)]).reshape(-1, 2)
+        # A part that shares two characters with the stretch belongs to it as a whole.
+        start, end = low + first, low + last + 1
+        shared = parts[(parts[:, 0] < end - 1) & (parts[:, 1] > start + 1)]
+        if len(shared):
+            start, end = max(low, int(shared[0, 0])), min(high, int(shared[-1, 1]))
+        if end - start >= LEAST:
+            found.append((start, end))
+        waiting += [(low, start), (end, high)]
+    return sorted(found)
+
+
+def random_spans(text: str, ratios: np.ndarray, known: Iterable[Span] = ()) -> list[Span]:
+    """Stretches of token characters that look random, outside of the ``known`` spans (in start order)."""
+    found, at = [], 0
+    for start, end, _ in [*known, (len(text), len(text), 0)]:
+        for m in RUN.finditer(text, at, max(at, start)):
+            found += [(m.start() + a, m.start() + b, 3) for a, b in random_stretches(m[0], ratios)]
+        at = max(at, end)
     return found
 
 
@@ -127,8 +160,7 @@ def all_spans(block: Block, ratios: np.ndarray) -> list[tuple[list[Span], list[S
     for r in range(len(hexes)):
         text = block.text(r)
         base = pattern_spans(text, hexes[r])
-        more = [s for s in (random_spans(text, ratios) if runs[r] else [])
-                if all(s[1] <= b[0] or s[0] >= b[1] for b in base)]
+        more = random_spans(text, ratios, base) if runs[r] else []
         out.append((base, sorted(base + more, key=lambda s: (s[0], s[2]))))
     return out
 

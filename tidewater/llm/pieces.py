@@ -19,11 +19,15 @@ import os
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import chain
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.llm.text import BASE, Block, documents, map_blocks
 
@@ -76,7 +80,7 @@ class Pieces:
         # Scores fall by one a piece, so a byte costs more than any learned piece.
         self.unknown = -2.0 * len(self.texts)
         self.units: dict[str, Unit] = {}
-        self.losses: dict[str, list[float]] = {}
+        self.others: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
         # Names of all beginnings of pieces, and the piece that each one is, if any.
         pieces = {self._names(t)[-1]: piece for t, piece in self.found.items()}
         self.begins = np.unique(np.array([name for t in self.found for name in self._names(t)], np.uint64))
@@ -190,31 +194,47 @@ class Pieces:
         for text, score, begin, end, loss in zip(texts, best.tolist(), [0, *ends], ends, losses):
             self.units[text] = score, tuple(ids[begin:end]), loss
 
-    def choices(self, unit: str) -> list[float]:
-        """How much each of the ``N_BEST`` best segmentations of a unit loses to the best."""
-        found = self.losses.get(unit)
+    def choices(self, unit: str) -> list[tuple[float, tuple[int, ...]]]:
+        """The ``N_BEST`` best segmentations of a unit: how much each loses to the best, and its ids."""
+        found = self.others.get(unit)
         if found is None:
-            if len(self.losses) >= KEPT_UNITS:
-                self.losses.clear()
-            scores = [s for s, _ in self.best(unit, N_BEST)]
-            found = self.losses[unit] = [scores[0] - s for s in scores]
+            if len(self.others) >= KEPT_UNITS:
+                self.others.clear()
+            # Of equally good ones, the best that is known already comes first.
+            best, segmentations = self.units[unit][1], self.best(unit, N_BEST)
+            rest = [(segmentations[0][0] - score, ids) for score, ids in segmentations if ids != best]
+            found = self.others[unit] = [(0.0, best), *rest][:N_BEST]
         return found
 
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[float]]]:
-        """The best ids of each text and the scores of its ``N_BEST`` best segmentations."""
+    def segmentations(self, texts: list[str]) -> list[tuple[list[np.ndarray], list[float]]]:
+        """The ids and scores of the ``N_BEST`` best segmentations of each text."""
         split = [self.unit.findall(" " + text) for text in texts]
         self.learn(chain.from_iterable(split))
         return [self._combined(units) for units in split]
 
-    def _combined(self, units: list[str]) -> tuple[list[int], list[float]]:
+    def encode(self, texts: list[str]) -> list[tuple[list[int], list[float]]]:
+        """The best ids of each text and the scores of its ``N_BEST`` best segmentations."""
+        return [(ids[0].tolist(), scores) for ids, scores in self.segmentations(texts)]
+
+    def _combined(self, units: list[str]) -> tuple[list[np.ndarray], list[float]]:
         scores, ids, loss = zip(*map(self.units.__getitem__, units))
         # Only the units that lose least by their second choice can differ in one of the best.
-        near = np.argpartition(loss, N_BEST - 1)[:N_BEST - 1] if len(loss) > N_BEST else range(len(loss))
-        losses = [0.0]
+        near = np.argpartition(loss, N_BEST - 1)[:N_BEST - 1].tolist() if len(loss) > N_BEST else range(len(loss))
+        # What each segmentation loses, and the units in which it differs from the best one.
+        found = [(0.0, ())]
         for i in near:
-            losses = sorted(a + b for a in losses for b in self.choices(units[i]))[:N_BEST]
-        total = sum(scores)
-        return list(chain.from_iterable(ids)), [total - x for x in losses]
+            found = sorted(((a + b, changes if other == ids[i] else (*changes, (i, other)))
+                            for a, changes in found for b, other in self.choices(units[i])), key=lambda x: x[0])[:N_BEST]
+        best = np.fromiter(chain.from_iterable(ids), np.int32)
+        ends = np.cumsum([0, *map(len, ids)])
+        total, out = sum(scores), []
+        for _, changes in found:
+            parts, at = [], 0
+            for i, other in sorted(changes):
+                parts += [best[at:ends[i]], np.array(other, np.int32)]
+                at = ends[i + 1]
+            out.append(np.concatenate([*parts, best[at:]]))
+        return out, [total - x for x, _ in found]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -229,28 +249,72 @@ def loaded(path: str) -> Pieces:
     return _loaded[path]
 
 
-def segment(docs: DataFrame, model: str, key: str = "doc_id") -> DataFrame:
-    """Every text's best segmentation, and how much worse the next ones are.
+def _lists(parts: list, of: pa.Array) -> pa.Array:
+    """An Arrow array of lists: as many items of ``of`` in each as the part of that place has."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), of)
+
+
+_tables: dict[str, pa.Array] = {}
+
+
+def texts_of(ids: pa.Array, path: str) -> pa.Array:
+    """The texts of lists of piece ids (null: null); control pieces have none."""
+    if path not in _tables:
+        from sentencepiece import SentencePieceProcessor
+
+        model = SentencePieceProcessor(model_file=path)
+        _tables[path] = pa.array([
+            bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i)
+            else b"" if model.is_control(i) or model.is_unknown(i) else model.id_to_piece(i).replace("▁", " ").encode()
+            for i in range(model.get_piece_size())], pa.binary())
+    found = pc.list_flatten(ids)
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()),
+                                                     _tables[path].take(found)), b"")
+    return pa.array([None if gone else text.decode("utf-8", "replace")[1:]
+                     for text, gone in zip(joined.to_pylist(), ids.is_null().to_pylist())], pa.string())
+
+
+def decoded(ids: Column, model: str) -> Column:
+    """The text of a column of piece ids."""
+    def run(column: pa.Array) -> pa.Array:
+        return texts_of(column, model)
+
+    return F.arrow_udf(run, "string")(ids)
+
+
+def segment(docs: DataFrame, model: str, keep: list[str], more: str = "",
+            derive: Callable[[Block, list[np.ndarray]], dict] | None = None) -> DataFrame:
+    """The columns ``keep`` with the best segmentations of each text, from the best one on.
 
-    Returns ``key``, n_pieces, ids_crc32 (of little-endian 32-bit ids), scores
-    (best first, fewer than ``N_BEST`` if there are no more) and decoded (the
-    ids give back the text).  A null text is empty.
+    ``ids`` has the piece ids of each segmentation and ``scores`` its score; there
+    are fewer than ``N_BEST`` if a text has no more.  A null text is empty.
+    ``derive`` can add the columns ``more`` from each text's best ids in the same pass.
     """
+    added = StructType.fromDDL("ids array<array<int>>, scores array<double>" + (more and f", {more}"))
+    fields = StructType([*docs.select(*keep).schema.fields, *added.fields])
+
     def run(block: Block) -> dict:
-        pieces = loaded(model)
-        out = {c: [] for c in ("n_pieces", "ids_crc32", "scores", "decoded")}
-        texts = [block.text(r) for r in range(len(block.rows))]
-        for text, (ids, scores) in zip(texts, pieces.encode(texts)):
-            out["n_pieces"].append(len(ids))
-            out["ids_crc32"].append(zlib.crc32(np.array(ids, "<u4")))
-            out["scores"].append(scores)
-            out["decoded"].append(pieces.decode(ids) == text)
-        return out | {key: block.rows.column(key)}
+        found = loaded(model).segmentations([block.text(r) for r in range(len(block.rows))])
+        each = [ids for every, _ in found for ids in every]
+        return {c: block.rows.column(c) for c in keep} | {
+            "ids": _lists([every for every, _ in found], _lists(each, pa.array(np.concatenate(each)))),
+            "scores": [scores for _, scores in found]} | (derive(block, [every[0] for every, _ in found]) if derive else {})
 
-    return map_blocks(docs, [key, "text"],
-                      f"{key} long, n_pieces long, ids_crc32 long, scores array<double>, decoded boolean", run)
+    return map_blocks(docs, keep if "text" in keep else [*keep, "text"], fields, run)
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The best segmentations of every document."""
-    return segment(documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """The best segmentations of every document, with the best one's number of pieces and CRC-32.
+
+    The CRC is of little-endian 32-bit ids; ``decoded`` tells whether they give back the text.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+    def derive(block: Block, best: list[np.ndarray]) -> dict:
+        texts = texts_of(_lists(best, pa.array(np.concatenate(best))), model)
+        return {"n_pieces": [len(ids) for ids in best], "ids_crc32": [zlib.crc32(ids.astype("<u4")) for ids in best],
+                "decoded": [text.as_py() == block.text(r) for r, text in enumerate(texts)]}
+
+    found = segment(documents(spark, folder), model, ["doc_id"], "n_pieces long, ids_crc32 long, decoded boolean", derive)
+    return found.select("doc_id", "n_pieces", "ids_crc32", "scores", "decoded", "ids")

@@ -124,9 +124,9 @@ def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, np.flatnonzero(finishes) + 1, np.searchsorted(starts, offsets)
 
 
-def words_of(block: Block, lower: bool = False, table: int = 0) -> Words:
-    """The words of a block; ``lower`` ignores the case of A to Z."""
-    starts, ends, first = spans(~_space[block.data], block.offsets)
+def words_of(block: Block, lower: bool = False, table: int = 0, split: np.ndarray = _space) -> Words:
+    """The words of a block; ``lower`` ignores the case of A to Z, ``split`` tells which bytes lie between words."""
+    starts, ends, first = spans(~split[block.data], block.offsets)
     letters = _tables[table][_lower] if lower else _tables[table]
     return Words(starts, ends, first, span_names(letters[block.data], starts, ends))
 

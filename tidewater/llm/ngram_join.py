@@ -11,10 +11,12 @@ listed.
    shared ones has no partner, which settles most documents.
 2. The shared n-grams of the others are dealt into fewer buckets than linked
    sets must share, so two of them meet in one bucket: pairs of n-grams from a
-   bucket connect documents to clusters.  A large cluster is cut into parts,
-   and each pair of parts is one group of a task, so no task holds an unbounded
-   cluster.
-3. A task stores the sets of one part in a prefix tree, frequent n-grams first,
+   bucket connect documents to clusters.
+3. A large cluster is cut into parts, so no task holds an unbounded one.  Each
+   part is compared with itself and with the first part.  That links most sets
+   of a group of copies; only the sets outside the cluster's largest group are
+   then compared with all parts.
+4. A task stores the sets of one part in a prefix tree, frequent n-grams first,
    and walks it once for all sets of the other part together.  Sets with a
    common path share their partial overlaps, and a subtree is left as soon as
    no set can reach the threshold with what remains, or all are linked already.
@@ -71,7 +73,7 @@ def grams_of(words: Words, size: int = SIZE) -> tuple[np.ndarray, np.ndarray]:
     return row[new], names[new]
 
 
-def _set_names(row: np.ndarray, grams: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+def set_names(row: np.ndarray, grams: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Bounds of each row's n-grams and a name of the whole set."""
     bounds = np.searchsorted(row, np.arange(n_rows + 1))
     return bounds, span_names(grams, bounds[:-1], bounds[1:]).view(np.int64)
@@ -88,7 +90,7 @@ def frequent_grams(docs: DataFrame, size: int = SIZE) -> np.ndarray:
     return top.column("gram").to_numpy()[::-1].view(np.uint64)
 
 
-def _named(docs: DataFrame, key: str) -> DataFrame:
+def with_text_names(docs: DataFrame, key: str) -> DataFrame:
     return docs.select(key, "text", F.xxhash64("text").alias("text_name"))
 
 
@@ -100,7 +102,7 @@ def _prefixes(docs: DataFrame, key: str, size: int, percent: int) -> DataFrame:
 
     def run(block: Block) -> dict:
         row, grams = grams_of(words_of(block, lower=True), size)
-        bounds, names = _set_names(row, grams, len(block.rows))
+        bounds, names = set_names(row, grams, len(block.rows))
         rank = np.zeros(len(grams), np.int64)
         if len(by_name):
             at = np.minimum(np.searchsorted(by_name, grams), len(by_name) - 1)
@@ -115,7 +117,7 @@ def _prefixes(docs: DataFrame, key: str, size: int, percent: int) -> DataFrame:
                 "prefix": pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                                    pa.array(grams[by_rank][first].view(np.int64)))}
 
-    return map_blocks(_named(docs, key), [key, "text", "text_name"],
+    return map_blocks(with_text_names(docs, key), [key, "text", "text_name"],
                       f"{key} long, text_name long, n_shingles long, set_name long, prefix array<long>", run)
 
 
@@ -164,7 +166,7 @@ def _cluster_edges(grams: DataFrame, percent: int) -> DataFrame:
     return keys.join(first, "key").select(F.col("set_name").alias("u"), "v")
 
 
-def _components(edges: DataFrame) -> DataFrame:
+def components_of(edges: DataFrame) -> DataFrame:
     """``(set_name, component)`` of the sets that have an edge."""
     edges = stored(edges.where("u != v").distinct(), "edges")
     nodes = edges.select(F.col("u").alias("node")).union(edges.select("v")).distinct()
@@ -172,15 +174,16 @@ def _components(edges: DataFrame) -> DataFrame:
     return connected_components(edges, nodes, store).withColumnRenamed("node", "set_name")
 
 
-def tree_links(tree: list[np.ndarray], others: list[np.ndarray], same: bool,
-               percent: int = PERCENT) -> np.ndarray:
+def tree_links(tree: list[np.ndarray], others: list[np.ndarray], same: bool, percent: int = PERCENT,
+               labels: np.ndarray | None = None) -> np.ndarray:
     """Component labels that join linked sets: one a set, first of ``tree``, then of ``others``.
 
     Sets are sorted arrays of n-grams.  With ``same``, both lists are the same
-    sets and only ``tree`` is labelled.
+    sets and only ``tree`` is labelled.  ``labels`` may join some sets beforehand;
+    those are not compared.
     """
     n = len(tree)
-    labels = np.arange(n if same else n + len(others))
+    labels = np.arange(n if same else n + len(others)) if labels is None else labels.copy()
     right = labels if same else labels[n:]
     everything = np.concatenate(tree + ([] if same else others))
     names, number, times = np.unique(everything, return_inverse=True, return_counts=True)
@@ -221,73 +224,111 @@ def tree_links(tree: list[np.ndarray], others: list[np.ndarray], same: bool,
     return labels
 
 
-def _link_parts(table: pa.Table, percent: int) -> pa.Table:
-    """Link the sets of two parts of a cluster (or of one part with itself)."""
-    names, index = np.unique(table.column("set_name").to_numpy(), return_index=True)
+def _link_parts(table: pa.Table, percent: int, inner: bool) -> pa.Table:
+    """Edges between the sets of two parts, and with ``inner`` also within the first one."""
+    first = table.column("first").to_numpy(zero_copy_only=False)
+    order = np.argsort(~first, kind="stable")
+    n = int(first.sum())
+    names, known = table.column("set_name").to_numpy()[order], table.column("component").to_numpy()[order]
     grams = table.column("grams").combine_chunks()
-    bounds = grams.offsets.to_numpy()
-    values = grams.values.to_numpy(zero_copy_only=False).view(np.uint64)
-    sets = [values[bounds[i]:bounds[i + 1]] for i in index]
-    part = table.column("part").to_numpy()[index]
-    low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
-    left = np.flatnonzero(part == low)
-    right = left if low == high else np.flatnonzero(part == high)
-    if not len(left) or not len(right):
-        return pa.table({"u": pa.array([], pa.int64()), "v": pa.array([], pa.int64())})
-    labels = tree_links([sets[i] for i in left], [sets[i] for i in right], low == high, percent)
-    ids = names[left] if low == high else names[np.concatenate([left, right])]
-    return pa.table({"u": ids, "v": ids[labels]})
+    bounds, values = grams.offsets.to_numpy(), grams.values.to_numpy(zero_copy_only=False).view(np.uint64)
+    sets = [values[bounds[i]:bounds[i + 1]] for i in order]
+    labels = np.unique(known, return_inverse=True)[1]
+    if inner and n > 1:
+        labels[:n] = tree_links(sets[:n], sets[:n], True, percent, labels[:n])
+    if 0 < n < len(sets):
+        labels = tree_links(sets[:n], sets[n:], False, percent, labels)
+    _, holder, which = np.unique(labels, return_index=True, return_inverse=True)
+    return pa.table({"u": names, "v": names[holder[which]]})
 
 
-def near_copy_groups(docs: DataFrame, key: str = "doc_id", size: int = SIZE, percent: int = PERCENT) -> DataFrame:
-    """``(key, n_shingles, component_id)`` for every row; ``key`` is a long column.
-
-    ``component_id`` is the smallest key of the row's group.  Empty and null
-    texts link with nothing.  Rows of equal text are one set, so a text's copies
-    cost no more than one.
-    """
-    rows = stored(_prefixes(docs, key, size, percent), "prefixes")
-    sets = stored(rows.where("set_name is not null").groupBy("set_name").agg(
-        F.min(F.struct(key, "text_name")).alias("holder"), F.first("n_shingles").alias("n"),
-        F.first("prefix").alias("prefix")), "sets")
-    grams = sets.select("set_name", "n", F.explode("prefix").alias("gram"))
-    clusters = stored(_components(_cluster_edges(grams, percent)).withColumnRenamed("component", "cluster"), "clusters")
-    links = stored(_links(docs, key, sets, clusters, size, percent), "links")
-    groups = (sets.select("set_name", F.col(f"holder.{key}").alias("lowest"))
-              .join(_components(links), "set_name", "left")
-              .select("set_name", "lowest", F.coalesce("component", "set_name").alias("component")))
-    groups = stored(groups, "groups")
-    lowest = groups.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    labels = stored(groups.join(lowest, "component").select("set_name", "component_id"), "labels")
-    return rows.join(labels, "set_name", "left").select(
-        key, "n_shingles",
-        F.when(F.col("set_name").isNull(), F.col(key)).otherwise(F.col("component_id")).alias("component_id"))
+def _compare(parts: DataFrame, percent: int, inner: bool) -> DataFrame:
+    """The edges found in each group of (cluster, a, b)."""
+    return parts.groupBy("cluster", "a", "b").applyInArrow(
+        lambda table: _link_parts(table, percent, inner), "u long, v long")
 
 
-def _links(docs: DataFrame, key: str, sets: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
-    """Edges between linked sets, one a set and pair of parts at most."""
+def _members(docs: DataFrame, key: str, sets: DataFrame, clusters: DataFrame, size: int) -> DataFrame:
+    """The whole sets of all clusters, each in a part of its cluster."""
     members = clusters.join(sets.select("set_name", "holder", "n"), "set_name")
     parts = members.groupBy("cluster").agg(F.ceil(F.sum("n") / PART_GRAMS).cast("int").alias("parts"))
     chosen = stored(members.join(parts, "cluster").select(
         F.col(f"holder.{key}").alias("key"), F.col("holder.text_name").alias("name"), "set_name", "cluster", "parts",
         F.expr("cast(pmod(hash(set_name), parts) as int)").alias("part")), "cluster-members")
-    texts = likely(_named(docs, key), "text_name", chosen.select(F.col("name").alias("text_name")))
+    texts = likely(with_text_names(docs, key), "text_name", chosen.select(F.col("name").alias("text_name")))
     texts = texts.join(chosen, texts[key].eqNullSafe(chosen["key"]) & (texts["text_name"] == chosen["name"]))
+    columns = ["set_name", "cluster", "parts", "part"]
 
     def run(block: Block) -> dict:
         row, grams = grams_of(words_of(block, lower=True), size)
-        bounds, _ = _set_names(row, grams, len(block.rows))
-        out = {c: block.rows.column(c) for c in ("set_name", "cluster", "parts", "part")}
+        bounds, _ = set_names(row, grams, len(block.rows))
+        out = {c: block.rows.column(c) for c in columns}
         return out | {"grams": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64)))}
 
-    filled = map_blocks(texts, ["text", "set_name", "cluster", "parts", "part"],
-                        "set_name long, cluster long, parts int, part int, grams array<long>", run)
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    pairs = filled.withColumn("other", other).select(
-        "cluster", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part",
-        "set_name", "grams")
-    return pairs.groupBy("cluster", "low", "high").applyInArrow(
-        lambda table: _link_parts(table, percent), "u long, v long")
+    return map_blocks(texts, ["text", *columns],
+                      "set_name long, cluster long, parts int, part int, grams array<long>", run)
+
+
+def linked_sets(docs: DataFrame, key: str, sets: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(set_name, component)`` of the sets that link with another one, by their whole n-gram sets.
+
+    ``sets`` has a row for each different set: ``set_name``, ``n`` and ``holder``, the
+    key and text name of a row that has it.  Linked sets must share a cluster.
+    """
+    members = stored(_members(docs, key, sets, clusters, size), "whole-sets")
+    each = F.sequence(F.lit(0), F.col("parts") - 1)
+    others = F.explode(F.when(F.col("part") == 0, each).otherwise(F.array("part")))
+    edges = stored(_compare(members.withColumn("a", others).select(
+        "cluster", "a", F.lit(0).alias("b"), (F.col("a") == F.col("part")).alias("first"), "set_name",
+        F.col("set_name").alias("component"), "grams"), percent, inner=True).where("u != v"), "links")
+    groups = stored(components_of(edges), "linked-sets")
+
+    large = members.where("parts > 1").select("set_name", "cluster", F.size("grams").alias("n")).join(
+        groups, "set_name", "left").withColumn("component", F.coalesce("component", "set_name"))
+    sizes = large.groupBy("cluster", "component").agg(F.sum("n").alias("n"))
+    rest = stored(sizes.groupBy("cluster").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
+                  .select("cluster", F.col("main.component").alias("main"),
+                          F.ceil((F.col("n") - F.col("main.n")) / PART_GRAMS).cast("int").alias("rests"))
+                  .where("rests > 0"), "unlinked-sets")
+    if rest.isEmpty():
+        return groups
+    left = members.join(rest, "cluster").join(groups, "set_name", "left").withColumn(
+        "component", F.coalesce("component", "set_name"))
+    loose = left.where("component != main").select(
+        "cluster", F.expr("cast(pmod(hash(set_name), rests) as int)").alias("a"), F.explode(each).alias("b"),
+        F.lit(True).alias("first"), "set_name", "component", "grams")
+    all_parts = left.select(
+        "cluster", F.explode(F.sequence(F.lit(0), F.col("rests") - 1)).alias("a"), F.col("part").alias("b"),
+        F.lit(False).alias("first"), "set_name", "component", "grams")
+    more = _compare(loose.union(all_parts), percent, inner=False).where("u != v")
+    return stored(components_of(edges.union(stored(more, "more-links"))), "linked-sets")
+
+
+def group_rows(rows: DataFrame, key: str, sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """``(key, n_shingles, component_id)`` for every row, given the components of the linked sets."""
+    groups = stored(sets.select("set_name", F.col(f"holder.{key}").alias("lowest")).join(linked, "set_name", "left")
+                    .select("set_name", "lowest", F.coalesce("component", "set_name").alias("component")), "groups")
+    lowest = groups.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    labels = stored(groups.join(lowest, "component").select("set_name", "component_id"), "labels")
+    return rows.join(labels, "set_name", "left").select(
+        key, "n_shingles",
+        F.when(F.col("set_name").isNull(), F.col(key)).otherwise(F.col("component_id")).alias("component_id"))
+
+
+def near_copy_groups(docs: DataFrame, key: str = "doc_id", size: int = SIZE, percent: int = PERCENT) -> DataFrame:
+    """``(key, n_shingles, component_id)`` for every row; ``key`` is a long column.
+
+    ``component_id`` is the smallest key of the row's group.  Empty and null
+    texts link with nothing.  Rows of equal text are one set, so a text's copies
+    cost no more than one.
+    """
+    rows = stored(_prefixes(docs, key, size, percent), "prefixes")
+    sets = stored(rows.where("set_name is not null").groupBy("set_name").agg(
+        F.min(F.struct(key, "text_name")).alias("holder"), F.first("n_shingles").alias("n"),
+        F.first("prefix").alias("prefix")), "sets")
+    grams = sets.select("set_name", "n", F.explode("prefix").alias("gram"))
+    clusters = stored(components_of(_cluster_edges(grams, percent)).withColumnRenamed("component", "cluster"), "clusters")
+    return group_rows(rows, key, sets, linked_sets(docs, key, sets, clusters, size, percent))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

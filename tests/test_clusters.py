@@ -129,8 +129,7 @@ def test_device_classifier_from_text_inputs(spark, sf001, tmp_path):
     from_text = DM.classify_devices(text.read_by_header_rules(spark, str(tmp_path / "conn")),
                                     labels, rounds=2)
     from_tables = DM.train_device_model(spark, sf001, rounds=2)
-    a = from_text.predictions(["mac", "hour_time_bin"], "category_id")
-    b = from_tables.predictions(["mac", "hour_time_bin"], "category_id")
+    a, b = (m.predict(m.hours).drop("scores") for m in (from_text, from_tables))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 

@@ -103,12 +103,11 @@ def test_device_boosting_resumes_after_a_stop(spark, sf001):
     labels = read_table(spark, sf001, "device_labels")
     store = RoundStore(spark, "test-device-resume", uuid.uuid4().hex)
     first = DM.classify_devices(log, labels, rounds=2, store=store)
-    assert store.last_complete("state") == 2
+    assert store.last_complete("trees") == 2
     # A later run with more rounds starts from the stored round 2.
     resumed = DM.classify_devices(log, labels, rounds=3, store=store)
-    assert store.last_complete("state") == 3
+    assert store.last_complete("trees") == 3
     fresh = DM.classify_devices(log, labels, rounds=3,
                                 store=RoundStore(spark, "test-device-resume", uuid.uuid4().hex))
-    a = resumed.predictions(["mac", "hour_time_bin"], "category_id")
-    b = fresh.predictions(["mac", "hour_time_bin"], "category_id")
-    assert a.exceptAll(b).count() == 0 and first.rounds == 2
+    assert (resumed.trees.trees == fresh.trees.trees).all()
+    assert (first.trees.trees == fresh.trees.trees[:2]).all()

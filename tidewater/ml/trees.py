@@ -1,7 +1,7 @@
-"""Tree ensembles for fare regression on MLlib.
+"""Random forests for fare regression on MLlib.
 
 The training set is assembled once and persisted for the duration of the
-fit, because forests and boosting read it once per tree or round.
+fit, because a forest reads it once per level of its trees.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,48 +29,25 @@ def assemble(df: DataFrame, features: Sequence[str], output: str = "features",
     return packed.drop(*temp)
 
 
-def fit_forest(train: DataFrame, label: str, num_trees: int = 40, max_depth: int = 10,
+def fit_forest(train: DataFrame, label: str, key: str, num_trees: int = 40, max_depth: int = 10,
                max_bins: int = 16, seed: int = 0, features: str = "features"):
     """Random forest regressor considering every feature at each split."""
     forest = RandomForestRegressor(featuresCol=features, labelCol=label, numTrees=num_trees,
                                    featureSubsetStrategy="all", maxDepth=max_depth,
                                    maxBins=max_bins, seed=seed)
-    return _fit_persisted(forest, train)
-
-
-def fit_boosted(train: DataFrame, label: str, rounds: int = 10, learning_rate: float = 0.3,
-                max_depth: int = 8, subsample: float = 0.6, max_bins: int = 32, seed: int = 0,
-                features: str = "features"):
-    """Squared-error gradient-boosted regression trees."""
-    gbt = GBTRegressor(featuresCol=features, labelCol=label, lossType="squared", maxIter=rounds,
-                       stepSize=learning_rate, maxDepth=max_depth, subsamplingRate=subsample,
-                       maxBins=max_bins, seed=seed)
-    return _fit_persisted(gbt, train)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a small input over the cluster's cores; large inputs (with at
-    least that many partitions already) are left as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def _fit_persisted(estimator, train: DataFrame):
-    """Fit on a persisted copy holding only the columns the estimator reads."""
-    cols = [estimator.getFeaturesCol(), estimator.getLabelCol()]
-    if estimator.hasParam("weightCol") and estimator.isDefined("weightCol"):
-        cols.append(estimator.getWeightCol())
-    cached = spread(train.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = dealt(train.select(key, features, label), key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return estimator.fit(cached)
+        return forest.fit(cached)
     finally:
         cached.unpersist()
 
 
-def rmse_each_round(spark: SparkSession, model, splits: dict[str, DataFrame]) -> DataFrame:
-    """``(round, split, rmse)`` of the first r trees of a boosted model, for every r."""
-    rows = []
-    for name, df in splits.items():
-        losses = model.evaluateEachIteration(df, "squared")
-        rows += [(i + 1, name, float(loss) ** 0.5) for i, loss in enumerate(losses)]
-    return spark.createDataFrame(rows, "round int, split string, rmse double")
+def dealt(df: DataFrame, key: str) -> DataFrame:
+    """``df`` in partitions that depend on its rows alone.
+
+    A forest draws its rows by partition and position, so it would otherwise
+    change with the number of cores or files.
+    """
+    rows = df.count()
+    parts = max(1, min(8, rows // 1000), rows // 200_000)
+    return df.repartition(parts, key).sortWithinPartitions(key, *[c for c in df.columns if c != key and c != "features"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,8 +72,11 @@ def haversine_column():
                            F.col("dropoff_latitude"), F.col("dropoff_longitude")).cast("float")
 
 
-def full_features(df: DataFrame) -> DataFrame:
-    """The fare and 19 features of each row, in one projection with no timestamps."""
+def full_features(df: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+    """The fare and 19 features of each row, in one projection with no timestamps.
+
+    ``others`` names further columns to keep, such as tips and totals.
+    """
     dow = tf.calendar_weekday(F.col("pickup_datetime"))
     parts = time_parts()
     cells = grid_cells()
@@ -84,6 +89,7 @@ def full_features(df: DataFrame) -> DataFrame:
         haversine_column().alias("h_distance"),
         dow.alias("day_of_week"),
         tf.is_weekend(dow).alias("is_weekend"),
+        *others,
     )
 
 
@@ -93,9 +99,9 @@ def in_month(ts: str, month: str):
     return (F.col(ts) >= start) & (F.col(ts) < F.timestamp_add("MONTH", F.lit(1), start))
 
 
-def month_feature_file(df: DataFrame, month: str = "2016-01") -> DataFrame:
-    """One month of valid trips as the 12-column float feature file (plus trip_id)."""
-    rows = valid_trips(df.where(in_month("pickup_datetime", month)))
+def month_feature_file(df: DataFrame, month: str | None = "2016-01") -> DataFrame:
+    """Valid trips of one month, or of all, as the 12-column float feature file (plus trip_id)."""
+    rows = valid_trips(df if month is None else df.where(in_month("pickup_datetime", month)))
     feats = {**time_parts(), **grid_cells()}
     return rows.select(
         "trip_id",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.ml import trees
+from tidewater.ml import boosting, trees
 from tidewater.ml.metrics import split_regression_report
 from tidewater.operators import cleaning, splits
 from tidewater.operators import trips as ops
@@ -44,10 +44,10 @@ def in_model_months(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- feature file
 
-def write_month_feature_file(spark: SparkSession, root: str, month: str = FIRST_MONTH,
+def write_month_feature_file(spark: SparkSession, root: str, month: str | None = FIRST_MONTH,
                              out_dir: str | None = None) -> str:
-    """Write one month's feature file as a headered CSV folder; returns its path."""
-    path = out_dir or fresh_work_dir(spark, f"trip-features-{month}")
+    """Write the feature file of one month, or of all, as a headered CSV folder; returns its path."""
+    path = out_dir or fresh_work_dir(spark, f"trip-features-{month or 'all'}")
     return write_csv(ops.month_feature_file(_trips(spark, root), month), path)
 
 
@@ -65,10 +65,9 @@ def taxi_month_feature_file(spark: SparkSession, root: str, month: str = FIRST_M
     return read_feature_file(spark, write_month_feature_file(spark, root, month, out_dir))
 
 
-def trip_feature_csv_roundtrip(spark: SparkSession, root: str, month: str = FIRST_MONTH,
-                               out_dir: str | None = None) -> DataFrame:
-    """Write the trip feature table as CSV and read it back, features as float."""
-    return taxi_month_feature_file(spark, root, month, out_dir)
+def trip_feature_csv_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the feature table of all months as CSV and read it back, features as float."""
+    return read_feature_file(spark, write_month_feature_file(spark, root, None, out_dir))
 
 
 # ---------------------------------------------------------------- forest
@@ -80,7 +79,7 @@ def taxi_forest_r2(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
     feats = taxi_month_feature_file(spark, root, month, out_dir)
     data = trees.assemble(feats, FOREST_FEATURES).withColumn(
         "is_train", splits.is_train(seed, 0.75, F.col("trip_id")))
-    model = trees.fit_forest(data.where("is_train"), "fare_amount", num_trees, max_depth,
+    model = trees.fit_forest(data.where("is_train"), "fare_amount", "trip_id", num_trees, max_depth,
                              max_bins, seed)
     return split_regression_report(model.transform(data), label="fare_amount") \
         .select("train_rows", "test_rows", "r2")
@@ -94,14 +93,32 @@ class BoostedFareResult:
     mean_fare_by_hour: DataFrame
 
 
+# Features that already hold the fare; a model may use them to explain fares, not to foresee them.
+FARE_PARTS = ["extra", "tip_amount", "total_amount"]
+
+
+def fit_fares(train: DataFrame, features: list[str], rounds: int, seed: int = DEFAULT_SEED, least_gain: float = 0.0,
+              penalty: float = 1.0) -> boosting.BoostedTrees:
+    """Boosted regression trees for ``fare_amount``: rate 0.3, depth 8, 60% of the trips a tree."""
+    settings = boosting.Settings(rounds=rounds, depth=8, rate=0.3, subsample=0.6, base=0.5, seed=seed,
+                                 least_gain=least_gain, penalty=penalty)
+    return boosting.fit(train, features, "fare_amount", F.col("trip_id"), settings)
+
+
+def predicted_fares(model: boosting.BoostedTrees, trips: DataFrame) -> DataFrame:
+    return model.score(trips, "prediction").withColumn("prediction", F.col("prediction")[0])
+
+
 def boosted_fare_model(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
-                       rounds: int = 10, features=None) -> BoostedFareResult:
-    """Four months of valid trips, seeded 75/25 split by trip, boosted trees, R-squared."""
+                       rounds: int = 10, features: list[str] | None = None) -> BoostedFareResult:
+    """Four months of valid trips, seeded 75/25 split by trip, boosted trees, R-squared.
+
+    ``features`` may name any of the full features and ``FARE_PARTS``.
+    """
     valid = ops.valid_trips(in_model_months(_trips(spark, root)))
-    data = trees.assemble(ops.full_features(valid), features or BOOSTED_FEATURES).withColumn(
-        "is_train", splits.is_train(seed, 0.75, F.col("trip_id")))
-    model = trees.fit_boosted(data.where("is_train"), "fare_amount", rounds=rounds, seed=seed)
-    report = split_regression_report(model.transform(data), label="fare_amount") \
+    data = ops.full_features(valid, FARE_PARTS).withColumn("is_train", splits.is_train(seed, 0.75, F.col("trip_id")))
+    model = fit_fares(data.where("is_train"), features or BOOSTED_FEATURES, rounds, seed)
+    report = split_regression_report(predicted_fares(model, data), label="fare_amount") \
         .select("train_rows", "test_rows", "r2")
     return BoostedFareResult(report=report, mean_fare_by_hour=mean_fare_by_hour_of(valid))
 
@@ -112,6 +129,12 @@ def taxi_boosted_r2(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
     return boosted_fare_model(spark, root, seed, rounds).report
 
 
+def fare_model_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Every node of the regularised fare model: its split or value, its rows and what they still lack."""
+    data = ops.full_features(ops.valid_trips(in_model_months(_trips(spark, root))), FARE_PARTS)
+    return fit_fares(data, BOOSTED_FEATURES + FARE_PARTS, rounds=10, least_gain=1.0).nodes(spark)
+
+
 # ---------------------------------------------------------------- boosted, calendar split
 
 def holdout_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -119,8 +142,7 @@ def holdout_frame(spark: SparkSession, root: str) -> DataFrame:
     conformed = cleaning.conform_schema(in_model_months(_trips(spark, root)),
                                         ops.CONFORMED_TRIP_COLUMNS,
                                         aliases=ops.TRIP_COLUMN_ALIASES, keep=ops.TRIP_KEY)
-    feats = ops.full_features(ops.valid_trips(conformed))
-    return trees.assemble(feats, HOLDOUT_FEATURES).withColumn(
+    return ops.full_features(ops.valid_trips(conformed)).withColumn(
         "is_train", splits.calendar_split(F.col("day")) == "train")
 
 
@@ -128,8 +150,8 @@ def taxi_holdout_rmse(spark: SparkSession, root: str, rounds: int = 100,
                       seed: int = DEFAULT_SEED) -> DataFrame:
     """Boosted trees trained on days 1-24 of each month; RMSE on days 25 onward."""
     data = holdout_frame(spark, root)
-    model = trees.fit_boosted(data.where("is_train"), "fare_amount", rounds=rounds, seed=seed)
-    return split_regression_report(model.transform(data), label="fare_amount") \
+    model = fit_fares(data.where("is_train"), HOLDOUT_FEATURES, rounds, seed)
+    return split_regression_report(predicted_fares(model, data), label="fare_amount") \
         .select("train_rows", "test_rows", "rmse")
 
 
@@ -137,12 +159,14 @@ def fare_boosting_curve(spark: SparkSession, root: str, rounds: int = 20,
                         seed: int = DEFAULT_SEED) -> DataFrame:
     """Train and test RMSE after each boosting round, calendar split."""
     data = holdout_frame(spark, root)
-    train, test = data.where("is_train"), data.where("not is_train")
-    model = trees.fit_boosted(train, "fare_amount", rounds=rounds, seed=seed)
-    return trees.rmse_each_round(spark, model, {"train": train, "test": test})
+    model = fit_fares(data.where("is_train"), HOLDOUT_FEATURES, rounds, seed)
+    each = model.score_rounds(data, "rounds").select("is_train", "fare_amount", F.posexplode("rounds").alias("n", "fare"))
+    side = F.when(F.col("is_train"), F.lit("train")).otherwise(F.lit("test"))
+    return each.groupBy((F.col("n") + 1).alias("round"), side.alias("split")).agg(
+        F.sqrt(F.avg(F.pow(F.col("fare")[0] - F.col("fare_amount"), 2))).alias("rmse"))
 
 
-TAXI_MONTH_FEATURE_FILE_SQL = """
+TRIP_FEATURES_SQL = """
 SELECT trip_id, CAST(passenger_count AS FLOAT) AS passenger_count,
        CAST(trip_distance AS FLOAT) AS trip_distance, CAST(rate_code AS FLOAT) AS rate_code,
        CAST(fare_amount AS FLOAT) AS fare_amount, CAST(hour(pickup_datetime) AS FLOAT) AS hour,
@@ -153,14 +177,16 @@ SELECT trip_id, CAST(passenger_count AS FLOAT) AS passenger_count,
        CAST(trunc(dropoff_latitude / 1e-2) / 1e2 AS FLOAT) AS dropoff_latitude_r,
        CAST(trunc(dropoff_longitude / 1e-2) / 1e2 AS FLOAT) AS dropoff_longitude_r
 FROM trips
-WHERE pickup_datetime >= TIMESTAMP '2016-01-01' AND pickup_datetime < TIMESTAMP '2016-02-01'
-  AND fare_amount > 0 AND fare_amount < 500 AND passenger_count > 0 AND passenger_count < 6
+WHERE fare_amount > 0 AND fare_amount < 500 AND passenger_count > 0 AND passenger_count < 6
   AND pickup_longitude > -75 AND pickup_longitude < -73
   AND dropoff_longitude > -75 AND dropoff_longitude < -73
   AND pickup_latitude > 40 AND pickup_latitude < 42
   AND dropoff_latitude > 40 AND dropoff_latitude < 42
 """
 
+TAXI_MONTH_FEATURE_FILE_SQL = (
+    TRIP_FEATURES_SQL + "  AND pickup_datetime >= TIMESTAMP '2016-01-01' AND pickup_datetime < TIMESTAMP '2016-02-01'")
+
 
 def taxi_boosted_mean_fare_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Mean fare per pickup hour over the valid January-April trips of the boosted model."""

@@ -410,10 +410,14 @@ def build_mortgage_features(performance: DataFrame, acquisition: DataFrame, sell
     return MortgageFeatures(matrix=matrix, codes=codes, sellers=sellers)
 
 
+def table_features(spark: SparkSession, root: str) -> MortgageFeatures:
+    """Matrix and dictionaries of the loan tables."""
+    return build_mortgage_features(_perf(spark, root), _acq(spark, root), read_table(spark, root, "seller_names"))
+
+
 def mortgage_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """45 float features and a 0/1 forward delinquency label per loan-month."""
-    return build_mortgage_features(_perf(spark, root), _acq(spark, root),
-                                   read_table(spark, root, "seller_names")).matrix
+    return table_features(spark, root).matrix
 
 
 def _matrix_sql() -> str:
@@ -449,8 +453,8 @@ WHERE r.loan_id IS NOT NULL AND r.period IS NOT NULL
 MORTGAGE_FEATURE_MATRIX_SQL = _matrix_sql()
 
 
-def mortgage_text_etl(spark: SparkSession, root: str) -> DataFrame:
-    """The feature matrix from pipe-delimited performance, acquisition and seller-name files.
+def text_features(spark: SparkSession, root: str, codes: DataFrame | None = None) -> MortgageFeatures:
+    """Matrix and dictionaries of pipe-delimited files; ``codes`` may come from other loans.
 
     The files are parsed once into Parquet tables in the shared work folder;
     the steps of the job then read only the columns that they use.
@@ -463,7 +467,12 @@ def mortgage_text_etl(spark: SparkSession, root: str) -> DataFrame:
         schema = text_files.struct_of(columns)
         text_files.lines_by_position(files, kind, schema).write.parquet(f"{work}/{kind}")
         tables.append(spark.read.schema(schema).parquet(f"{work}/{kind}"))
-    return build_mortgage_features(*tables).matrix
+    return build_mortgage_features(*tables, codes=codes)
+
+
+def mortgage_text_etl(spark: SparkSession, root: str) -> DataFrame:
+    """The feature matrix from pipe-delimited performance, acquisition and seller-name files."""
+    return text_features(spark, root).matrix
 
 
 def _text_table_sql(name: str, kind: str, columns: list[tuple[str, str]]) -> str:

@@ -18,7 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.session import checkpoint_root
+from tidewater.session import checkpoint_root, fresh_work_dir
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -91,3 +91,10 @@ class RoundStore:
         if path is None:
             raise FileNotFoundError(f"round {r} of {self.base} has no complete {part}")
         return self.spark.read.parquet(path)
+
+
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, which cuts its lineage."""
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

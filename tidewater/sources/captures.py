@@ -125,8 +125,11 @@ def _ipv4(frame: Column, offset: int) -> Column:
     return F.concat_ws(".", *[_u8(frame, offset + i) for i in range(4)])
 
 
-def decode_frames(records: DataFrame) -> DataFrame:
-    """Ethernet, IPv4 and TCP/UDP header fields of each record, nulls where not captured."""
+def decode_frames(records: DataFrame, ip_length: bool = False) -> DataFrame:
+    """Ethernet, IPv4 and TCP/UDP header fields of each record, nulls where not captured.
+
+    With ``ip_length``, the total length from the IPv4 header is a further column.
+    """
     frame, caplen = F.col("frame"), F.col("caplen")
 
     def captured(n: Column | int, value: Column) -> Column:
@@ -159,6 +162,7 @@ def decode_frames(records: DataFrame) -> DataFrame:
                 F.when(is_l4, captured(l4 + 4, _u16(frame, l4 + 2))).alias("dst_port"),
                 F.when(is_l4 & (F.col("__l4_len") >= 8) & (caplen >= payload_start),
                        F.substr(frame, payload_start + 1, caplen - payload_start)).alias("payload"),
+                *([F.when(is_ipv4, captured(18, _u16(frame, 16))).alias("ip_length")] if ip_length else []),
             ))
 
 

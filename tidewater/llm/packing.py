@@ -27,8 +27,8 @@ OPEN = 1024
 # Tokens packed by one task: some 30,000 sequences, so the few that are still
 # open at a task's end hardly count.
 TASK_TOKENS = 1 << 26
-# A worker keeps the ids of so many different words.
-KEPT_WORDS = 1_000_000
+# A task keeps the ids of so many different words.
+KEPT_WORDS = 500_000
 BATCH = 2000
 
 
@@ -40,6 +40,7 @@ class WordTokens:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -75,15 +76,9 @@ class WordTokens:
         return self.ids[np.repeat(first - ends + sizes, sizes) + np.arange(sizes.sum())], np.append(0, ends)[words.first]
 
 
-_tokens: dict[str, WordTokens] = {}
-
-
-def document_tokens(block: Block, path: str) -> tuple[np.ndarray, np.ndarray]:
+def document_tokens(block: Block, tokens: WordTokens) -> tuple[np.ndarray, np.ndarray]:
     """The ids of each document, closed by the end id, and their bounds."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    if path not in _tokens:
-        _tokens[path] = WordTokens(path)
-    ids, bounds = _tokens[path](block)
+    ids, bounds = tokens(block)
     return np.insert(ids, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
@@ -94,8 +89,8 @@ def pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", with_ids: bool
     """
     schema = f"{key} long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
-    def run(block: Block) -> dict:
-        ids, bounds = document_tokens(block, tokenizer)
+    def run(block: Block, tokens: WordTokens) -> dict:
+        ids, bounds = document_tokens(block, tokens)
         counts = -(-np.diff(bounds) // LENGTH)
         row = np.repeat(np.arange(len(counts)), counts)
         piece = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -109,7 +104,7 @@ def pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", with_ids: bool
                                                   pa.array(ids.astype(np.int32)))
         return out
 
-    return map_blocks(docs, [key, "text"], schema, run)
+    return map_blocks(docs, [key, "text"], schema, run, state=lambda: WordTokens(tokenizer))
 
 
 def best_fit(lengths: Iterable[int], places: int = OPEN, capacity: int = LENGTH) -> Iterator[tuple[int, int]]:

@@ -199,6 +199,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Other columns stay, but for ``n_chars``, which follows the new text.
     """
     key, windows = free_name(docs, "row"), free_name(docs, "windows")
+    cut_row, cut_text = free_name(docs, "cut_row"), free_name(docs, "cut_text")
     rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
     summaries, repeats = repeated_words(rows.select(key, "text"), key)
     what = summaries.select(key, "whole").join(repeats.withColumnRenamed("windows", windows), key, "left")
@@ -207,12 +208,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     changed = likely(rows.select(key, "text"), key, partly).join(partly, key).select(key, "text", F.col(windows).alias("windows"))
     cut = map_blocks(changed, [key, "text", "windows"], f"{key} long, new_text string",
                      lambda block: {key: block.rows.column(key), "new_text": _cut(block)[0]})
-    cut = cut.select(F.col(key).alias("cut_row"), F.struct("new_text").alias("cut_text"))
+    cut = cut.select(F.col(key).alias(cut_row), F.col("new_text").alias(cut_text))
     new = rows.join(what.where("whole").select(key), key, "left_anti").join(
-        cut, F.col(key) == F.col("cut_row"), "left")
-    text = F.when(F.col("cut_row").isNull(), F.col("text")).otherwise(F.col("cut_text.new_text"))
-    new = new.withColumn("text", text).where(F.col("cut_row").isNull() | (F.trim("text") != ""))
+        cut, F.col(key) == F.col(cut_row), "left")
+    text = F.when(F.col(cut_row).isNull(), F.col("text")).otherwise(F.col(cut_text))
+    new = new.withColumn("text", text).where(F.col(cut_row).isNull() | (F.trim("text") != ""))
     if "n_chars" in docs.columns:
-        new = new.withColumn("n_chars", F.when(F.col("cut_row").isNull(), F.col("n_chars"))
+        new = new.withColumn("n_chars", F.when(F.col(cut_row).isNull(), F.col("n_chars"))
                              .otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
     return new.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -10,6 +10,7 @@ about 2**-62 per pair.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,7 @@ from tidewater.session import fresh_work_dir
 
 # Documents are handled in blocks of about this many bytes, which bounds a
 # task's memory; a longer document is a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -146,13 +147,18 @@ def runs_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def map_blocks(docs: DataFrame, columns: list[str], schema: str | StructType,
-               function: Callable[[Block], dict | None]) -> DataFrame:
-    """Apply ``function`` to blocks of the chosen columns; it returns output columns by name."""
+               function: Callable[..., dict | None], state: Callable[[], object] | None = None) -> DataFrame:
+    """Apply ``function`` to blocks of the chosen columns; it returns output columns by name.
+
+    ``state`` makes something that a task's calls share, as their second argument;
+    it is let go when the task ends.
+    """
     arrow = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches):
+        shared = () if state is None else (state(),)
         for block in text_blocks(batches):
-            out = function(block)
+            out = function(block, *shared)
             if out is not None:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(out[f.name], f.type) if not isinstance(out[f.name], pa.Array)
@@ -168,22 +174,33 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     and its known size lets the planner choose joins by bytes.
     """
     path = fresh_work_dir(df.sparkSession, name)
-    _stored.append(path)
+    if _lists:
+        _lists[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-_stored: list[str] = []
+_lists: list[list[str]] = []
+
+
+@contextmanager
+def listing_tables(paths: list[str]) -> Iterator[None]:
+    """Meanwhile, ``stored`` adds the tables that it writes to ``paths``."""
+    _lists.append(paths)
+    try:
+        yield
+    finally:
+        _lists.pop()
 
 
-def remove_stored(spark: SparkSession) -> None:
-    """Remove all tables that ``stored`` has written since the last call.
+def remove_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Remove tables that ``listing_tables`` has listed, and empty the list.
 
     Results that still read them must have been written elsewhere.
     """
     jvm = spark.sparkContext._jvm
-    while _stored:
-        path = jvm.org.apache.hadoop.fs.Path(_stored.pop())
+    while paths:
+        path = jvm.org.apache.hadoop.fs.Path(paths.pop())
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 

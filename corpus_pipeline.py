@@ -5,47 +5,65 @@ is written as Parquet and read back as the next stage's documents, so a stopped
 run loses one stage at most.  All stages but the last return the columns of the
 documents table.
 
-A stage begins by removing the work tables of the one before, whose result has
-been written by then.
+A stage begins by removing the work tables of the stage before, whose result has
+been written by then; tables of other jobs stay.  A session runs one pipeline at
+a time.
+
+Null and empty texts are judged like texts without words: the quality rules
+reject them, and later stages, if run on their own, pass them through unchanged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm import ngram_join, packing, quality_rules, secrets, substring_dedup
-from tidewater.llm.text import documents, remove_stored
+from tidewater.llm.text import documents, listing_tables, remove_tables
 from tidewater.session import fresh_work_dir
 
+# Work tables of the stage that ran last.
+_tables: list[str] = []
+
+
+@contextmanager
+def fresh_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the last stage's work tables, then list those of this one."""
+    remove_tables(spark, _tables)
+    with listing_tables(_tables):
+        yield
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that break the quality rules for their host."""
-    remove_stored(spark)
-    return quality_rules.good_documents(docs)
+    with fresh_tables(spark):
+        return quality_rules.good_documents(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies: four fifths of their five-word n-grams are the same."""
-    remove_stored(spark)
-    return ngram_join.one_of_each_group(docs, size=5, percent=80)
+    with fresh_tables(spark):
+        return ngram_join.one_of_each_group(docs, size=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document holds."""
-    remove_stored(spark)
-    return substring_dedup.without_repeats(docs)
+    with fresh_tables(spark):
+        return substring_dedup.without_repeats(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mask secrets in the texts."""
-    remove_stored(spark)
-    return secrets.without_secrets(docs)
+    with fresh_tables(spark):
+        return secrets.without_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences."""
-    remove_stored(spark)
-    return packing.packed_sequences(docs)
+    with fresh_tables(spark):
+        return packing.packed_sequences(docs)
 
 
 STAGES = [

@@ -57,7 +57,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     if not sc.getCheckpointDir():
-        if not sc.master.startswith("local"):
+        if not (sc.master == "local" or sc.master.startswith("local[")):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-checkpoints-"))
     # The context keeps its checkpoints in a sub-folder of the one it was given.

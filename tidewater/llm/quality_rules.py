@@ -127,8 +127,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns; tables may hold any other columns."""
-    row = free_name(docs, "row")
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(row), "text", "source")
-    measured = stored(measure(whole, [row, "source"]), "measured-documents")
-    return judge(measured, "source").where("kept").select(f"{row}.*")
+    """The documents that pass, with all their columns; tables may hold any other columns.
+
+    A null or empty text has no words and does not pass.
+    """
+    row, host = free_name(docs, "row"), free_name(docs, "host")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    whole = docs.select(others.alias(row), "text", F.col("source").alias(host))
+    kept = judge(stored(measure(whole, [row, "text", host]), "measured-documents"), host).where("kept")
+    return kept.select(*["text" if c == "text" else F.col(f"{row}.`{c}`") for c in docs.columns])

@@ -26,6 +26,9 @@ from tidewater.session import fresh_work_dir
 # Documents are handled in blocks of about this many bytes, which bounds a
 # task's memory; a longer document is a block of its own.
 BLOCK_BYTES = 1 << 18
+# Texts are long, so a session that has no setting of its own hands them to
+# Python in smaller batches than Spark's default.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -154,6 +157,8 @@ def map_blocks(docs: DataFrame, columns: list[str], schema: str | StructType,
     it is let go when the task ends.
     """
     arrow = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
 
     def run(batches):
         shared = () if state is None else (state(),)

@@ -35,7 +35,8 @@ def mortgage_delinquency_model(spark: SparkSession, root: str, seed: int = SEED)
     late = F.col(LABEL) == 1
     sizes = matrix.agg(F.count_if("is_train").alias("train_rows"), F.count_if(~F.col("is_train")).alias("test_rows"),
                        F.avg(F.when(~F.col("is_train"), late.cast("double"))).alias("test_positive_share"))
-    return sizes.join(ranking_auc(test, "score", late), how="left", on=F.lit(True))
+    auc = ranking_auc(test, "score", late).first()[0]
+    return sizes.withColumn("auc", F.lit(auc).cast("double"))
 
 
 def new_loan_risk_scores(spark: SparkSession, root: str) -> DataFrame:

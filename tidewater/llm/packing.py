@@ -172,7 +172,7 @@ def default_tokenizer() -> str:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every piece of every document lies."""
+    """Where every piece of every document lies; a null or empty text is its end id alone."""
     return pack(pieces(documents(spark, folder), default_tokenizer()))
 
 

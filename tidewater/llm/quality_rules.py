@@ -119,7 +119,10 @@ def judge(measured: DataFrame, host: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Measures, host record and verdict of every document."""
+    """Measures, host record and verdict of every document.
+
+    A null or empty text has no words, so it fails the base rule.
+    """
     measured = stored(measure(documents(spark, folder), ["doc_id", "source"]), "measures")
     return judge(measured, "source").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",

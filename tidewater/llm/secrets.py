@@ -170,7 +170,7 @@ def _said(found: list[Span]) -> str:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets of every document: counts by kind and where they are."""
+    """Secrets of every document: counts by kind and where they are; a null or empty text has none."""
     docs = documents(spark, folder)
     ratios = fit(docs)
 

@@ -174,7 +174,10 @@ def _cut(block: Block) -> tuple[list[str], np.ndarray]:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Words, removed words and the digest of the kept words of every document."""
+    """Words, removed words and the digest of the kept words of every document.
+
+    A null or empty text has no words and loses none.
+    """
     docs = documents(spark, folder)
     rows, repeats = repeated_words(docs)
 

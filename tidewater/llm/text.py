@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -221,29 +221,39 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-# Bits of the filter that likely() sends to every task: 8 MB.
+# Words of a bitmap that goes to every task: 8 MB.
 FILTER_WORDS = 1 << 20
 
 
+def bitmap_of(chosen: DataFrame, name: Column) -> np.ndarray:
+    """A bitmap of fixed size of 64-bit names with well-spread bits."""
+    words = (chosen.select(name.alias("h")).groupBy(F.shiftrightunsigned("h", 44).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(h & 63 as int))")).alias("bits")).toArrow())
+    bitmap = np.zeros(FILTER_WORDS, np.uint64)
+    bitmap[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
+    return bitmap
+
+
+def in_bitmap(bitmap: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Which names may be in the bitmap; one that is not there was surely not chosen."""
+    return ((bitmap[names >> np.uint64(44)] >> (names & np.uint64(63))) & np.uint64(1)).astype(bool)
+
+
 def likely(docs: DataFrame, column: str, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` that may match ``chosen`` on ``column``, to be joined afterwards.
 
-    A bitmap of fixed size holds the hashes of the chosen values; rows that miss
-    it surely have no match, and so need not be shuffled.  However many values
-    are chosen, no match is lost.
+    A bitmap holds the hashes of the chosen values; rows that miss it surely have
+    no match, and so need not be shuffled.  However many values are chosen, no
+    match is lost.
     """
     key = F.xxhash64(column)
-    words = (chosen.select(key.alias("h")).groupBy(F.shiftrightunsigned("h", 44).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(h & 63 as int))")).alias("bits")).toArrow())
-    bitmap = np.zeros(FILTER_WORDS, np.uint64)
-    bitmap[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
+    bitmap = bitmap_of(chosen, key)
     name = free_name(docs, "hash")
     keyed = docs.withColumn(name, key)
 
     def run(batches):
         for batch in batches:
-            h = batch.column(name).to_numpy(zero_copy_only=False).view(np.uint64)
-            hit = (bitmap[h >> np.uint64(44)] >> (h & np.uint64(63))) & np.uint64(1)
-            yield batch.filter(pa.array(hit.astype(bool)))
+            hit = in_bitmap(bitmap, batch.column(name).to_numpy(zero_copy_only=False).view(np.uint64))
+            yield batch.filter(pa.array(hit))
 
     return keyed.mapInArrow(run, keyed.schema).drop(name)

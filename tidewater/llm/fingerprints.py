@@ -1,10 +1,10 @@
 """Document fingerprints from spot signatures, in DataFrame functions alone.
 
-A signature is a chain of content words that follows a common word (an anchor),
-so boilerplate and lists leave few marks and prose leaves many.  A fingerprint
-is the sorted set of a text's signatures; a text with fewer than ``FEWEST`` is
-marked by its single words.  Two fingerprints are compared by the Jaccard index of their
-sets, and sets whose sizes alone keep it below ``LEAST`` are not compared.
+A signature is a common word (an anchor) with the chain of content words that
+follows it, so lists leave few marks and prose leaves many.  Anchors within a
+chain are passed over.  The start of a line or sentence is an anchor too, so every text with
+a word has a signature.  A fingerprint is the sorted set of a text's signatures.
+Two fingerprints are compared by the Jaccard index of their sets.
 """
 
 from __future__ import annotations
@@ -22,44 +22,35 @@ ANCHORS = (
     "el los las del y en es una con para por se lo su al como más"
 ).split()
 CHAIN = 2
-FEWEST = 8
-LEAST = 0.1
+# Anchors in a row that a chain passes over; a further one takes a content word's place in it.
+PASSED = 4
+# Stands for the start of a line or sentence.
+START = "¶"
 # Documents that are ordered together to find each one's successor.
 BUCKET_DOCS, MOST_BUCKETS = 3000, 1000
 
 _SPACE = r"\x20\x09-\x0D"
 
 
-def _once(value: Column, function) -> Column:
-    """``function`` of a value that is computed once however often it is used."""
-    return F.element_at(F.transform(F.array(value), function), 1)
-
-
 def signatures(text: Column) -> Column:
-    """The sorted distinct signatures of a text (null: empty)."""
-    anchor = f" (?:{'|'.join(sorted(set(ANCHORS)))})(?= |$)"
-
-    def marks(parts: Column) -> Column:
-        return F.array_sort(F.array_distinct(F.transform(parts, lambda s: F.hash(s))))
-
-    def chains(words: Column) -> Column:
-        after = F.slice(F.split(words, anchor), 2, 1 << 30)
-        return F.filter(F.transform(after, lambda s: F.substring_index(s, " ", CHAIN + 1)),
-                        lambda s: F.locate(" ", s, 2) > 0)
-
-    def of(words: Column) -> Column:
-        return _once(marks(chains(words)), lambda found: F.when(F.size(found) >= FEWEST, found).otherwise(
-            marks(F.split(words, " "))))
-
-    words = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"[{_SPACE}]+", " ")
-    return _once(F.concat(F.lit(" "), F.trim(words)), of)
+    """The sorted distinct signatures of a text (null: empty); a text without words has none."""
+    anchor = f"(?:{'|'.join([START, *sorted(set(ANCHORS))])})(?= )"
+    content = f"(?: {anchor}){{0,{PASSED}}}+ [^ ]++"
+    # A text may end within a chain.
+    chain = f"(?<![^ ])(?=({anchor}{content}{f'(?:{content})?+' * (CHAIN - 1)}))"
+    marked = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?<=[.!?]) |\n", f" {START} ")
+    words = F.trim(F.regexp_replace(F.concat(F.lit(f"{START} "), marked), f"[{_SPACE}]+", " "))
+    found = F.regexp_extract_all(words, F.lit(chain), F.lit(1))
+    marks = F.transform(found, lambda s: F.hash(F.regexp_replace(s, f" {anchor}", "")))
+    return F.when(F.regexp_replace(words, f"[ {START}]+", "") == "", F.array().cast("array<int>")).otherwise(
+        F.array_sort(F.array_distinct(marks)))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The Jaccard index of two signature sets; 0 where their sizes keep it below ``LEAST``."""
-    low, high = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
+    """The Jaccard index of two signature sets; two empty sets are alike."""
     common = F.size(F.array_intersect(a, b))
-    return F.when(low < LEAST * high, 0.0).otherwise(common / (F.size(a) + F.size(b) - common))
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(
+        common / F.greatest(F.size(a) + F.size(b) - common, F.lit(1)))
 
 
 def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:

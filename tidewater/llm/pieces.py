@@ -8,6 +8,10 @@ the word after them) that are searched alone and then combined.  Line breaks and
 tabs are units too, unless a piece holds one.  The forward pass runs over all new
 units of a block at the same time.
 
+A merge model only ranks its pieces, and sums of ranks compare nothing.  So the
+score of a piece is its log-probability: the library encodes the corpus once, and
+Spark counts the pieces.
+
 Spaces stay as they are and characters without a piece become bytes, so decoding
 gives back the exact text.
 """
@@ -39,7 +43,6 @@ SHORT, TOGETHER = 64, 20_000
 
 Segmentation = tuple[float, tuple[int, ...]]
 Edge = tuple[int, float, tuple[int, ...]]
-Unit = tuple[float, tuple[int, ...], float]
 
 
 def search(into: list[list[Edge]], forward: list[float], n: int) -> list[Segmentation]:
@@ -61,10 +64,24 @@ def search(into: list[list[Edge]], forward: list[float], n: int) -> list[Segment
     return out
 
 
+class Growing:
+    """A growing array: room doubles when it is full."""
+
+    def __init__(self, dtype: type):
+        self.size, self.room = 0, np.empty(1024, dtype)
+
+    def extend(self, values: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.room):
+            self.room = np.concatenate([self.room[:self.size], np.empty(2 * end - self.size, self.room.dtype)])
+        self.room[self.size:end] = values
+        self.size = end
+
+
 class Pieces:
-    """A SentencePiece vocabulary with its scores."""
+    """A SentencePiece vocabulary, with a score for each piece or else the model's own scores."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, scores: np.ndarray | None = None):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -72,21 +89,40 @@ class Pieces:
         self.byte = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
         self.texts = {i: model.id_to_piece(i).replace("▁", " ").encode() for i in ids
                       if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
-        self.found = {t.decode(): (i, model.get_score(i), (i,)) for i, t in self.texts.items() if b" " not in t.lstrip(b" ")}
+        scores = [model.get_score(i) for i in ids] if scores is None else scores.tolist()
+        self.found = {t.decode(): (i, scores[i], (i,)) for i, t in self.texts.items() if b" " not in t.lstrip(b" ")}
         self.texts |= {i: bytes([b]) for b, i in self.byte.items()}
         self.longest = max(map(len, self.found))
         apart = "".join(c for c in "\n\r\t" if not any(c in t for t in self.found))
         self.unit = re.compile(f" +[^ {apart}]*|[^ {apart}]+" + (f"|[{apart}]" if apart else ""))
-        # Scores fall by one a piece, so a byte costs more than any learned piece.
-        self.unknown = -2.0 * len(self.texts)
-        self.units: dict[str, Unit] = {}
+        # A byte costs more than any learned piece.
+        self.unknown = 2.0 * min(score for _, score, _ in self.found.values())
         self.others: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
+        self._forget()
         # Names of all beginnings of pieces, and the piece that each one is, if any.
         pieces = {self._names(t)[-1]: piece for t, piece in self.found.items()}
         self.begins = np.unique(np.array([name for t in self.found for name in self._names(t)], np.uint64))
         whole = [pieces.get(name, (-1, 0.0)) for name in self.begins.tolist()]
         self.ids, self.scores = np.array([p[0] for p in whole]), np.array([p[1] for p in whole])
 
+    def _forget(self) -> None:
+        """Start without known units.
+
+        A unit has a number; by it, ``best_scores`` and ``losses`` tell the score of its
+        best segmentation and what the second-best loses, ``ends`` where its ids end.
+        """
+        self.units: dict[str, int] = {}
+        self.best_scores, self.losses = Growing(np.float64), Growing(np.float64)
+        self.ids_of_units, self.ends = Growing(np.int32), Growing(np.int64)
+        self.ends.extend(np.zeros(1, np.int64))
+
+    def _keep(self, texts: list[str], scores: np.ndarray, losses: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.units.update(zip(texts, range(len(self.units), len(self.units) + len(texts))))
+        self.ends.extend(self.ids_of_units.size + np.cumsum(sizes))
+        self.ids_of_units.extend(ids)
+        self.best_scores.extend(scores)
+        self.losses.extend(losses)
+
     @staticmethod
     def _names(text: str) -> list[int]:
         """A 64-bit name for each beginning of ``text``."""
@@ -125,15 +161,17 @@ class Pieces:
 
     def learn(self, texts: Iterable[str]) -> None:
         """Find the best segmentation of the units that are not known yet."""
+        wanted = set(texts)
         if len(self.units) > KEPT_UNITS:
-            self.units.clear()
-        new = sorted(set(texts) - self.units.keys(), key=len)
+            self._forget()
+        new = sorted(wanted - self.units.keys(), key=len)
         short = bisect_right(new, SHORT, key=len)
         for at in range(0, short, TOGETHER):
             self._learn_together(new[at:min(at + TOGETHER, short)])
         for text in new[short:]:
             into, forward, loss = self.lattice(text)
-            self.units[text] = (*search(into, forward, 1)[0], loss)
+            score, ids = search(into, forward, 1)[0]
+            self._keep([text], np.array([score]), np.array([loss]), np.array(ids), np.array([len(ids)]))
 
     def _learn_together(self, texts: list[str]) -> None:
         """Learn units in one forward pass; a character without a piece is noted as a negative id."""
@@ -188,11 +226,8 @@ class Pieces:
         times[ids < 0] = [len(x) for x in spelled]
         owners, ids = np.repeat(owners, times), np.repeat(ids, times)
         ids[ids < 0] = list(chain.from_iterable(spelled))
-        ids, ends = ids.tolist(), np.cumsum(np.bincount(owners, minlength=n)).tolist()
         best = forward[sizes, np.arange(n)]
-        losses = (best - second[sizes, np.arange(n)]).tolist()
-        for text, score, begin, end, loss in zip(texts, best.tolist(), [0, *ends], ends, losses):
-            self.units[text] = score, tuple(ids[begin:end]), loss
+        self._keep(texts, best, best - second[sizes, np.arange(n)], ids, np.bincount(owners, minlength=n))
 
     def choices(self, unit: str) -> list[tuple[float, tuple[int, ...]]]:
         """The ``N_BEST`` best segmentations of a unit: how much each loses to the best, and its ids."""
@@ -201,7 +236,9 @@ class Pieces:
             if len(self.others) >= KEPT_UNITS:
                 self.others.clear()
             # Of equally good ones, the best that is known already comes first.
-            best, segmentations = self.units[unit][1], self.best(unit, N_BEST)
+            at = self.units[unit]
+            best = tuple(self.ids_of_units.room[self.ends.room[at]:self.ends.room[at + 1]].tolist())
+            segmentations = self.best(unit, N_BEST)
             rest = [(segmentations[0][0] - score, ids) for score, ids in segmentations if ids != best]
             found = self.others[unit] = [(0.0, best), *rest][:N_BEST]
         return found
@@ -210,43 +247,84 @@ class Pieces:
         """The ids and scores of the ``N_BEST`` best segmentations of each text."""
         split = [self.unit.findall(" " + text) for text in texts]
         self.learn(chain.from_iterable(split))
-        return [self._combined(units) for units in split]
+        first = np.cumsum([0, *map(len, split)])
+        at = np.fromiter(map(self.units.__getitem__, chain.from_iterable(split)), np.int64, first[-1])
+        # The best ids of all units, one after the other.
+        begins, sizes = self.ends.room[at], self.ends.room[at + 1] - self.ends.room[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids_of_units.room[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])]
+        scores, losses = self.best_scores.room[at], self.losses.room[at]
+        return [self._combined(units, ids[ends[a]:ends[b]], ends[a:b + 1] - ends[a], scores[a:b].sum(), losses[a:b])
+                for units, a, b in zip(split, first[:-1].tolist(), first[1:].tolist())]
 
     def encode(self, texts: list[str]) -> list[tuple[list[int], list[float]]]:
         """The best ids of each text and the scores of its ``N_BEST`` best segmentations."""
         return [(ids[0].tolist(), scores) for ids, scores in self.segmentations(texts)]
 
-    def _combined(self, units: list[str]) -> tuple[list[np.ndarray], list[float]]:
-        scores, ids, loss = zip(*map(self.units.__getitem__, units))
+    def _combined(self, units: list[str], best: np.ndarray, ends: np.ndarray, total: float,
+                  loss: np.ndarray) -> tuple[list[np.ndarray], list[float]]:
         # Only the units that lose least by their second choice can differ in one of the best.
         near = np.argpartition(loss, N_BEST - 1)[:N_BEST - 1].tolist() if len(loss) > N_BEST else range(len(loss))
         # What each segmentation loses, and the units in which it differs from the best one.
         found = [(0.0, ())]
         for i in near:
-            found = sorted(((a + b, changes if other == ids[i] else (*changes, (i, other)))
-                            for a, changes in found for b, other in self.choices(units[i])), key=lambda x: x[0])[:N_BEST]
-        best = np.fromiter(chain.from_iterable(ids), np.int32)
-        ends = np.cumsum([0, *map(len, ids)])
-        total, out = sum(scores), []
+            found = sorted(((a + b, (*changes, (i, other)) if rank else changes)
+                            for a, changes in found for rank, (b, other) in enumerate(self.choices(units[i]))),
+                           key=lambda x: x[0])[:N_BEST]
+        out = []
         for _, changes in found:
             parts, at = [], 0
             for i, other in sorted(changes):
                 parts += [best[at:ends[i]], np.array(other, np.int32)]
                 at = ends[i + 1]
             out.append(np.concatenate([*parts, best[at:]]))
-        return out, [total - x for x, _ in found]
+        return out, [float(total - x) for x, _ in found]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-_loaded: dict[str, Pieces] = {}
+_loaded: dict[tuple[str, bytes | None], Pieces] = {}
+
+
+def loaded(path: str, scores: bytes | None = None) -> Pieces:
+    """The vocabulary with these scores (64-bit floats); a worker keeps the last one."""
+    if (path, scores) not in _loaded:
+        _loaded.clear()
+        _loaded[path, scores] = Pieces(path, None if scores is None else np.frombuffer(scores))
+    return _loaded[path, scores]
 
 
-def loaded(path: str) -> Pieces:
-    if path not in _loaded:
-        _loaded[path] = Pieces(path)
-    return _loaded[path]
+_encoders: dict[str, object] = {}
+
+
+def piece_counts(docs: DataFrame, model: str) -> DataFrame:
+    """How often the model's own encoder uses each piece in the texts: (piece, n)."""
+    def run(block: Block) -> dict:
+        if model not in _encoders:
+            from sentencepiece import SentencePieceProcessor
+
+            _encoders[model] = SentencePieceProcessor(model_file=model)
+        counts = np.zeros(_encoders[model].get_piece_size(), np.int64)
+        for r in range(len(block.rows)):
+            counts += np.bincount(np.array(_encoders[model].encode(block.text(r)), np.int64), minlength=len(counts))
+        used = np.flatnonzero(counts)
+        return {"piece": used, "n": counts[used]}
+
+    return map_blocks(docs, ["text"], "piece int, n long", run).groupBy("piece").agg(F.sum("n").alias("n"))
+
+
+def piece_scores(docs: DataFrame, model: str) -> np.ndarray:
+    """The log-probability of every piece in the texts; half a use is added to each.
+
+    Only the counts, as many as the vocabulary has pieces, reach the caller.
+    """
+    from sentencepiece import SentencePieceProcessor
+
+    found = piece_counts(docs, model).toArrow()
+    counts = np.full(SentencePieceProcessor(model_file=model).get_piece_size(), 0.5)
+    counts[found.column("piece").to_numpy()] += found.column("n").to_numpy()
+    return np.log(counts / counts.sum())
 
 
 def _lists(parts: list, of: pa.Array) -> pa.Array:
@@ -284,18 +362,21 @@ def decoded(ids: Column, model: str) -> Column:
 
 
 def segment(docs: DataFrame, model: str, keep: list[str], more: str = "",
-            derive: Callable[[Block, list[np.ndarray]], dict] | None = None) -> DataFrame:
+            derive: Callable[[Block, list[np.ndarray]], dict] | None = None,
+            scores: np.ndarray | None = None) -> DataFrame:
     """The columns ``keep`` with the best segmentations of each text, from the best one on.
 
     ``ids`` has the piece ids of each segmentation and ``scores`` its score; there
     are fewer than ``N_BEST`` if a text has no more.  A null text is empty.
+    Pieces score as in these texts, unless ``scores`` has a log-probability for each.
     ``derive`` can add the columns ``more`` from each text's best ids in the same pass.
     """
     added = StructType.fromDDL("ids array<array<int>>, scores array<double>" + (more and f", {more}"))
     fields = StructType([*docs.select(*keep).schema.fields, *added.fields])
+    known = (piece_scores(docs, model) if scores is None else np.asarray(scores, np.float64)).tobytes()
 
     def run(block: Block) -> dict:
-        found = loaded(model).segmentations([block.text(r) for r in range(len(block.rows))])
+        found = loaded(model, known).segmentations([block.text(r) for r in range(len(block.rows))])
         each = [ids for every, _ in found for ids in every]
         return {c: block.rows.column(c) for c in keep} | {
             "ids": _lists([every for every, _ in found], _lists(each, pa.array(np.concatenate(each)))),

@@ -125,3 +125,17 @@ def test_files_of_one_row_group_are_decoded_by_their_own_tasks(spark, sf001):
     files = spark.read.parquet(os.path.join(sf001, "captures.parquet")).limit(1)
     four = files.unionByName(files).unionByName(files).unionByName(files).coalesce(1)
     assert capture_records(four).rdd.getNumPartitions() == 4
+
+
+def test_one_large_file_is_decoded_by_many_tasks(spark):
+    from tidewater.sources.captures import capture_records
+    frames = [(_ipv4_frame([10, 0, 0, 1], [10, 0, 0, 2], 6, i, 80, b"p" * (i % 200)), 60) for i in range(500)]
+    content = _capture(frames, cut_last=True)
+    files = spark.createDataFrame([("mem:/c.pcap", bytearray(content)), ("mem:/null.pcap", None),
+                                   ("mem:/text.pcap", bytearray(b"no capture" * 9))], "path string, content binary")
+    found = capture_records(files, part_bytes=2000).withColumn("task", F.spark_partition_id()).cache()
+    rows = found.orderBy("frame_index").collect()
+    assert [(r.frame_index, r.ts_us, r.wirelen) for r in rows] == [
+        (i, ts, wire) for i, (ts, wire, _) in enumerate(_brute_force(content))]
+    assert [bytes(r.frame) for r in rows] == [frame[:256] for frame, _ in frames]
+    assert found.select("task").distinct().count() > 5

@@ -1,12 +1,11 @@
 """Packet capture files to a packet table.
 
 Files are read with the ``binaryFile`` source (or taken from a table with
-``path`` and ``content`` columns), one row per file, so files are decoded in
-parallel.  Splitting a file into records is inherently sequential - each
-record header gives the length of the next hop - and runs in an Arrow-batched
-``mapInArrow`` task per file.  Every header field is then pulled out of the
-frame bytes with native binary expressions (``substr``, ``hex``, ``conv``),
-inside code generation.
+``path`` and ``content`` columns), one row per file.  Each record header tells
+where the next one is, so one quick pass hops through a file and cuts it between
+records; its parts are then decoded by many tasks.  Every header field is pulled
+out of the frame bytes with native binary expressions (``substr``, ``hex``,
+``conv``), inside code generation.
 
 Supported: the classic capture format (microsecond or nanosecond stamps,
 either byte order) with Ethernet frames; IPv4 addresses and protocol, and
@@ -16,6 +15,7 @@ null.  A trailing partial record is skipped.
 
 from __future__ import annotations
 
+import itertools
 import struct
 from collections.abc import Iterator
 
@@ -41,69 +41,84 @@ def read_capture_files(spark: SparkSession, path: str, glob: str = "*.pcap") ->
             .option("recursiveFileLookup", True).load(path))
 
 
-def _split_file(path: str, content: bytes):
-    if content is None or len(content) < 24:
-        return
-    magic_le = struct.unpack_from("<I", content, 0)[0]
-    magic_be = struct.unpack_from(">I", content, 0)[0]
-    if magic_le in (MAGIC_MICROS, MAGIC_NANOS):
-        order, magic = "<", magic_le
-    elif magic_be in (MAGIC_MICROS, MAGIC_NANOS):
-        order, magic = ">", magic_be
-    else:
-        return
-    nanos = magic == MAGIC_NANOS
-    header = struct.Struct(order + "IIII")
-    offset, index, size = 24, 0, len(content)
-    while offset + 16 <= size:
-        sec, frac, caplen, wirelen = header.unpack_from(content, offset)
-        start = offset + 16
-        if start + caplen > size:
-            break
-        micros = frac // 1000 if nanos else frac
-        yield path, index, sec * 1_000_000 + micros, caplen, wirelen, content[start:start + caplen]
-        offset, index = start + caplen, index + 1
-
-
+# A file is cut into parts of about so many bytes, which are decoded apart.
+PART_BYTES = 8 << 20
+# Parts are decoded one to a task, up to this many tasks.
+MOST_TASKS = 10_000
 # Records per Arrow batch handed back to Spark, so memory stays bounded
-# however large a capture file is.
+# however large a part is.
 RECORDS_PER_BATCH = 8192
 
-_NAMES = ["path", "frame_index", "ts_us", "caplen", "wirelen", "frame"]
-_TYPES = [pa.string(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+_PART_SCHEMA = "path string, first int, byte_order string, nanos boolean, records binary"
+_PART = pa.schema([("path", pa.string()), ("first", pa.int32()), ("byte_order", pa.string()), ("nanos", pa.bool_()),
+                   ("records", pa.binary())])
+_RECORD = pa.schema([("path", pa.string()), ("frame_index", pa.int32()), ("ts_us", pa.int64()), ("caplen", pa.int32()),
+                     ("wirelen", pa.int32()), ("frame", pa.binary())])
 
 
-def _to_batch(cols: list[list]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cols, _TYPES)], names=_NAMES)
+def _parts(content: memoryview, part_bytes: int) -> Iterator[tuple[int, str, bool, bytes]]:
+    """Whole records of a file: number of the first one, byte order, whether stamps are nanoseconds, bytes."""
+    if len(content) < 24:
+        return
+    found = [(order, magic) for order in "<>" if (magic := struct.unpack_from(order + "I", content)[0])
+             in (MAGIC_MICROS, MAGIC_NANOS)]
+    if not found:
+        return
+    order, nanos = found[0][0], found[0][1] == MAGIC_NANOS
+    captured = struct.Struct(order + "I")
+    start = at = 24
+    first = index = 0
+    while at + 16 <= len(content):
+        end = at + 16 + captured.unpack_from(content, at + 8)[0]
+        if end > len(content):
+            break
+        at, index = end, index + 1
+        if at - start >= part_bytes:
+            yield first, order, nanos, bytes(content[start:at])
+            start, first = at, index
+    if at > start:
+        yield first, order, nanos, bytes(content[start:at])
 
 
-def _split_batches(batches: Iterator[pa.RecordBatch],
-                   records_per_batch: int = RECORDS_PER_BATCH) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i, p in enumerate(paths):
-            cols = [[] for _ in _NAMES]
-            for rec in _split_file(p, contents[i].as_py()):
-                for c, v in zip(cols, rec):
-                    c.append(v)
-                if len(cols[0]) >= records_per_batch:
-                    yield _to_batch(cols)
-                    cols = [[] for _ in _NAMES]
-            if cols[0]:
-                yield _to_batch(cols)
+def _records(part: dict) -> Iterator[tuple]:
+    header, data, at, index = struct.Struct(part["byte_order"] + "IIII"), part["records"], 0, part["first"]
+    while at < len(data):
+        seconds, fraction, caplen, wirelen = header.unpack_from(data, at)
+        start = at + 16
+        micros = fraction // 1000 if part["nanos"] else fraction
+        yield part["path"], index, seconds * 1_000_000 + micros, caplen, wirelen, data[start:start + caplen]
+        at, index = start + caplen, index + 1
 
 
-# Files are decoded one to a task, up to this many tasks.
-MOST_FILE_TASKS = 10_000
+def _batch(rows: tuple, schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
-def capture_records(files: DataFrame, records_per_batch: int = RECORDS_PER_BATCH) -> DataFrame:
-    """One row per complete record: path, frame_index, ts_us, caplen, wirelen, frame."""
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _split_batches(batches, records_per_batch)
-    spread = files.select("path", "content").repartition(min(max(files.count(), 1), MOST_FILE_TASKS))
-    return spread.mapInArrow(split, RECORD_SCHEMA)
+def capture_records(files: DataFrame, records_per_batch: int = RECORDS_PER_BATCH,
+                    part_bytes: int = PART_BYTES) -> DataFrame:
+    """One row per complete record: path, frame_index, ts_us, caplen, wirelen, frame.
+
+    A first pass hops from record to record and cuts each file between two of
+    them; the parts then spread over the tasks, so a large file has many.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                if content.is_valid:
+                    for part in _parts(memoryview(content.as_buffer()), part_bytes):
+                        yield _batch(((path.as_py(), *part),), _PART)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                records = _records(batch.slice(i, 1).to_pylist()[0])
+                while rows := tuple(itertools.islice(records, records_per_batch)):
+                    yield _batch(rows, _RECORD)
+
+    size = F.col("length") if "length" in files.columns else F.length("content")
+    tasks = files.agg(F.sum(F.greatest(F.lit(1), F.ceil(size / part_bytes)))).first()[0] or 1
+    return (files.select("path", "content").mapInArrow(cut, _PART_SCHEMA)
+            .repartition(min(int(tasks), MOST_TASKS)).mapInArrow(decode, RECORD_SCHEMA))
 
 
 def _u8(frame: Column, offset: Column | int) -> Column:

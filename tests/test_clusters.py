@@ -144,3 +144,13 @@ def test_far_points_do_not_widen_cells(spark):
     alone = largest_cell(near)
     assert alone < 1000
     assert largest_cell(near + [[1e7, -1e7]]) <= alone
+
+
+def test_distances_are_exact_far_from_the_origin():
+    rng = np.random.default_rng(8)
+    a = rng.integers(0, 4, (60, 5)) + 1e8
+    a = np.concatenate([a, [[np.inf] * 5, [np.nan] * 5, [1e200] * 5]])
+    with np.errstate(all="ignore"):
+        expected = ((a[:, None] - a[None]) ** 2).sum(-1) <= 6.0
+        assert (density._near_matrix(a, a, 6.0) == expected).all()
+    assert expected[:60, :60].any() and not expected[:60, :60].all()

@@ -49,7 +49,7 @@ from tidewater.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 ALGORITHM_VERSION = "dbscan-blocks-5"
 NOISE = -1
-# Rows of one distance chunk are capped so chunk rows x group rows x dims stays small.
+# Distances that are computed at once.
 CHUNK_ELEMENTS = 4_000_000
 # Cell widths that are tried: eps, twice eps, and so on.
 WIDTHS = 24
@@ -167,13 +167,27 @@ def _ids(table: pa.Table, name: str = "id") -> np.ndarray:
 
 
 def _within(va: np.ndarray, vb: np.ndarray, eps2: float) -> Iterator[tuple[slice, np.ndarray]]:
-    """Yield (row slice of A, boolean matrix of B within eps) chunk by chunk."""
+    """Yield (row slice of A, boolean matrix of B within eps) chunk by chunk.
+
+    A matrix product gives all squared distances at once, up to rounding; pairs
+    that rounding could put on the wrong side are then judged by their differences.
+    """
     d = max(1, va.shape[1])
-    step = max(1, CHUNK_ELEMENTS // max(1, len(vb) * d))
+    step, pairs = max(1, CHUNK_ELEMENTS // max(1, len(vb))), max(1, CHUNK_ELEMENTS // d)
+    squares = np.einsum("ij,ij->i", vb, vb)
     for start in range(0, len(va), step):
         chunk = va[start:start + step]
-        diff = chunk[:, None, :] - vb[None, :, :]
-        yield slice(start, start + step), np.einsum("ijk,ijk->ij", diff, diff) <= eps2
+        size = np.einsum("ij,ij->i", chunk, chunk)[:, None] + squares
+        distance = size - 2.0 * (chunk @ vb.T)
+        near = distance <= eps2
+        # Each of the three sums is off by d roundings of the size at most.
+        unsure = ~(np.abs(distance - eps2) > size * (4 * (d + 2) * np.finfo(float).eps))
+        i, j = np.nonzero(unsure)
+        for at in range(0, len(i), pairs):
+            rows, columns = i[at:at + pairs], j[at:at + pairs]
+            diff = chunk[rows] - vb[columns]
+            near[rows, columns] = np.einsum("ij,ij->i", diff, diff) <= eps2
+        yield slice(start, start + step), near
 
 
 def _near_matrix(va: np.ndarray, vb: np.ndarray, eps2: float) -> np.ndarray:

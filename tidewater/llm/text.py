@@ -181,7 +181,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_work_dir(df.sparkSession, name)
     if _lists:
         _lists[-1].append(path)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -13,13 +13,15 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import Block, documents, map_blocks, stored, words_of
+from tidewater.llm.text import (Block, Words, _lower, _space, _tables, documents, map_blocks, span_names, spans, stored)
 
 LENGTH = 2048
 END = 0
@@ -27,16 +29,51 @@ OPEN = 1024
 # Tokens packed by one task: some 30,000 sequences, so the few that are still
 # open at a task's end hardly count.
 TASK_TOKENS = 1 << 26
-# A task keeps the ids of so many different words.
+# A worker keeps the ids of so many different words.
 KEPT_WORDS = 500_000
 BATCH = 2000
 
 
+_letter = np.zeros(256, bool)
+_letter[[*range(65, 91), *range(97, 123)]] = True
+# Digits and signs that never share a token with a letter: not the apostrophe, nor the bar of special tokens.
+_sign = ~_letter & ~_space & (np.arange(256) < 128)
+_sign[[39, 124]] = False
+# Parts with one of these are told apart by case.
+_cased = np.arange(256) >= 128
+_cased[124] = True
+
+
+def _count(chosen: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many bytes are ``chosen`` in each span."""
+    sums = np.append(0, np.cumsum(chosen))
+    return sums[ends] - sums[starts]
+
+
+def parts_of(block: Block) -> tuple[Words, np.ndarray]:
+    """The words of a block, cut between letters and signs, and which parts are letters alone."""
+    letter, sign = _letter[block.data], _sign[block.data]
+    # Accented letters up to U+00FF are two bytes; the signs for times and division are among them.
+    lead = np.flatnonzero(block.data[:-1] == 0xC3)
+    lead = lead[(block.data[lead + 1] | 0x20) != 0xB7]
+    letter[lead] = letter[lead + 1] = True
+    starts, ends, _ = spans(~_space[block.data], block.offsets)
+    cut = (letter[1:] & sign[:-1]) | (sign[1:] & letter[:-1])
+    cut[block.offsets[(block.offsets > 0) & (block.offsets < len(block.data))] - 1] = False
+    cuts = np.flatnonzero(cut) + 1
+    starts, ends = (np.sort(np.append(x, cuts), kind="stable") for x in (starts, ends))
+    names = span_names(_tables[0][_lower][block.data], starts, ends)
+    cased = np.flatnonzero(_count(_cased[block.data], starts, ends))
+    names[cased] = span_names(_tables[0][block.data], starts[cased], ends[cased])
+    return Words(starts, ends, np.searchsorted(starts, block.offsets), names), _count(letter, starts, ends) == ends - starts
+
+
 class WordTokens:
     """Token ids of words, by word name.
 
-    The tokenizer drops white space, so a text's ids are those of its words in
-    order and every different word is encoded once.
+    The tokenizer drops white space, ignores case and never joins letters with digits
+    or signs, so a text's ids are those of its words' parts in order, and every different
+    part is encoded once.
     """
 
     def __init__(self, path: str):
@@ -50,9 +87,20 @@ class WordTokens:
         self.names, self.first = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
+    def encode(self, texts: list[str], letters: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` and how many each has; texts of ``letters`` alone are encoded as one."""
+        if letters and texts:
+            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(texts))
+            if len(sizes) == len(texts) and sizes.all():
+                return np.array(found.ids, np.uint32), sizes
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.array([len(x) for x in found], np.int64)
+        return np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()), sizes
+
     def __call__(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words of a block, and how many each word has."""
-        words = words_of(block)
+        """The ids of all words of a block, and where each text's ids begin."""
+        words, letters = parts_of(block)
         names, example, which = np.unique(words.names, return_index=True, return_inverse=True)
         if len(self.names) > KEPT_WORDS:
             self.clear()
@@ -61,21 +109,31 @@ class WordTokens:
         inside = at < len(self.names)
         new[inside] = self.names[at[inside]] != names[inside]
         if new.any():
-            texts = [block.data[words.starts[i]:words.ends[i]].tobytes().decode("utf-8", "replace") for i in example[new]]
-            found = [x.ids for i in range(0, len(texts), BATCH)
-                     for x in self.tokenizer.encode_batch_fast(texts[i:i + BATCH], add_special_tokens=False)]
-            sizes = np.array([len(x) for x in found], np.int64)
-            first = len(self.ids) + np.cumsum(sizes) - sizes
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, sizes.sum())])
+            first, sizes = np.zeros(len(names), np.int64), np.zeros(len(names), np.int64)
+            for kind in (True, False):
+                chosen = np.flatnonzero(new & (letters[example] == kind))
+                for i in range(0, len(chosen), BATCH):
+                    some = chosen[i:i + BATCH]
+                    ids, sizes[some] = self.encode([
+                        block.data[a:b].tobytes().decode("utf-8", "replace")
+                        for a, b in zip(words.starts[example[some]], words.ends[example[some]])], kind)
+                    first[some] = len(self.ids) + np.cumsum(sizes[some]) - sizes[some]
+                    self.ids = np.concatenate([self.ids, ids])
             self.names = np.insert(self.names, at[new], names[new])
-            self.first = np.insert(self.first, at[new], first)
-            self.sizes = np.insert(self.sizes, at[new], sizes)
+            self.first = np.insert(self.first, at[new], first[new])
+            self.sizes = np.insert(self.sizes, at[new], sizes[new])
             at = np.searchsorted(self.names, names)
         sizes, first = self.sizes[at][which], self.first[at][which]
         ends = np.cumsum(sizes)
         return self.ids[np.repeat(first - ends + sizes, sizes) + np.arange(sizes.sum())], np.append(0, ends)[words.first]
 
 
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """The words that a worker knows; it keeps them for its next task."""
+    return WordTokens(path)
+
+
 def document_tokens(block: Block, tokens: WordTokens) -> tuple[np.ndarray, np.ndarray]:
     """The ids of each document, closed by the end id, and their bounds."""
     ids, bounds = tokens(block)
@@ -104,7 +162,7 @@ def pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", with_ids: bool
                                                   pa.array(ids.astype(np.int32)))
         return out
 
-    return map_blocks(docs, [key, "text"], schema, run, state=lambda: WordTokens(tokenizer))
+    return map_blocks(docs, [key, "text"], schema, run, state=lambda: word_tokens(tokenizer))
 
 
 def best_fit(lengths: Iterable[int], places: int = OPEN, capacity: int = LENGTH) -> Iterator[tuple[int, int]]:

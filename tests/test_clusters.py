@@ -154,3 +154,11 @@ def test_distances_are_exact_far_from_the_origin():
         expected = ((a[:, None] - a[None]) ** 2).sum(-1) <= 6.0
         assert (density._near_matrix(a, a, 6.0) == expected).all()
     assert expected[:60, :60].any() and not expected[:60, :60].all()
+
+
+def test_crowded_points_are_sent_to_a_bounded_number_of_groups(spark):
+    rows = np.random.default_rng(6).uniform(0, 1, (4000, 2)).tolist()
+    points = spark.createDataFrame(list(enumerate(rows)), "id long, v array<double>")
+    _, pairs, counts = density.neighbor_counts(points, 2.0, _store(spark, "test-crowded"), 2, block_size=10)
+    assert pairs.count() <= (2 * density.BLOCKS) ** 2
+    assert counts.where("neighbors = 4000").count() == 4000

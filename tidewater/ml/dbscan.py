@@ -16,13 +16,13 @@ How the work is spread
    compared and no true pair is missed.  When ``eps`` exceeds a coordinate's
    spread the grid prunes little, and the work is the all-pairs comparison it
    has to be - distributed, but quadratic.
-2. Blocks.  Each cell is split by a hash of the point id into blocks of about
-   ``block_size`` points, so a cell holding a third of all points still
-   becomes many bounded tasks.  Each block's neighbour blocks (same and
-   adjacent cells) are numbered into chunks of ``chunk_blocks`` blocks.
-3. Grouped passes.  One group holds a block's points and the points of one
-   chunk of its neighbour blocks - at most ``block_size * (1 + chunk_blocks)``
-   rows - and is compared in NumPy from Arrow buffers.  Passes never emit
+2. Blocks.  Cells with many points are split by a hash of the point id.  Blocks
+   grow with the table, so crowded cells add about ``BLOCKS`` of them at most and
+   a point is sent to a bounded number of groups, however many points there are.
+   Only memory limits them (``BLOCK_BYTES``).  Each pair of neighbouring blocks is
+   compared once; a block's partners are numbered into chunks of about a block.
+3. Grouped passes.  One group holds a block's points and those of one chunk of its
+   partners, and is compared in NumPy from Arrow buffers.  Passes never emit
    point pairs: (a) neighbour counts,
    (b) for core points, the smallest id of their local component within the
    group (edges to it keep every component connected), (c) for border
@@ -39,6 +39,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,10 +48,16 @@ from tidewater.ml.components import connected_components
 from tidewater.rounds import RoundStore, run_key
 from tidewater.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
-ALGORITHM_VERSION = "dbscan-blocks-5"
+ALGORITHM_VERSION = "dbscan-blocks-6"
 NOISE = -1
 # Distances that are computed at once.
 CHUNK_ELEMENTS = 4_000_000
+# Crowded cells are split into about so many blocks, of so many bytes of coordinates at most.
+BLOCKS, BLOCK_BYTES = 24, 32 << 20
+# Groups of a pass are dealt to so many tasks at most.
+MOST_TASKS = 1000
+# Edges that a group collects before it reduces them to one a node.
+MOST_EDGES = 1_000_000
 # Cell widths that are tried: eps, twice eps, and so on.
 WIDTHS = 24
 
@@ -99,24 +106,27 @@ def _cell(grid: list[int], width: float) -> Column:
     return F.array(*[F.floor(F.col("v")[i] / F.lit(width)).cast("long") for i in grid])
 
 
-def _blocked(points: DataFrame, width: float, grid: list[int], block_size: int,
+def _blocked(points: DataFrame, width: float, grid: list[int], size: int,
              max_broadcast_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Points with their (cell, block) and the table of blocks per cell."""
+    """Points with their (cell, block) and the table of blocks with about how many points each has."""
     width = width * (1 + 1e-9)
     cell = _cell(grid, width) if grid else F.array().cast("array<long>")
     with_cell = points.withColumn("cell", cell)
     counts = with_cell.groupBy("cell").agg(F.count(F.lit(1)).alias("n")) \
-        .withColumn("nblocks", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_size))).cast("int"))
+        .withColumn("nblocks", F.ceil(F.col("n") / F.lit(size)).cast("int"))
     sizes = broadcast_if_small(counts.select("cell", "nblocks"), max_broadcast_rows)
     blocked = with_cell.join(sizes, "cell").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.col("nblocks")).cast("int")).drop("nblocks")
-    blocks = counts.select("cell", F.explode(F.sequence(F.lit(0), F.col("nblocks") - 1)).alias("block"))
+    blocks = counts.select("cell", F.explode(F.sequence(F.lit(0), F.col("nblocks") - 1)).alias("block"),
+                           (F.col("n") / F.col("nblocks")).alias("points"))
     return blocked, blocks
 
 
-def _block_pairs(blocks: DataFrame, grid: list[int], chunk_blocks: int) -> DataFrame:
-    """Ordered pairs of blocks in neighbouring cells, with each A block's
-    neighbours numbered into chunks of at most ``chunk_blocks`` blocks."""
+def _block_pairs(blocks: DataFrame, grid: list[int], size: int) -> DataFrame:
+    """Each pair of blocks in neighbouring cells once, and each block with itself.
+
+    The B blocks of an A block are numbered into chunks of about ``size`` points; A is in its own chunk 0.
+    """
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(grid))]
     shifted = blocks.select(
         F.col("cell").alias("a_cell"), F.col("block").alias("a_block"),
@@ -124,29 +134,27 @@ def _block_pairs(blocks: DataFrame, grid: list[int], chunk_blocks: int) -> DataF
                             for o in offsets])).alias("off"))
     shifted = shifted.withColumn(
         "b_cell", F.zip_with("a_cell", "off", lambda c, o: c + o) if grid else F.col("a_cell"))
-    other = blocks.select(F.col("cell").alias("b_cell"), F.col("block").alias("b_block"))
-    pairs = shifted.join(other, "b_cell").select("a_cell", "a_block", "b_cell", "b_block")
-    order = Window.partitionBy("a_cell", "a_block").orderBy("b_cell", "b_block")
-    return pairs.withColumn("chunk", ((F.row_number().over(order) - 1) / chunk_blocks)
-                            .cast("int"))
+    other = blocks.select(F.col("cell").alias("b_cell"), F.col("block").alias("b_block"), "points")
+    pairs = shifted.join(other, "b_cell").where(
+        (F.col("a_cell") < F.col("b_cell")) | ((F.col("a_cell") == F.col("b_cell")) & (F.col("a_block") <= F.col("b_block"))))
+    before = F.sum("points").over(Window.partitionBy("a_cell", "a_block").orderBy("b_cell", "b_block")) - F.col("points")
+    return pairs.select("a_cell", "a_block", "b_cell", "b_block", F.floor(before / size).cast("int").alias("chunk"))
 
 
-def _group_rows(a_points: DataFrame, b_points: DataFrame, pairs: DataFrame,
-                cols: list[str]) -> DataFrame:
-    """For every (A block, chunk): the A block's points and the points of the
-    chunk's neighbour blocks, tagged by side, ready for one grouped pass."""
-    chunks = pairs.select("a_cell", "a_block", "chunk").distinct()
-    a = (a_points.select(F.col("cell").alias("a_cell"), F.col("block").alias("a_block"), *cols)
-         .join(chunks, ["a_cell", "a_block"]))
-    b = (b_points.select(F.col("cell").alias("b_cell"), F.col("block").alias("b_block"), *cols)
-         .join(pairs, ["b_cell", "b_block"]))
-    key = ["a_cell", "a_block", "chunk"]
-    return (a.select(*key, F.lit(True).alias("is_a"), *cols)
-            .unionByName(b.select(*key, F.lit(False).alias("is_a"), *cols)))
+GROUP = ["a_cell", "a_block", "chunk"]
 
 
-def _grouped(rows: DataFrame, fn, schema: str) -> DataFrame:
-    return rows.groupBy("a_cell", "a_block", "chunk").applyInArrow(fn, schema)
+def _grouped(points: DataFrame, pairs: DataFrame, cols: list[str], fn, schema: str) -> DataFrame:
+    """Apply ``fn`` to every group: the points of an A block, and those of a chunk of its B blocks."""
+    chunks = pairs.select(*GROUP).distinct()
+    others = pairs.where((F.col("a_cell") != F.col("b_cell")) | (F.col("a_block") != F.col("b_block")))
+    a = points.select(F.col("cell").alias("a_cell"), F.col("block").alias("a_block"), *cols).join(chunks, ["a_cell", "a_block"])
+    b = points.select(F.col("cell").alias("b_cell"), F.col("block").alias("b_block"), *cols).join(others, ["b_cell", "b_block"])
+    rows = (a.select(*GROUP, F.lit(True).alias("is_a"), *cols)
+            .unionByName(b.select(*GROUP, F.lit(False).alias("is_a"), *cols)))
+    # Groups cost time, not bytes, so they are dealt to many tasks by hand.
+    tasks = max(1, min(chunks.count(), MOST_TASKS))
+    return rows.repartition(tasks, *GROUP).groupBy(*GROUP).applyInArrow(fn, schema)
 
 
 def _vectors(table: pa.Table) -> np.ndarray:
@@ -157,9 +165,14 @@ def _vectors(table: pa.Table) -> np.ndarray:
     return flat.reshape(len(col), -1).astype(np.float64, copy=False)
 
 
-def _split(table: pa.Table) -> tuple[pa.Table, pa.Table]:
+def _sides(table: pa.Table) -> Iterator[tuple[pa.Table, pa.Table, bool]]:
+    """What a group compares: its A block with its B blocks and, in chunk 0, with itself (then true)."""
     mask = table.column("is_a").to_numpy(zero_copy_only=False).astype(bool)
-    return table.filter(pa.array(mask)), table.filter(pa.array(~mask))
+    a, b = table.filter(pa.array(mask)), table.filter(pa.array(~mask))
+    if a.num_rows and b.num_rows:
+        yield a, b, False
+    if a.num_rows and table.column("chunk")[0].as_py() == 0:
+        yield a, a, True
 
 
 def _ids(table: pa.Table, name: str = "id") -> np.ndarray:
@@ -199,13 +212,16 @@ def _near_matrix(va: np.ndarray, vb: np.ndarray, eps2: float) -> np.ndarray:
 
 def _count_pass(eps2: float):
     def run(table: pa.Table) -> pa.Table:
-        a, b = _split(table)
-        counts = np.zeros(a.num_rows, dtype=np.int64)
-        if a.num_rows and b.num_rows:
-            va, vb = _vectors(a), _vectors(b)
-            for rows, near in _within(va, vb, eps2):
-                counts[rows] = near.sum(axis=1)
-        return pa.table({"id": pa.array(_ids(a), pa.int64()), "n": pa.array(counts, pa.int64())})
+        ids, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for a, b, same in _sides(table):
+            of_a, of_b = np.zeros(a.num_rows, np.int64), np.zeros(b.num_rows, np.int64)
+            for rows, near in _within(_vectors(a), _vectors(b), eps2):
+                of_a[rows] = np.count_nonzero(near, axis=1)
+                if not same:
+                    of_b += np.count_nonzero(near, axis=0)
+            ids += [_ids(a)] if same else [_ids(a), _ids(b)]
+            counts += [of_a] if same else [of_a, of_b]
+        return pa.table({"id": np.concatenate(ids), "n": np.concatenate(counts)})
     return run
 
 
@@ -229,37 +245,66 @@ def _local_components(ids_a: np.ndarray, ids_b: np.ndarray,
         lab = new
 
 
+def _one_edge_a_node(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges from each node to the smallest id of its component, which connect the same nodes as ``u`` to ``v``."""
+    nodes, ends = np.unique(np.concatenate([u, v]), return_inverse=True)
+    a, b = ends[:len(u)], ends[len(u):]
+    lab = np.arange(len(nodes))
+    while True:
+        low = np.minimum(lab[a], lab[b])
+        new = lab.copy()
+        np.minimum.at(new, lab[a], low)
+        np.minimum.at(new, lab[b], low)
+        new = new[new]
+        if np.array_equal(new, lab):
+            keep = lab != np.arange(len(nodes))
+            return nodes[keep], nodes[lab[keep]]
+        lab = new
+
+
 def _edge_pass(eps2: float):
     def run(table: pa.Table) -> pa.Table:
-        a, b = _split(table)
         u = v = np.zeros(0, dtype=np.int64)
-        if a.num_rows and b.num_rows:
-            near = _near_matrix(_vectors(a), _vectors(b), eps2)
-            nodes, lab = _local_components(_ids(a), _ids(b), near)
-            keep = nodes != lab
-            u, v = nodes[keep], lab[keep]
+        for a, b, _ in _sides(table):
+            va, vb, ids_a, ids_b = _vectors(a), _vectors(b), _ids(a), _ids(b)
+            step = max(1, CHUNK_ELEMENTS // len(vb))
+            for at in range(0, len(va), step):
+                near = _near_matrix(va[at:at + step], vb, eps2)
+                if np.count_nonzero(near) <= sum(near.shape):
+                    i, j = np.nonzero(near)
+                    nodes, lab = ids_a[at + i], ids_b[j]
+                else:
+                    nodes, lab = _local_components(ids_a[at:at + step], ids_b, near)
+                keep = nodes != lab
+                u, v = np.concatenate([u, nodes[keep]]), np.concatenate([v, lab[keep]])
+                if len(u) > MOST_EDGES:
+                    u, v = _one_edge_a_node(u, v)
+        u, v = _one_edge_a_node(u, v)
         return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
     return run
 
 
 def _border_pass(eps2: float):
     def run(table: pa.Table) -> pa.Table:
-        a, b = _split(table)
-        ids = cl = np.zeros(0, dtype=np.int64)
-        if a.num_rows and b.num_rows:
-            clusters = _ids(b, "cluster")
-            big = np.iinfo(np.int64).max
-            best = np.full(a.num_rows, big, dtype=np.int64)
-            for rows, near in _within(_vectors(a), _vectors(b), eps2):
-                best[rows] = np.where(near, clusters[None, :], big).min(axis=1, initial=big)
-            found = best != big
-            ids, cl = _ids(a)[found], best[found]
-        return pa.table({"id": pa.array(ids, pa.int64()), "cluster": pa.array(cl, pa.int64())})
+        big = np.iinfo(np.int64).max
+        ids, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for a, b, same in _sides(table):
+            for points, cores in ((a, b),) if same else ((a, b), (b, a)):
+                points = points.filter(pc.is_null(points.column("cluster")))
+                cores = cores.filter(pc.is_valid(cores.column("cluster")))
+                if not (points.num_rows and cores.num_rows):
+                    continue
+                clusters, best = _ids(cores, "cluster"), np.full(points.num_rows, big)
+                for rows, near in _within(_vectors(points), _vectors(cores), eps2):
+                    best[rows] = np.where(near, clusters[None, :], big).min(axis=1, initial=big)
+                ids.append(_ids(points)[best != big])
+                found.append(best[best != big])
+        return pa.table({"id": np.concatenate(ids), "cluster": np.concatenate(found)})
     return run
 
 
 def neighbor_counts(points: DataFrame, eps: float, store: RoundStore, dims: int,
-                    grid_dims: int = 3, block_size: int = 512, chunk_blocks: int = 16,
+                    grid_dims: int = 3, block_size: int = 512,
                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
     """Blocked points, block pairs and ``(id, neighbors)``; stored, resumable."""
     if eps <= 0:
@@ -267,24 +312,24 @@ def neighbor_counts(points: DataFrame, eps: float, store: RoundStore, dims: int,
     eps2 = float(eps) * float(eps)
     if store.last_complete("counts", up_to=0) is None:
         grid, width = _grid(points, eps, min(grid_dims, dims), dims, block_size)
-        blocked, blocks = _blocked(points, width, grid, block_size, max_broadcast_rows)
+        size = max(block_size, min(points.count() // BLOCKS, BLOCK_BYTES // (8 * max(1, dims))))
+        blocked, blocks = _blocked(points, width, grid, size, max_broadcast_rows)
         attempt = store.new_attempt(0)
         blocked = store.write(attempt, "points", blocked)
-        pairs = store.write(attempt, "pairs", _block_pairs(blocks, grid, chunk_blocks))
-        partial = _grouped(_group_rows(blocked, blocked, pairs, ["id", "v"]), _count_pass(eps2),
-                           "id long, n long")
+        pairs = store.write(attempt, "pairs", _block_pairs(blocks, grid, size))
+        partial = _grouped(blocked, pairs, ["id", "v"], _count_pass(eps2), "id long, n long")
         store.write(attempt, "counts", partial.groupBy("id").agg(F.sum("n").alias("neighbors")))
     return store.read(0, "points"), store.read(0, "pairs"), store.read(0, "counts")
 
 
 def dbscan(points: DataFrame, eps: float, min_samples: int, store: RoundStore,
-           dims: int, grid_dims: int = 3, block_size: int = 512, chunk_blocks: int = 16,
+           dims: int, grid_dims: int = 3, block_size: int = 512,
            max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DbscanResult:
     """Cluster ``(id, v)`` points (``v`` an array of doubles of length ``dims``)."""
     spark: SparkSession = points.sparkSession
     eps2 = float(eps) * float(eps)
     blocked, pairs, counts = neighbor_counts(points, eps, store, dims, grid_dims, block_size,
-                                             chunk_blocks, max_broadcast_rows)
+                                             max_broadcast_rows)
     flagged = blocked.join(counts, "id").withColumn("is_core", F.col("neighbors") >= min_samples)
     root = store.base.split("/tidewater-rounds/")[0]
     key = f"{store.base.rsplit('/', 1)[-1]}-min{min_samples}"
@@ -292,18 +337,21 @@ def dbscan(points: DataFrame, eps: float, min_samples: int, store: RoundStore,
 
     cores = flagged.where("is_core")
     if clusters.last_complete("cores", up_to=0) is None:
-        edges = _grouped(_group_rows(cores, cores, pairs, ["id", "v"]), _edge_pass(eps2),
-                         "u long, v long")
+        edges = _grouped(cores, pairs, ["id", "v"], _edge_pass(eps2), "u long, v long")
         comps = connected_components(edges, cores.select(F.col("id").alias("node")),
                                      RoundStore(spark, "dbscan-components", key, root=root))
         clusters.write(clusters.new_attempt(0), "cores",
                        comps.select(F.col("node").alias("id"), F.col("component").alias("cluster")))
     core_labels = clusters.read(0, "cores")
 
-    others = flagged.where(~F.col("is_core")).select("cell", "block", "id", "v") \
-        .withColumn("cluster", F.lit(None).cast("long"))
+    # A point without other neighbours has no core among them; only groups with candidates compare anything.
+    candidates = flagged.where(~F.col("is_core") & (F.col("neighbors") > 1)).select(
+        "cell", "block", "id", "v", F.lit(None).cast("long").alias("cluster"))
+    places = candidates.select("cell", "block").distinct()
+    asking = pairs.join(places.toDF("a_cell", "a_block"), ["a_cell", "a_block"], "left_semi").select(*pairs.columns).union(
+        pairs.join(places.toDF("b_cell", "b_block"), ["b_cell", "b_block"], "left_semi").select(*pairs.columns)).distinct()
     labelled_cores = cores.join(core_labels, "id").select("cell", "block", "id", "v", "cluster")
-    borders = _grouped(_group_rows(others, labelled_cores, pairs, ["id", "v", "cluster"]),
+    borders = _grouped(candidates.unionByName(labelled_cores), asking, ["id", "v", "cluster"],
                        _border_pass(eps2), "id long, cluster long") \
         .groupBy("id").agg(F.min("cluster").alias("cluster"))
 

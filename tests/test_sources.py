@@ -111,3 +111,12 @@ def test_column_types_are_judged_by_all_values(spark):
         ("labels", "big", "double", 1, 0), ("labels", "empty", "string", 0, 1), ("labels", "name", "string", 1, 0),
         ("log", "a", "string", 4, 1), ("log", "b.c", "double", 3, 2),
         ("log", "n", "bigint", 2, 3)]
+
+
+def test_lines_do_not_carry_their_whole_file(spark):
+    files = spark.createDataFrame([("log", "a\tb\n1\t2\n")], "kind string, content string")
+    schema = text.struct_of([("a", "bigint"), ("b", "bigint")])
+    for lines in (text.column_types(files, {"log": "\t"}), text.lines_by_name(files, "log", schema)):
+        plan = lines._jdf.queryExecution().sparkPlan().toString()
+        kept = [part.split("false")[0] for part in plan.split("Generate posexplode(split(content")[1:]]
+        assert kept and not any("content#" in columns for columns in kept)

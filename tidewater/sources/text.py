@@ -200,6 +200,16 @@ def _fields(line: Column, sep: str) -> Column:
         x.rlike('^".*"$'), F.replace(F.substr(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
 
 
+def _named_lines(files: DataFrame, names: Column) -> DataFrame:
+    """Lines with a text, each with its kind, its number in its file and the file's column names.
+
+    The names are taken before the file is cut: otherwise each line would carry
+    the whole file with it, for its names to be found later.
+    """
+    return (files.select("kind", "content", names.alias("names"))
+            .select("kind", "names", F.posexplode(F.split("content", "\n")).alias("n", "line")).where("line != ''"))
+
+
 def lines_by_position(files: DataFrame, kind: str, schema: T.StructType, sep: str = "|") -> DataFrame:
     """The lines of all files of a kind as one table, fields taken by position.
 
@@ -220,9 +230,8 @@ def lines_by_name(files: DataFrame, kind: str, schema: T.StructType, sep: str =
     double quotes if the separator is a comma.
     """
     header = _fields(F.replace(F.substring_index("content", "\n", 1), F.lit("."), F.lit("_")), sep)
-    lines = (files.where(F.col("kind") == kind)
-             .select(header.alias("names"), F.posexplode(F.split("content", "\n")).alias("n", "line"))
-             .where("n > 0 and line != ''").select("names", _fields(F.col("line"), sep).alias("fields")))
+    lines = (_named_lines(files.where(F.col("kind") == kind), header).where("n > 0")
+             .select("names", _fields(F.col("line"), sep).alias("fields")))
     return lines.select(*[
         _typed(F.get("fields", (F.array_position("names", f.name) - 1).cast("int")), f.dataType, null_value).alias(f.name)
         for f in schema])
@@ -242,9 +251,7 @@ def column_types(files: DataFrame, separators: Mapping[str, str], null_value: st
     def fields(line: Column) -> Column:
         return F.coalesce(*[F.when(F.col("kind") == k, _fields(line, sep)) for k, sep in separators.items()])
 
-    lines = (files.select("kind", fields(F.substring_index("content", "\n", 1)).alias("names"),
-                          F.posexplode(F.split("content", "\n")).alias("n", "line"))
-             .where("line != ''"))
+    lines = _named_lines(files, fields(F.substring_index("content", "\n", 1)))
     # The header line stands for a row without values, so each column is listed.
     values = F.when(F.col("n") > 0, fields(F.col("line"))).otherwise(F.array().cast("array<string>"))
     cells = (lines.select("kind", "names", values.alias("values"))

@@ -82,6 +82,22 @@ def test_partitioning_and_node_size_do_not_change_the_model(table, local_rows, p
     assert 400 < one.trees["rows"][0, 0, 1] < 680
 
 
+def test_rows_are_kept_in_blocks(table, monkeypatch):
+    kept = {}
+    materialized = boosting.materialized
+    monkeypatch.setattr(boosting, "materialized", lambda df, name: kept.setdefault(name, materialized(df, name)))
+    boosting.fit(table.coalesce(1), ["a", "b", "c"], "y", F.col("id"), replace(SETTINGS, rounds=1))
+    assert kept["binned-rows"].count() == 1
+
+
+def test_last_levels_may_be_split_by_histograms(table, monkeypatch):
+    few = replace(SETTINGS, subsample=0.6, local_rows=300)
+    one = boosting.fit(table, ["a", "b", "c"], "y", F.col("id"), few)
+    monkeypatch.setattr(boosting, "MOST_HANDED_OVER", 0)
+    other = boosting.fit(table, ["a", "b", "c"], "y", F.col("id"), few)
+    assert (one.trees == other.trees).all()
+
+
 def test_counted_cells_give_the_same_classes(spark, table):
     data = table.withColumn("k", F.when(F.col("y") > 9, 2).when(F.col("y") > 5, 1).otherwise(0))
     s = boosting.Settings("softmax", 3, rounds=12, depth=3)

@@ -2,7 +2,7 @@
 
 Feature values are binned once (at most 254 thresholds a feature, bin 0 for
 missing values), so a row is a few bytes and a node's rows are summed up by a
-histogram of bounded size.  A tree grows in two phases:
+histogram of bounded size.  Rows are kept by the thousands in one record.  A tree grows in two phases:
 
 * Nodes with many rows are split level by level.  Every task adds up its rows by
   node, feature and bin, Spark adds up the tasks' histograms, and the driver
@@ -22,6 +22,7 @@ A leaf adds ``rate * G / (H + penalty)`` to the margin.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -40,6 +41,12 @@ MAX_BINS = 255
 EDGE_ROWS = 100_000
 # Nodes whose histograms are searched at once.
 NODES_AT_ONCE = 32
+# Rows that are added to a histogram at once: each addition costs time for every cell.
+ROWS_AT_ONCE = 1 << 18
+# With more rows in small nodes than this, the last two levels are split by histograms, too.
+MOST_HANDED_OVER = 2_000_000
+# Rows of one task, about.
+TASK_ROWS = 1_000_000
 # Tasks that finish the small nodes of a round, at most; each takes one group after another.
 MOST_TASKS = 1000
 # Margins are written back to the rows after so many rounds; until then they follow from the trees.
@@ -52,6 +59,12 @@ NODE = np.dtype([("feature", "i2"), ("bin", "u1"), ("null_left", "?"), ("value",
 NODE_DDL = ("slot int, node long, feature int, bin int, null_left boolean, value double, rows double, "
             "residual double, curvature double, gain double")
 
+# Thousands of rows are kept as one record, a blob for each of these, so that Spark handles few records
+# however often the rows are read.  Bins and margins stand feature by feature and slot by slot.
+BLOCK = {"bins": np.uint8, "label": np.float64, "key": np.int64, "fold": np.int32, "weight": np.float64,
+         "margin": np.float64}
+BLOCK_DDL = ", ".join(f"{name} binary" for name in BLOCK) + ", size long, total double, most double"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -80,9 +93,10 @@ class Settings:
 
 # ---------------------------------------------------------------- bins
 
-def bin_edges(df: DataFrame, features: Sequence[str], key: Column, bins: int = MAX_BINS) -> list[np.ndarray]:
-    """Ascending thresholds of each feature: all its values if they are few, else quantiles."""
-    share = min(1.0, EDGE_ROWS / max(df.count(), 1))
+def bin_edges(df: DataFrame, size: int, features: Sequence[str], key: Column,
+              bins: int = MAX_BINS) -> list[np.ndarray]:
+    """Ascending thresholds of each feature of ``size`` rows: all its values if they are few, else quantiles."""
+    share = min(1.0, EDGE_ROWS / max(size, 1))
     drawn = df.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < share * (1 << 20)).select(
         *[F.col(c).cast("double").alias(f"f{i}") for i, c in enumerate(features)]).toArrow()
     edges = []
@@ -107,27 +121,48 @@ def to_bins(columns: Sequence[np.ndarray], edges: Sequence[np.ndarray]) -> np.nd
 
 # ---------------------------------------------------------------- trees
 
+def step(tree: np.ndarray, node: np.ndarray, flat_bins: np.ndarray, levels: int = 1) -> np.ndarray:
+    """Move rows from ``node`` down by ``levels``; they stay where a node has no children.
+
+    Node k has the children 2k and 2k + 1.  ``flat_bins`` holds the bins of all rows, feature by feature.
+    """
+    inner, number, each = tree["feature"] >= 0, np.arange(len(tree)), np.arange(len(node))
+    start = np.where(inner, tree["feature"], 0) * np.int64(len(node))
+    child = np.where(inner, 2 * number, number)
+    # Bins from ``low`` to ``low + span`` go left.  Smaller ones wrap around to large numbers.
+    low = (inner & ~tree["null_left"]).astype(np.uint8)
+    span = np.where(inner, tree["bin"], 255).astype(np.uint8) - low
+    for _ in range(levels):
+        value = flat_bins[start[node] + each]
+        node = child[node] + (value - low[node] > span[node])
+    return node
+
+
 def descend(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """The node that each row reaches; node k has the children 2k and 2k + 1."""
-    node, each = np.ones(bins.shape[1], np.int64), np.arange(bins.shape[1])
-    while True:
-        feature = tree["feature"][node]
-        inner = feature >= 0
-        if not inner.any():
-            return node
-        value = bins[np.maximum(feature, 0), each]
-        left = np.where(value == 0, tree["null_left"][node], value <= tree["bin"][node])
-        node = np.where(inner, 2 * node + ~left, node)
+    """The node that each row reaches."""
+    levels = int(np.flatnonzero(tree["feature"] >= 0).max(initial=0)).bit_length()
+    return step(tree, np.ones(bins.shape[1], np.int64), bins.reshape(-1), levels)
+
+
+def places(nodes: np.ndarray, depth: int) -> np.ndarray:
+    """For each node of a tree its place in ``nodes``, or -1."""
+    place = np.full(2 << depth, -1)
+    place[nodes] = np.arange(len(nodes))
+    return place
 
 
 def histogram(place: np.ndarray, places: int, bins: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """Sums of each of ``sums`` by place, feature and bin."""
     width = MAX_BINS + 1
+    # The curvature of a squared error is 1, so its sums are the numbers of rows.
+    counted = np.array_equal(sums[0], sums[2])
     out = np.empty((places, len(bins), width, len(sums)))
     for f, values in enumerate(bins):
         cell = place * width + values
-        for i, weights in enumerate(sums):
+        for i, weights in enumerate(sums[:2] if counted else sums):
             out[:, f, :, i] = np.bincount(cell, weights, places * width).reshape(places, width)
+    if counted:
+        out[..., 2] = out[..., 0]
     return out
 
 
@@ -180,14 +215,11 @@ def finish(start: int, bins: np.ndarray, sums: np.ndarray, limits: np.ndarray, s
         children = []
         for i in range(0, len(level), NODES_AT_ONCE):
             part = level[i:i + NODES_AT_ONCE]
-            place = np.minimum(np.searchsorted(part, node), len(part) - 1)
-            here = np.flatnonzero(part[place] == node)
-            cells = histogram(place[here], len(part), bins[:, here], sums[:, here])
+            place = places(part, s.depth)[node]
+            here = np.flatnonzero(place >= 0)
+            cells = histogram(place[here], len(part), bins.take(here, axis=1), sums.take(here, axis=1))
             children.append(split(tree, part, cells, limits, s))
-        feature = tree["feature"][node]
-        value = bins[np.maximum(feature, 0), np.arange(len(node))]
-        left = np.where(value == 0, tree["null_left"][node], value <= tree["bin"][node])
-        node = np.where(feature >= 0, 2 * node + ~left, node)
+        node = step(tree, node, bins.reshape(-1))
         level = splittable(np.concatenate(children), s.depth)
     return tree
 
@@ -248,32 +280,54 @@ class Grower:
     carried: list[np.ndarray]   # trees not yet in the rows' margins
     trees: np.ndarray           # the trees of this round so far
 
-    def rows(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Bins, margins (a row a slot) and the row numbers' order of a batch."""
-        def matrix(name, kind, width):
-            column = batch.column(name)
-            offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
-            data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-            return np.ascontiguousarray(data.view(kind).reshape(len(column), width).T)
-        bins = matrix("bins", np.uint8, self.n_features)
-        return bins, add_margins(matrix("margin", np.float64, self.s.slots), self.carried, bins)
+    def rows(self, block: dict[str, np.ndarray], take: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Bins and margins (a row a slot) of a block, or of some of its rows."""
+        size = len(block["label"])
+        bins, margins = block["bins"].reshape(self.n_features, size), block["margin"].reshape(self.s.slots, size)
+        if take is not None and len(take) < size:
+            bins, margins = bins.take(take, axis=1), margins.take(take, axis=1)
+        return bins, add_margins(margins, self.carried, bins)
 
     def parts(self, batches: Iterator[pa.RecordBatch], open_nodes: dict[int, np.ndarray], number: int):
-        """For each batch and slot: the rows in open nodes, as (slot, node, bins, sums)."""
+        """For each block and slot: the rows in open nodes, as (slot, place among the nodes, bins, sums)."""
         s = self.s
-        for batch in batches:
-            if not len(batch):
+        place_of = {slot: places(nodes, s.depth) for slot, nodes in open_nodes.items()}
+        for block in itertools.chain.from_iterable(map(_blocks, batches)):
+            drawn = np.flatnonzero(uniform(block["key"], s.seed * 1_000_003 + number) < s.subsample)
+            if not len(drawn):
                 continue
-            bins, margins = self.rows(batch)
-            label, weight, fold = (batch.column(c).to_numpy() for c in ("label", "weight", "fold"))
+            bins, margins = self.rows(block, drawn)
+            label, weight, fold = (block[c][drawn] for c in ("label", "weight", "fold"))
             g, h = gradients(label, margins, s)
-            drawn = uniform(batch.column("key").to_numpy(), s.seed * 1_000_003 + number) < s.subsample
-            for slot, nodes in open_nodes.items():
-                node = descend(self.trees[slot], bins)
-                take = np.flatnonzero(drawn & (fold != slot // s.classes) & np.isin(node, nodes))
+            for slot in open_nodes:
+                place = place_of[slot][descend(self.trees[slot], bins)]
+                take = np.flatnonzero((fold != slot // s.classes) & (place >= 0))
                 sums = np.stack([np.ones(len(take)), np.round(g[slot, take] / self.step) * self.step,
                                  np.round(h[slot, take] / self.step) * self.step]) * weight[take]
-                yield slot, node[take], bins[:, take], sums
+                yield slot, place[take], bins.take(take, axis=1), sums
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
+    for i in range(len(batch)):
+        yield {name: np.frombuffer(batch.column(name)[i].as_buffer(), kind) for name, kind in BLOCK.items()}
+
+
+def _gathered(parts: Iterator[tuple]) -> Iterator[tuple]:
+    """The same rows in fewer and larger parts."""
+    held: dict[int, list] = {}
+    size = 0
+    for slot, *part in parts:
+        held.setdefault(slot, []).append(part)
+        size += len(part[0])
+        if size >= ROWS_AT_ONCE:
+            yield from _joined(held)
+            held, size = {}, 0
+    yield from _joined(held)
+
+
+def _joined(held: dict[int, list]) -> Iterator[tuple]:
+    for slot, parts in held.items():
+        yield slot, *(np.concatenate(arrays, axis=-1) for arrays in zip(*parts))
 
 
 def _packed(matrix: np.ndarray) -> pa.Array:
@@ -290,9 +344,12 @@ def _split_large(rows: DataFrame, grower: Grower, large: dict[int, np.ndarray],
 
     def run(batches):
         total: dict[int, np.ndarray] = {}
-        for slot, node, bins, sums in grower.parts(batches, large, number):
-            cells = histogram(np.searchsorted(large[slot], node), len(large[slot]), bins, sums)
-            total[slot] = total[slot] + cells if slot in total else cells
+        for slot, place, bins, sums in _gathered(grower.parts(batches, large, number)):
+            cells = histogram(place, len(large[slot]), bins, sums)
+            if slot in total:
+                total[slot] += cells
+            else:
+                total[slot] = cells
         for slot, cells in total.items():
             flat = cells.reshape(-1, 3)
             held = np.flatnonzero(flat[:, 0])
@@ -323,15 +380,20 @@ def _finish_small(rows: DataFrame, grower: Grower, small: dict[int, np.ndarray],
     s, limits = grower.s, grower.limits
 
     def hand_over(batches):
-        for slot, node, bins, sums in grower.parts(batches, small, number):
+        for slot, place, bins, sums in _gathered(grower.parts(batches, small, number)):
+            order = np.argsort(place, kind="stable")
+            ends = np.cumsum(np.bincount(place, minlength=len(small[slot])))
+            at = [rows for rows in np.split(order, ends[:-1]) if len(rows)]
             yield pa.RecordBatch.from_pydict({
-                "slot": np.full(len(node), slot, np.int32), "node": node, "bins": _packed(bins), "sums": _packed(sums)})
+                "slot": np.full(len(at), slot, np.int32), "node": small[slot][[place[rows[0]] for rows in at]],
+                "bins": [bins.take(rows, axis=1).tobytes() for rows in at],
+                "sums": [sums.take(rows, axis=1).tobytes() for rows in at]})
 
     def grow(table: pa.Table) -> pa.Table:
-        n = table.num_rows
-        bins, sums = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind).reshape(n, -1).T
-                      for c, kind in (("bins", np.uint8), ("sums", np.float64)))
-        tree = finish(table.column("node")[0].as_py(), np.ascontiguousarray(bins), np.ascontiguousarray(sums), limits, s)
+        bins, sums = (np.concatenate([np.frombuffer(part.as_buffer(), kind).reshape(height, -1)
+                                      for part in table.column(c)], axis=1)
+                      for c, kind, height in (("bins", np.uint8, grower.n_features), ("sums", np.float64, 3)))
+        tree = finish(table.column("node")[0].as_py(), bins, sums, limits, s)
         at = np.flatnonzero(tree["rows"])
         return pa.table({"slot": np.full(len(at), table.column("slot")[0].as_py(), np.int32), "node": at} | {
             c: tree[c][at].astype(np.int32) if c in ("feature", "bin") else tree[c][at] for c in NODE.names})
@@ -436,25 +498,37 @@ def fit(df: DataFrame, features: Sequence[str], label: str, key: Column, setting
     source = df.where(F.col(label).isNotNull()).select(
         *[F.col(c).cast("double").alias(n) for c, n in zip(features, names)], F.col(label).cast("double").alias("label"),
         F.xxhash64(key).alias("key"), (F.lit(-1) if fold is None else fold).cast("int").alias("fold"))
-    edges = bin_edges(source, names, F.col("key"))
-    start = np.full(s.slots, s.base)
+    size = source.count()
+    edges = bin_edges(source, size, names, F.col("key"))
 
     def binned(batches):
         for batch in batches:
             if len(batch):
                 bins = to_bins([batch.column(n).to_numpy(zero_copy_only=False) for n in names], edges)
-                yield pa.RecordBatch.from_arrays([_packed(bins), *(batch.column(c) for c in ("label", "key", "fold"))],
-                                                 ["bins", "label", "key", "fold"])
+                yield pa.RecordBatch.from_arrays(
+                    [_packed(bins), *(batch.column(c) for c in ("label", "key", "fold")), pa.array(np.ones(len(batch)))],
+                    ["bins", "label", "key", "fold", "weight"])
+
+    def blocks(batches):
+        for batch in batches:
+            if len(batch):
+                label, key, fold, weight = (batch.column(c).to_numpy() for c in ("label", "key", "fold", "weight"))
+                bins = np.frombuffer(b"".join(batch.column("bins").to_pylist()), np.uint8).reshape(len(batch), -1).T
+                values = [bins, label, key, fold, weight, np.full((s.slots, len(batch)), s.base)]
+                yield pa.RecordBatch.from_pydict(
+                    {name: [np.ascontiguousarray(v, BLOCK[name]).tobytes()] for name, v in zip(BLOCK, values)}
+                    | {"size": [len(batch)], "total": [weight.sum()], "most": [np.abs(label - s.base).max()]})
 
-    rows = source.mapInArrow(binned, "bins binary, label double, key long, fold int")
-    weight = F.lit(1.0)
     if fold_cells:
-        rows = rows.groupBy("bins", "label", "fold").agg(F.count(F.lit(1)).cast("double").alias("weight"),
-                                                         F.min("key").alias("key"))
-        weight = F.col("weight")
-    rows = materialized(rows.select("bins", "label", "key", "fold", weight.alias("weight"),
-                                    F.lit(start.tobytes()).alias("margin")), "binned-rows")
-    size, total, most = rows.agg(F.count(F.lit(1)), F.sum("weight"), F.max(F.abs(F.col("label") - s.base))).first()
+        rows = source.mapInArrow(binned, "bins binary, label double, key long, fold int, weight double").groupBy(
+            "bins", "label", "fold").agg(F.sum("weight").alias("weight"), F.min("key").alias("key")).mapInArrow(
+            blocks, BLOCK_DDL)
+    else:
+        # Every round reads all rows several times, so each core gets an equal share of them.
+        rows = source.mapInArrow(lambda batches: blocks(binned(batches)), BLOCK_DDL).repartition(
+            max(df.sparkSession.sparkContext.defaultParallelism, size // TASK_ROWS))
+    rows = materialized(rows, "binned-rows")
+    size, total, most = rows.agg(F.sum("size"), F.sum("total"), F.max("most")).first()
     bound = (most if s.objective == "squared" else 1.0) or 1.0
     step = 2.0 ** (math.ceil(math.log2(max(total or 1, 1) * bound)) - 50)
     limits = np.array([len(e) for e in edges])
@@ -471,7 +545,10 @@ def fit(df: DataFrame, features: Sequence[str], label: str, key: Column, setting
             while level:
                 large = {}
                 for slot, nodes in level.items():
-                    few = (grower.trees[slot]["rows"][nodes] if known else np.full(len(nodes), size)) <= s.local_rows
+                    held_rows = grower.trees[slot]["rows"][nodes] if known else np.full(len(nodes), size)
+                    few = held_rows <= s.local_rows
+                    if nodes[0] >= 1 << max(s.depth - 2, 0) and held_rows[few].sum() > MOST_HANDED_OVER:
+                        few[:] = False
                     waiting.setdefault(slot, []).extend(nodes[few])
                     if not few.all():
                         large[slot] = nodes[~few]
@@ -504,7 +581,7 @@ def _carry(grower: Grower, carried: list[np.ndarray]):
     def run(batches):
         for batch in batches:
             if len(batch):
-                at = batch.schema.get_field_index("margin")
-                yield batch.set_column(at, "margin", _packed(after.rows(batch)[1]))
+                margins = [after.rows(block)[1].tobytes() for block in _blocks(batch)]
+                yield batch.set_column(batch.schema.get_field_index("margin"), "margin", pa.array(margins, pa.binary()))
 
     return run

@@ -91,6 +91,11 @@ def test_repeated_loan_months_are_not_multiplied(spark):
     assert labelled.count() == len(rows)
 
 
+def test_labels_are_not_sent_whole_to_every_task(spark, sf001):
+    plan = M.loan_history_labelled(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_category_codes_sorted_and_null(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("a",)], "c string")
     codes = cleaning.fit_category_codes(df, ["c"])

@@ -158,10 +158,12 @@ SUMMARY_COLUMNS = ["ever_30", "ever_90", "ever_180",
 def attach_labels(perf: DataFrame, labels: DataFrame, period: str = PERIOD) -> DataFrame:
     """Join each history row with a parseable period to its (loan, month) labels.
 
-    ``labels`` is unique on (loan_id, period), so rows are never multiplied.
+    ``labels`` is unique on (loan_id, period), so rows are never multiplied.  They
+    are about as many as the history's rows but come from small, well compressed
+    files, by which Spark would send them whole to every task; hence the merge join.
     """
     rows = perf.where(F.col("loan_id").isNotNull() & F.col(period).isNotNull())
-    lab = labels.withColumnsRenamed({"loan_id": "__loan_id", "period": "__period"})
+    lab = labels.withColumnsRenamed({"loan_id": "__loan_id", "period": "__period"}).hint("merge")
     cond = (F.col("loan_id") == F.col("__loan_id")) & \
         (F.trunc(F.col(period), "month") == F.col("__period"))
     return rows.join(lab, cond, "left").drop("__loan_id", "__period")

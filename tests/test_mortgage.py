@@ -91,8 +91,9 @@ def test_repeated_loan_months_are_not_multiplied(spark):
     assert labelled.count() == len(rows)
 
 
-def test_labels_are_not_sent_whole_to_every_task(spark, sf001):
-    plan = M.loan_history_labelled(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+@pytest.mark.parametrize("job", [M.loan_history_labelled, M.loan_month_panel])
+def test_labels_are_not_sent_whole_to_every_task(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,6 +157,32 @@ def test_distances_are_exact_far_from_the_origin():
     assert expected[:60, :60].any() and not expected[:60, :60].all()
 
 
+def _group(vectors):
+    """One block of points, as a group that compares it with itself."""
+    n = len(vectors)
+    return pa.table({"chunk": np.zeros(n, np.int32), "is_a": np.ones(n, bool), "id": np.arange(n),
+                     "v": pa.array(vectors.tolist(), pa.list_(pa.float64()))})
+
+
+def test_connected_points_are_not_compared_again(monkeypatch):
+    compared, near = [], density._near_matrix
+    monkeypatch.setattr(density, "_near_matrix", lambda a, b, eps2: compared.append(len(a) * len(b)) or near(a, b, eps2))
+    edges = density._edge_pass(4.0)(_group(np.random.default_rng(3).uniform(0, 1, (2000, 2))))
+    assert edges.column("u").to_pylist() == list(range(1, 2000)) and set(edges.column("v").to_pylist()) == {0}
+    assert sum(compared) < 2000 * 2000 / 2
+
+
+@pytest.mark.parametrize("elements", [1, 900, 1 << 18])
+def test_edges_connect_each_component_whatever_the_chunks(monkeypatch, elements):
+    monkeypatch.setattr(density, "CHUNK_ELEMENTS", elements)
+    x = np.random.default_rng(4).uniform(0, 20, (300, 2))
+    edges = density._edge_pass(1.0)(_group(x))
+    lowest = np.arange(300)
+    lowest[edges.column("u").to_numpy()] = edges.column("v").to_numpy()
+    expected = brute_force(x, np.arange(300), 1.0, 1)
+    assert lowest.tolist() == [expected[i][0] for i in range(300)] and 10 < len(set(lowest.tolist())) < 290
+
+
 def test_crowded_points_are_sent_to_a_bounded_number_of_groups(spark):
     rows = np.random.default_rng(6).uniform(0, 1, (4000, 2)).tolist()
     points = spark.createDataFrame(list(enumerate(rows)), "id long, v array<double>")

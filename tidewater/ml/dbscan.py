@@ -48,16 +48,14 @@ from tidewater.ml.components import connected_components
 from tidewater.rounds import RoundStore, run_key
 from tidewater.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
-ALGORITHM_VERSION = "dbscan-blocks-6"
+ALGORITHM_VERSION = "dbscan-blocks-7"
 NOISE = -1
-# Distances that are computed at once.
-CHUNK_ELEMENTS = 4_000_000
+# Distances that are computed at once: few enough to stay in a core's cache.
+CHUNK_ELEMENTS = 1 << 18
 # Crowded cells are split into about so many blocks, of so many bytes of coordinates at most.
 BLOCKS, BLOCK_BYTES = 24, 32 << 20
 # Groups of a pass are dealt to so many tasks at most.
 MOST_TASKS = 1000
-# Edges that a group collects before it reduces them to one a node.
-MOST_EDGES = 1_000_000
 # Cell widths that are tried: eps, twice eps, and so on.
 WIDTHS = 24
 
@@ -182,24 +180,28 @@ def _ids(table: pa.Table, name: str = "id") -> np.ndarray:
 def _within(va: np.ndarray, vb: np.ndarray, eps2: float) -> Iterator[tuple[slice, np.ndarray]]:
     """Yield (row slice of A, boolean matrix of B within eps) chunk by chunk.
 
-    A matrix product gives all squared distances at once, up to rounding; pairs
-    that rounding could put on the wrong side are then judged by their differences.
+    A matrix product gives an upper bound of all squared distances at once; pairs
+    for which that is too close to eps are then judged by their differences.
     """
     d = max(1, va.shape[1])
     step, pairs = max(1, CHUNK_ELEMENTS // max(1, len(vb))), max(1, CHUNK_ELEMENTS // d)
-    squares = np.einsum("ij,ij->i", vb, vb)
+    # |a|^2 + |b|^2 - 2ab, where each of the three sums is off by d roundings of the squares at most.
+    slack = 4 * (d + 2) * np.finfo(float).eps
+    right = np.vstack([vb.T, np.ones(len(vb)), np.einsum("ij,ij->i", vb, vb) * (1 + slack)])
     for start in range(0, len(va), step):
         chunk = va[start:start + step]
-        size = np.einsum("ij,ij->i", chunk, chunk)[:, None] + squares
-        distance = size - 2.0 * (chunk @ vb.T)
+        size = np.einsum("ij,ij->i", chunk, chunk)
+        distance = np.column_stack([-2.0 * chunk, size * (1 + slack), np.ones(len(chunk))]) @ right
         near = distance <= eps2
-        # Each of the three sums is off by d roundings of the size at most.
-        unsure = ~(np.abs(distance - eps2) > size * (4 * (d + 2) * np.finfo(float).eps))
-        i, j = np.nonzero(unsure)
-        for at in range(0, len(i), pairs):
-            rows, columns = i[at:at + pairs], j[at:at + pairs]
-            diff = chunk[rows] - vb[columns]
-            near[rows, columns] = np.einsum("ij,ij->i", diff, diff) <= eps2
+        # Only a b with |b| <= |a| + 2 eps can be near, which limits the squares and so the rounding.
+        largest = size + np.square(np.sqrt(size) + 2 * np.sqrt(eps2))
+        far = distance > (eps2 + 2 * slack * largest)[:, None]
+        if np.count_nonzero(near) + np.count_nonzero(far) < near.size:
+            i, j = np.nonzero(~(near | far))
+            for at in range(0, len(i), pairs):
+                rows, columns = i[at:at + pairs], j[at:at + pairs]
+                diff = chunk[rows] - vb[columns]
+                near[rows, columns] = np.einsum("ij,ij->i", diff, diff) <= eps2
         yield slice(start, start + step), near
 
 
@@ -225,31 +227,8 @@ def _count_pass(eps2: float):
     return run
 
 
-def _local_components(ids_a: np.ndarray, ids_b: np.ndarray,
-                      near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest id of each node's component in the graph whose edges are the
-    True cells of ``near`` (rows: A ids, columns: B ids; A and B may share
-    nodes), by min-label propagation."""
-    nodes = np.union1d(ids_a, ids_b)
-    ia, ib = np.searchsorted(nodes, ids_a), np.searchsorted(nodes, ids_b)
-    big = np.iinfo(np.int64).max
-    lab = nodes.copy()
-    while True:
-        la = np.minimum(lab[ia], np.where(near, lab[ib][None, :], big).min(axis=1, initial=big))
-        lb = np.minimum(lab[ib], np.where(near, la[:, None], big).min(axis=0, initial=big))
-        new = lab.copy()
-        np.minimum.at(new, ia, la)
-        np.minimum.at(new, ib, lb)
-        if np.array_equal(new, lab):
-            return nodes, lab
-        lab = new
-
-
-def _one_edge_a_node(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Edges from each node to the smallest id of its component, which connect the same nodes as ``u`` to ``v``."""
-    nodes, ends = np.unique(np.concatenate([u, v]), return_inverse=True)
-    a, b = ends[:len(u)], ends[len(u):]
-    lab = np.arange(len(nodes))
+def _joined(lab: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``lab``, the smallest node of each node's component, after joining nodes ``a`` to nodes ``b``."""
     while True:
         low = np.minimum(lab[a], lab[b])
         new = lab.copy()
@@ -257,30 +236,40 @@ def _one_edge_a_node(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarr
         np.minimum.at(new, lab[b], low)
         new = new[new]
         if np.array_equal(new, lab):
-            keep = lab != np.arange(len(nodes))
-            return nodes[keep], nodes[lab[keep]]
+            return lab
         lab = new
 
 
 def _edge_pass(eps2: float):
+    """Edges from each point to the smallest id of its component in the group.
+
+    Points that are known to be connected are not compared any more.
+    """
     def run(table: pa.Table) -> pa.Table:
-        u = v = np.zeros(0, dtype=np.int64)
-        for a, b, _ in _sides(table):
-            va, vb, ids_a, ids_b = _vectors(a), _vectors(b), _ids(a), _ids(b)
+        nodes = np.unique(_ids(table))
+        lab = np.arange(len(nodes))
+        # A block with itself comes first: its points are then connected, as far as they can be.
+        for a, b, _ in sorted(_sides(table), key=lambda side: not side[2]):
+            va, vb = _vectors(a), _vectors(b)
+            ia, ib = np.searchsorted(nodes, _ids(a)), np.searchsorted(nodes, _ids(b))
             step = max(1, CHUNK_ELEMENTS // len(vb))
             for at in range(0, len(va), step):
-                near = _near_matrix(va[at:at + step], vb, eps2)
-                if np.count_nonzero(near) <= sum(near.shape):
-                    i, j = np.nonzero(near)
-                    nodes, lab = ids_a[at + i], ids_b[j]
-                else:
-                    nodes, lab = _local_components(ids_a[at:at + step], ids_b, near)
-                keep = nodes != lab
-                u, v = np.concatenate([u, nodes[keep]]), np.concatenate([v, lab[keep]])
-                if len(u) > MOST_EDGES:
-                    u, v = _one_edge_a_node(u, v)
-        u, v = _one_edge_a_node(u, v)
-        return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
+                rows = ia[at:at + step]
+                other = np.flatnonzero(lab[ib] != lab[rows[0]]) if (lab[rows] == lab[rows[0]]).all() else np.arange(len(ib))
+                if not len(other):
+                    continue
+                columns = ib[other]
+                near = _near_matrix(va[at:at + step], vb[other], eps2)
+                while True:
+                    # Every point joins one other component, so few are left after each turn.
+                    near &= lab[rows][:, None] != lab[columns]
+                    i, j = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+                    if not len(i):
+                        break
+                    lab = _joined(lab, np.concatenate([rows[i], rows[near[:, j].argmax(axis=0)]]),
+                                  np.concatenate([columns[near[i].argmax(axis=1)], columns[j]]))
+        moved = np.flatnonzero(lab != np.arange(len(nodes)))
+        return pa.table({"u": pa.array(nodes[moved], pa.int64()), "v": pa.array(nodes[lab[moved]], pa.int64())})
     return run
 
 
